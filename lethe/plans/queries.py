@@ -348,6 +348,20 @@ def run_erase_from_buckets(spark: SparkSession, location: str) -> DataFrame:
     return _erase(spark, location)[1].outcomes
 
 
+def run_resume_erasure(spark: SparkSession, location: str) -> DataFrame:
+    """Stop an erasure run after half of its tables, then resume it to the end.
+
+    The first pass writes only the first half of the ruled tables and leaves
+    the snapshot unpublished, as a run cut off part-way would; the resume
+    reuses those tables and writes the rest.
+    """
+    db = _db(spark, location, ERASURE_TABLES)
+    target = new_work_dir(spark, "erasure")
+    ruled = sorted({r.table for r in resolve_rules(db.keys())} | {"patron"})
+    R.erase_from_buckets(spark, db, target, DEFAULT_AS_OF, only_tables=ruled[: len(ruled) // 2])
+    return R.resume_erasure(spark, db, target, DEFAULT_AS_OF)
+
+
 def run_purge_summary(spark: SparkSession, location: str) -> DataFrame:
     return _erase(spark, location)[1].summary
 
