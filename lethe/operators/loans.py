@@ -21,13 +21,22 @@ def erased_accounts(patron: DataFrame) -> DataFrame:
         F.concat(F.col("id").cast("string"), F.lit(f"-{ERASURE_MARKER}-"))))
 
 
-def age_loan_history(patron: DataFrame, circulation: DataFrame) -> DataFrame:
-    """One aged row per loan of an erased account, without the account id.
+def age_loan_history(patron: DataFrame, circulation: DataFrame,
+                     accounts: DataFrame | None = None) -> DataFrame:
+    """One aged row per loan of the given accounts, without the account id.
+
+    ``accounts`` holds the ids (column ``id``) being deactivated, such as a
+    round's subjects; by default, accounts already marked as erased.  Repeated
+    loan rows give one aged row.
 
     Columns: id, usr_home_ou, usr_profile, usr_birth_year, target_copy,
     circ_lib, xact_start, checkin_time, xact_finish.
     """
-    who = erased_accounts(patron).select(
+    if accounts is None:
+        accounts = erased_accounts(patron).select("id")
+    ids = accounts.select(F.col("id").cast("long").alias("_a")).distinct()
+    owners = patron.join(ids, patron["id"] == ids["_a"], "left_semi")
+    who = owners.select(
         F.col("id").alias("_u"), F.col("home_ou").cast("long").alias("usr_home_ou"),
         F.col("profile").cast("long").alias("usr_profile"),
         F.year("dob").alias("usr_birth_year"))

@@ -21,7 +21,7 @@ from lethe.operators import eligibility as E
 from lethe.operators import erasure as P
 from lethe.operators import hierarchy as H
 from lethe.operators import scripts as X
-from lethe.operators.loans import age_loan_history
+from lethe.operators.loans import age_loan_history, erased_accounts
 from lethe.plans import erase as R
 from lethe.plans import staging as S
 from lethe.plans.rules import resolve_rules, rules_frame
@@ -378,8 +378,12 @@ def run_residual_personal_data(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_deactivation_side_effects(spark: SparkSession, location: str) -> DataFrame:
-    db = _db(spark, location, ["patron", "circulation"])
-    return age_loan_history(db["patron"], db["circulation"])
+    """Aged loan history for this round's subjects and for accounts erased
+    before whose loans are still linked to them."""
+    db = _db(spark, location, SUBJECT_TABLES + ("circulation",))
+    accounts = (_subjects(db).df.select(F.col("src_usr").alias("id"))
+                .unionByName(erased_accounts(db["patron"]).select("id")))
+    return age_loan_history(db["patron"], db["circulation"], accounts)
 
 
 # Sources and rule planning
