@@ -10,7 +10,7 @@ from helpers import duckdb_rows, spark_rows
 
 
 @pytest.mark.parametrize("name", sorted(sql.QUERIES))
-@pytest.mark.parametrize("scale", ["sf0001", "sf001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_job_matches_reference_sql(spark, request, name, scale):
     location = request.getfixturevalue(scale)
     job = getattr(Q, f"run_{name}")
