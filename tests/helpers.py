@@ -41,3 +41,61 @@ def duckdb_rows(sql: str, location: str, names=LIBRARY_TABLES) -> list[tuple]:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return rows_of(con.execute(sql).fetchall())
+
+
+PATRON_SCHEMA = (
+    "id BIGINT, profile BIGINT, home_ou BIGINT, card BIGINT, mailing_address BIGINT, "
+    "billing_address BIGINT, usrgroup BIGINT, standing INT, ident_type INT, ident_type2 INT, "
+    "net_access_level INT, claims_returned_count INT, active BOOLEAN, barred BOOLEAN, "
+    "deleted BOOLEAN, juvenile BOOLEAN, master_account BOOLEAN, super_user BOOLEAN, dob DATE, "
+    "create_date TIMESTAMP, expire_date TIMESTAMP, credit_forward_balance DECIMAL(12,2), "
+    "usrname STRING, passwd STRING, email STRING, ident_value STRING, ident_value2 STRING, "
+    "photo_url STRING, prefix STRING, first_given_name STRING, second_given_name STRING, "
+    "family_name STRING, suffix STRING, alias STRING, guardian STRING, day_phone STRING, "
+    "evening_phone STRING, other_phone STRING, last_xact_id STRING, pref_prefix STRING, "
+    "pref_first_given_name STRING, pref_second_given_name STRING, pref_family_name STRING, "
+    "pref_suffix STRING, name_keywords STRING")
+
+_PATRON_DEFAULTS = {
+    "profile": 11, "home_ou": 4, "card": None, "mailing_address": None, "billing_address": None,
+    "usrgroup": 7, "standing": 2, "ident_type": 3, "ident_type2": 4, "net_access_level": 2,
+    "claims_returned_count": 1, "active": False, "barred": True, "deleted": True,
+    "juvenile": True, "master_account": True, "super_user": True, "dob": dt.date(1980, 7, 4),
+    "create_date": dt.datetime(2001, 5, 6, tzinfo=dt.timezone.utc),
+    "expire_date": dt.datetime(2030, 5, 6, tzinfo=dt.timezone.utc),
+    "credit_forward_balance": decimal.Decimal("3.25"), "usrname": "reader",
+    "passwd": "secret", "email": "reader@example.org", "ident_value": "D123",
+    "ident_value2": "E456", "photo_url": "p.png", "prefix": "Dr", "first_given_name": "Ada",
+    "second_given_name": "B", "family_name": "Lovelace", "suffix": "III", "alias": "al",
+    "guardian": "G", "day_phone": "555-0100", "evening_phone": "555-0101",
+    "other_phone": "555-0102", "last_xact_id": "tx-9", "pref_prefix": "Ms",
+    "pref_first_given_name": "A", "pref_second_given_name": "L", "pref_family_name": "K",
+    "pref_suffix": "Jr", "name_keywords": "ada lovelace",
+}
+
+def patrons(spark, rows: list[dict]):
+    """Patron rows made up for a test; unspecified columns take live-looking values."""
+    names = [c.split(" ")[0] for c in _split_schema(PATRON_SCHEMA)]
+    data = [tuple({**_PATRON_DEFAULTS, **row}.get(n) for n in names) for row in rows]
+    return spark.createDataFrame(data, PATRON_SCHEMA)
+
+
+def _split_schema(schema: str) -> list[str]:
+    parts, depth, cur = [], 0, ""
+    for ch in schema:
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append(cur.strip())
+            cur = ""
+        else:
+            cur += ch
+    if cur.strip():
+        parts.append(cur.strip())
+    return parts
+
+
+def ts(*args) -> dt.datetime:
+    return dt.datetime(*args, tzinfo=dt.timezone.utc)
