@@ -59,3 +59,12 @@ def as_subject_set(subjects) -> SubjectSet:
     if isinstance(subjects, SubjectSet):
         return subjects
     return SubjectSet.materialize(subjects)
+
+
+def scalar_of(aggregate: DataFrame):
+    """The single value of a one-row, one-column aggregate, as a Python value.
+
+    Used for global figures such as the largest existing id, so that they
+    enter plans as literals instead of being joined to every row.
+    """
+    return aggregate.first()[0]

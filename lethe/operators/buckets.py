@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lethe.functions.expressions import is_purge_bucket, purge_bucket_name
+from lethe.functions.lookup import scalar_of
 from lethe.policy import DEFAULT_AS_OF, DEFAULT_BUCKET_OWNER, PURGE_BUCKET_PREFIX
 
 STAGED_KEYS = ("owning_lib", "bucket_name", "target_user")
@@ -40,11 +41,6 @@ def rows_like(template: DataFrame, source: DataFrame, values: dict[str, Column])
         for name, dtype in fields.items()])
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    """Broadcast a global aggregate: it has exactly one row."""
-    return F.broadcast(df)
-
-
 def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
                 owner: int = DEFAULT_BUCKET_OWNER,
                 prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
@@ -65,9 +61,9 @@ def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
     per_lib = matched.groupBy("owning_lib", "name").agg(
         F.count("_bid").alias("matches"), F.min("_bid").alias("_bid"),
         F.min("_bowner").alias("_bowner"))
-    max_id = user_bucket.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
+    max_id = scalar_of(user_bucket.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")))
     rank = F.row_number().over(Window.orderBy((F.col("matches") != 0), F.col("owning_lib")))
-    ranked = per_lib.withColumn("_rank", rank).crossJoin(_one_row(max_id))
+    ranked = per_lib.withColumn("_rank", rank).withColumn("_max_id", F.lit(max_id).cast("long"))
     return ranked.select(
         "owning_lib", "name",
         F.when(F.col("matches") == 0, F.col("_max_id") + F.col("_rank"))
@@ -163,9 +159,10 @@ def staged_tables(eligible: DataFrame, user_bucket: DataFrame, items: DataFrame,
         "btype": F.lit(bucket_type), "pub": F.lit(False), "owning_lib": F.col("owning_lib"),
         "create_time": F.lit(as_of)})
     new = new_bucket_items(eligible, plan, items)
-    base = items.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
-    low = new.agg(F.min("target_user").alias("_low"))
-    numbered = new.crossJoin(_one_row(base)).crossJoin(_one_row(low))
+    base = scalar_of(items.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")))
+    low = scalar_of(new.agg(F.min("target_user")))
+    numbered = new.withColumn("_max_id", F.lit(base).cast("long")).withColumn(
+        "_low", F.lit(low).cast("long"))
     new_items = rows_like(items, numbered, {
         "id": F.col("_max_id") + 1 + F.col("target_user") - F.col("_low"),
         "bucket": F.col("bucket"), "target_user": F.col("target_user"),
@@ -219,9 +216,10 @@ def reviewed_items_table(user_bucket: DataFrame, items: DataFrame, reviews: Data
     have = items.select(F.col("bucket").alias("_ib"), F.col("target_user").alias("_iu"))
     adds = adds.join(have, (adds["bucket"] == have["_ib"]) & (adds["target_user"] == have["_iu"]),
                      "left_anti")
-    base = items.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
-    low = adds.agg(F.min("_rid").alias("_low"))
-    numbered = adds.crossJoin(_one_row(base)).crossJoin(_one_row(low))
+    base = scalar_of(items.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")))
+    low = scalar_of(adds.agg(F.min("_rid")))
+    numbered = adds.withColumn("_max_id", F.lit(base).cast("long")).withColumn(
+        "_low", F.lit(low).cast("long"))
     added = rows_like(items, numbered, {
         "id": F.col("_max_id") + 1 + F.col("_rid") - F.col("_low"),
         "bucket": F.col("bucket"), "target_user": F.col("target_user"),
@@ -382,10 +380,11 @@ def purge_summary(before_patron: DataFrame, after_patron: DataFrame,
     """Closing figures: accounts newly stamped as erased, users left in purge buckets."""
     b = before_patron.select(F.col("id").alias("_id"), F.col("usrname").alias("_old"))
     a = after_patron.select(F.col("id").alias("_aid"), F.col("usrname").alias("_new"))
-    purged = (b.join(a, b["_id"] == a["_aid"], "inner")
-              .agg(F.count_if(~F.col("_new").eqNullSafe(F.col("_old"))
-                              & F.col("_new").contains("-PURGED-")).alias("total_purged")))
-    remaining = staged_user_count(after_buckets, after_items, prefix).select(
-        F.col("total_users").alias("remaining_in_buckets"))
-    return purged.crossJoin(_one_row(remaining)).select(
-        F.col("total_purged").cast("long").alias("total_purged"), "remaining_in_buckets")
+    purged = b.join(a, b["_id"] == a["_aid"], "inner").select(
+        (~F.col("_new").eqNullSafe(F.col("_old")) & F.col("_new").contains("-PURGED-")).alias("_p"),
+        F.lit(None).cast("long").alias("_u"))
+    staged = purge_bucket_items(after_buckets, after_items, prefix).select(
+        F.lit(False).alias("_p"), F.col("target_user").cast("long").alias("_u"))
+    return purged.unionByName(staged).agg(
+        F.count_if(F.col("_p")).cast("long").alias("total_purged"),
+        F.count_distinct("_u").cast("long").alias("remaining_in_buckets"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lethe.functions.expressions import changed
-from lethe.functions.lookup import SubjectSet, as_subject_set
+from lethe.functions.lookup import SubjectSet, as_subject_set, scalar_of
 from lethe.operators.hierarchy import hierarchy_roots
 from lethe.plans.rules import (
     AT_RUN_TIME,
@@ -247,10 +247,9 @@ def anonymized_rows(patron: DataFrame, subjects, grp_roots: DataFrame, ou_roots:
     rows = patron.join(subj.ids("_s"), patron["id"] == F.col("_s"), "left_semi")
     g = grp_roots.select(F.col("id").alias("_g"), F.col("root_id").alias("_groot"))
     o = ou_roots.select(F.col("id").alias("_o"), F.col("root_id").alias("_oroot"))
-    lowest = ident_type.agg(F.min("id").alias("_min_ident"))
+    lowest = scalar_of(ident_type.agg(F.min("id")))
     j = (rows.join(g, rows["profile"] == g["_g"], "left")
-         .join(o, rows["home_ou"] == o["_o"], "left")
-         .crossJoin(F.broadcast(lowest)))
+         .join(o, rows["home_ou"] == o["_o"], "left"))
     values = {c: erasure_stamp(F.col("id"), as_of) for c in STAMPED}
     values.update({c: F.lit(None) for c in CLEARED})
     values.update({c: F.lit(v) for c, v in defaults.as_dict().items() if c in DEFAULTED})
@@ -258,7 +257,7 @@ def anonymized_rows(patron: DataFrame, subjects, grp_roots: DataFrame, ou_roots:
     values.update({c: F.lit(as_of) for c in AT_RUN_TIME})
     values["profile"] = F.col("_groot")
     values["home_ou"] = F.col("_oroot")
-    values["ident_type"] = F.col("_min_ident")
+    values["ident_type"] = F.lit(lowest)
     values["dob"] = F.trunc(F.col("dob"), "year")
     values["passwd"] = F.expr("uuid()")
     out = [values.get(c, F.col(c)).cast(types[c]).alias(c) for c in patron.columns]
@@ -325,13 +324,17 @@ def change_stats(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
     """
     parts = []
     for name, out in after.items():
-        n_in = before[name].agg(F.count(F.lit(1)).alias("_in"))
-        n_out = out.agg(F.count(F.lit(1)).alias("row_count"),
-                        F.count_if(F.col(CHANGED)).alias("changed_rows"))
-        parts.append(n_out.crossJoin(n_in).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("long"),
-            (F.col("_in") - F.col("row_count")).cast("long").alias("deleted_rows"),
-            F.col("changed_rows").cast("long")))
+        rows_in = before[name].select(F.lit(1).alias("_in"), F.lit(0).alias("_out"),
+                                      F.lit(False).alias("_chg"))
+        rows_out = out.select(F.lit(0).alias("_in"), F.lit(1).alias("_out"),
+                              F.col(CHANGED).alias("_chg"))
+        parts.append(rows_in.unionByName(rows_out).agg(
+            F.sum("_in").alias("_n_in"), F.sum("_out").alias("_n_out"),
+            F.count_if(F.col("_chg")).alias("_n_chg")).select(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.col("_n_out"), F.lit(0)).cast("long").alias("row_count"),
+            F.coalesce(F.col("_n_in") - F.col("_n_out"), F.lit(0)).cast("long").alias("deleted_rows"),
+            F.col("_n_chg").cast("long").alias("changed_rows")))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
