@@ -71,12 +71,22 @@ def run_blocklist_stream(spark: SparkSession, circulation_path: str, hold_path:
     return out
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a stream's output folder exists yet (no batch writes nothing)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def blocked_patrons(spark: SparkSession, updates_path: str, patron: DataFrame,
                     org_unit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                     policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
     """Patrons whose latest activity is after their library's cutoff."""
-    latest = (spark.read.parquet(updates_path).groupBy("usr")
-              .agg(F.max("last_activity").alias("last_activity")))
+    if is_file(spark, updates_path) or _has_data(spark, updates_path):
+        updates = spark.read.parquet(updates_path)
+    else:
+        updates = spark.createDataFrame([], "usr BIGINT, last_activity TIMESTAMP, batch_id BIGINT")
+    latest = updates.groupBy("usr").agg(F.max("last_activity").alias("last_activity"))
     cut = retention_policy(org_unit, as_utc(as_of), policy).select(
         F.col("library_id").alias("_lib"), "cutoff")
     who = patron.select(F.col("id").cast("long").alias("patron_id"), "home_ou")
