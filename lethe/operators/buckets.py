@@ -388,3 +388,16 @@ def purge_summary(before_patron: DataFrame, after_patron: DataFrame,
     return purged.unionByName(staged).agg(
         F.count_if(F.col("_p")).cast("long").alias("total_purged"),
         F.count_distinct("_u").cast("long").alias("remaining_in_buckets"))
+
+
+def review_conflicts(user_bucket: DataFrame, reviews: DataFrame,
+                     prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+    """Pairs on purge buckets that the review both added and removed, with how
+    many decisions of each kind; the removal wins, so staff may want to look
+    again.  Columns: bucket_id, target_user, adds, removes."""
+    dec = _decisions(user_bucket, reviews, prefix)
+    per_pair = dec.groupBy(F.col("bucket").cast("long").alias("bucket_id"),
+                           F.col("target_user").cast("long").alias("target_user")).agg(
+        F.count_if(F.col("decision") == "add").cast("long").alias("adds"),
+        F.count_if(F.col("decision") == "remove").cast("long").alias("removes"))
+    return per_pair.filter((F.col("adds") > 0) & (F.col("removes") > 0))

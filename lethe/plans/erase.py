@@ -193,3 +193,23 @@ def resume_erasure(spark: SparkSession, db: Mapping[str, DataFrame], target: str
 def requests_from_worklist(worklist: DataFrame, patron: DataFrame,
                            stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
     return clean_requests(worklist, patron, stand_in)
+
+
+def outcomes_by_library(db: Mapping[str, DataFrame], stand_in: int = DEFAULT_STAND_IN,
+                        prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+    """Per home library of the purge-bucket members, how many an erasure run
+    would erase, and how many the address guard, the reference check or an
+    unknown account would hold back, without writing anything.
+
+    Members that are not accounts have no library (NULL).  Columns:
+    library_id, shortname, erased, blocked_address, rejected_reference, unknown.
+    """
+    batch = guarded_subjects(db, stand_in, prefix)
+    outcomes = erasure_outcomes(db, batch.violations, prefix)
+    home = db["patron"].select(F.col("id").alias("_pid"), F.col("home_ou").cast("long").alias("library_id"))
+    libs = db["org_unit"].select(F.col("id").alias("_ou"), "shortname")
+    j = (outcomes.join(home, outcomes["user_id"] == home["_pid"], "left")
+         .join(libs, F.col("library_id") == libs["_ou"], "left"))
+    return j.groupBy("library_id", "shortname").agg(
+        *[F.count_if(F.col("outcome") == kind).cast("long").alias(kind)
+          for kind in ("erased", "blocked_address", "rejected_reference", "unknown")])

@@ -170,6 +170,11 @@ def run_review_exclusions_by_library(spark: SparkSession, location: str) -> Data
     return B.review_exclusions_by_library(db["user_bucket"], db["bucket_review"])
 
 
+def run_review_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    db = _db(spark, location, ["user_bucket", "bucket_review"])
+    return B.review_conflicts(db["user_bucket"], db["bucket_review"])
+
+
 def run_drop_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
     kept, _ = B.drop_buckets(db["user_bucket"], db["user_bucket_item"])
@@ -344,6 +349,10 @@ def _erase(spark, location):
     return db, R.erase_from_buckets(spark, db, new_work_dir(spark, "erasure"), DEFAULT_AS_OF)
 
 
+def run_outcomes_by_library(spark: SparkSession, location: str) -> DataFrame:
+    return R.outcomes_by_library(_db(spark, location, SUBJECT_TABLES + ("patron_address", "org_unit")))
+
+
 def run_erase_from_buckets(spark: SparkSession, location: str) -> DataFrame:
     return _erase(spark, location)[1].outcomes
 
