@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.expressions import changed
 from lethe.functions.lookup import SubjectSet, as_subject_set, scalar_of
-from lethe.operators.hierarchy import hierarchy_roots
+from lethe.operators.hierarchy import library_roots
 from lethe.plans.rules import (
     AT_RUN_TIME,
     CLEARED,
@@ -240,7 +240,7 @@ def anonymized_rows(patron: DataFrame, subjects, grp_roots: DataFrame, ou_roots:
     cleared, flags and defaults reset, a fresh random password.
 
     ``grp_roots`` and ``ou_roots`` are (id, root_id) as
-    :func:`~lethe.operators.hierarchy.hierarchy_roots` gives them.
+    :func:`~lethe.operators.hierarchy.library_roots` gives them.
     """
     subj = as_subject_set(subjects)
     types = _types(patron)
@@ -306,10 +306,8 @@ def delete_users(db: Mapping[str, DataFrame], subjects, rules: Iterable[Rule],
     subj = as_subject_set(subjects)
     rules = list(rules)
     out = purge_user_data(db, subj, [r for r in rules if r.table != patron_table], as_of, track)
-    if grp_roots is None:
-        grp_roots = hierarchy_roots(db["grp_tree"], "id", "parent")
-    if ou_roots is None:
-        ou_roots = hierarchy_roots(db["org_unit"], "id", "parent_ou")
+    if grp_roots is None or ou_roots is None:
+        grp_roots, ou_roots = library_roots(db["grp_tree"], db["org_unit"])
     out[patron_table] = anonymize_patron_table(db[patron_table], subj, grp_roots, ou_roots,
                                                db["ident_type"], as_of, defaults, track)
     return out

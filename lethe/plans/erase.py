@@ -35,7 +35,7 @@ from lethe.operators.erasure import (
     resolve_subjects,
     without_flag,
 )
-from lethe.operators.hierarchy import hierarchy_roots
+from lethe.operators.hierarchy import library_roots
 from lethe.plans.rules import Rule, resolve_rules
 from lethe.policy import (
     DEFAULT_AS_OF,
@@ -145,8 +145,7 @@ def erase_from_buckets(spark: SparkSession, db: Mapping[str, DataFrame], target:
 
         def erased_tables():
             if not roots:
-                roots["grp"] = hierarchy_roots(db["grp_tree"], "id", "parent")
-                roots["ou"] = hierarchy_roots(db["org_unit"], "id", "parent_ou")
+                roots["grp"], roots["ou"] = library_roots(db["grp_tree"], db["org_unit"])
                 roots["tables"] = delete_users(db, batch.subjects, rules, as_of, defaults,
                                                grp_roots=roots["grp"], ou_roots=roots["ou"])
             return roots["tables"]

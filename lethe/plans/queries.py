@@ -320,9 +320,8 @@ def run_delete_users(spark: SparkSession, location: str) -> DataFrame:
 
 def run_anonymize_users(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES + ("grp_tree", "org_unit", "ident_type"))
-    return P.anonymized_rows(db["patron"], _subjects(db),
-                             H.hierarchy_roots(db["grp_tree"], "id", "parent"),
-                             H.hierarchy_roots(db["org_unit"], "id", "parent_ou"),
+    grp_roots, ou_roots = H.library_roots(db["grp_tree"], db["org_unit"])
+    return P.anonymized_rows(db["patron"], _subjects(db), grp_roots, ou_roots,
                              db["ident_type"], DEFAULT_AS_OF)
 
 
