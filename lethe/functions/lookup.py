@@ -30,10 +30,13 @@ class SubjectSet:
 
     @classmethod
     def materialize(cls, subjects: DataFrame,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "SubjectSet":
-        frozen = checkpoint(subjects.select(
-            F.col("src_usr").cast("long").alias("src_usr"),
-            F.col("dest_usr").cast("long").alias("dest_usr")))
+                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    checkpointed: bool = False) -> "SubjectSet":
+        """Freeze ``subjects`` and count them.  ``checkpointed`` says the
+        frame is already a checkpoint, so it is only counted."""
+        pairs = subjects.select(F.col("src_usr").cast("long").alias("src_usr"),
+                                F.col("dest_usr").cast("long").alias("dest_usr"))
+        frozen = pairs if checkpointed else checkpoint(pairs)
         return cls(frozen, frozen.count(), broadcast_rows)
 
     @property

@@ -35,6 +35,7 @@ from lethe.plans.rules import (
     Rule,
 )
 from lethe.policy import DEFAULT_AS_OF, DEFAULT_STAND_IN, ErasureDefaults, erasure_stamp
+from lethe.session import checkpoint
 
 CHANGED = "__changed"
 
@@ -64,10 +65,7 @@ def clean_requests(requests: DataFrame, patron: DataFrame,
     return req.join(known, req["src_usr"] == known["_k"], "left_semi").distinct()
 
 
-def subject_conflicts(requests: DataFrame, patron: DataFrame,
-                      default_stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
-    """Requests that make a batch unsafe: (user_id, reason)."""
-    req = clean_requests(requests, patron, default_stand_in)
+def _conflicts_of(req: DataFrame) -> DataFrame:
     several = (req.groupBy("src_usr").agg(F.count(F.lit(1)).alias("_n"))
                .filter(F.col("_n") > 1)
                .select(F.col("src_usr").alias("user_id"), F.lit("several_stand_ins").alias("reason")))
@@ -78,16 +76,26 @@ def subject_conflicts(requests: DataFrame, patron: DataFrame,
     return several.unionByName(selfish)
 
 
+def subject_conflicts(requests: DataFrame, patron: DataFrame,
+                      default_stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
+    """Requests that make a batch unsafe: (user_id, reason)."""
+    return _conflicts_of(clean_requests(requests, patron, default_stand_in))
+
+
 def resolve_subjects(requests: DataFrame, patron: DataFrame,
                      default_stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
     """One row per subject with its stand-in; refuses the whole batch when a
-    subject has two stand-ins or a stand-in is itself a subject."""
-    conflicts = subject_conflicts(requests, patron, default_stand_in)
-    found = conflicts.limit(5).collect()
+    subject has two stand-ins or a stand-in is itself a subject.
+
+    The cleaned requests are checkpointed first, so the check and every later
+    use read the same rows without recomputing the requests.
+    """
+    req = checkpoint(clean_requests(requests, patron, default_stand_in))
+    found = _conflicts_of(req).limit(5).collect()
     if found:
         listed = ", ".join(f"{r['user_id']} ({r['reason']})" for r in found)
         raise SubjectConflictError(f"erase batch refused: {listed}")
-    return clean_requests(requests, patron, default_stand_in)
+    return req
 
 
 def delete_owned_rows(df: DataFrame, column: str, subjects) -> DataFrame:

@@ -76,9 +76,9 @@ def guarded_subjects(db: Mapping[str, DataFrame], stand_in: int = DEFAULT_STAND_
     """Worklist, resolved subjects, reference violations and the final batch."""
     worklist = purge_worklist(db["user_bucket"], db["user_bucket_item"], db["patron"],
                               stand_in, prefix)
-    resolved = checkpoint(resolve_subjects(worklist, db["patron"], stand_in))
+    resolved = resolve_subjects(worklist, db["patron"], stand_in)
     violations = checkpoint(reference_violations(db["patron"], db["patron_address"],
-                                                 SubjectSet.materialize(resolved)))
+                                                 SubjectSet.materialize(resolved, checkpointed=True)))
     rejected = violations.select(F.col("src_usr").alias("_rej")).distinct()
     final = resolved.join(rejected, resolved["src_usr"] == rejected["_rej"], "left_anti")
     return GuardedBatch(worklist, resolved, violations, SubjectSet.materialize(final))

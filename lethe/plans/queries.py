@@ -49,7 +49,7 @@ def _db(spark, location, names):
 def _subjects(db) -> SubjectSet:
     """Subjects as the guarded purge worklist resolves them."""
     worklist = R.purge_worklist(db["user_bucket"], db["user_bucket_item"], db["patron"])
-    return SubjectSet.materialize(P.resolve_subjects(worklist, db["patron"]))
+    return SubjectSet.materialize(P.resolve_subjects(worklist, db["patron"]), checkpointed=True)
 
 
 def _candidates(db):
