@@ -140,3 +140,11 @@ def test_teardown_job_reports_every_purge_bucket(spark, buckets, items):
     removed = {r["bucket_id"]: r["items_removed"] for r in result.removed.collect()}
     assert removed == {1: 3, 2: 1, 3: 0, 7: 1}
     assert result.tables["user_bucket_item"].count() == 2
+
+
+def test_bucket_names_are_quoted_as_sql_literals(spark):
+    eligible = spark.createDataFrame([(1, 30, "MCKAY'S", 5), (2, 31, "A\\B", 5)], ELIGIBLE)
+    headers = {r["library_id"]: r["statement"]
+               for r in staging_statements(eligible).filter("patron_id IS NULL").collect()}
+    assert headers[30].endswith("VALUES (30, 1, 'Purge Eligible - MCKAY''S') RETURNING id;")
+    assert headers[31].endswith("VALUES (31, 1, E'Purge Eligible - A\\\\B') RETURNING id;")
