@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lethe.functions.expressions import free_of_marker
@@ -210,3 +210,45 @@ def patron_last_activity(patron: DataFrame, circulation: DataFrame,
     j = ids.join(last, ids["patron_id"] == last["usr"], "left")
     return j.select("patron_id", "last_loan_finish", "last_hold_request",
                     F.greatest("last_loan_finish", "last_hold_request").alias("last_activity"))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def plus_calendar_years(ts: Column, years: Column) -> Column:
+    """The first instant whose cutoff (``minus_years``) reaches ``ts``: ``ts``
+    plus whole calendar years in UTC, and 1 March 00:00 for a 29 February
+    that lands in a common year.  Computed on UTC day numbers, so the session
+    time zone does not matter."""
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / F.lit(_DAY_MICROS)).cast("int")
+    day = F.date_from_unix_date(days)
+    time_of_day = micros - days.cast("long") * F.lit(_DAY_MICROS)
+    target = F.add_months(day, years * 12)
+    leap_slip = (F.month(day) == 2) & (F.dayofmonth(day) == 29) & (F.dayofmonth(target) == 28)
+    target_micros = F.unix_date(target).cast("long") * F.lit(_DAY_MICROS)
+    return F.when(leap_slip, F.timestamp_micros(target_micros + F.lit(_DAY_MICROS))) \
+        .otherwise(F.timestamp_micros(target_micros + time_of_day))
+
+
+def upcoming_eligibility(db, as_of: datetime = DEFAULT_AS_OF,
+                         policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
+    """Candidates held back only by recent loans or holds, with the date they
+    become eligible if nothing else happens: their latest blocking loan finish
+    or hold request plus their library's retention years.
+
+    For planning the next round; candidates with a lost item or an open bill
+    are left out, since time alone does not clear them.  Columns: patron_id,
+    home_ou, shortname, purge_limit_years, last_activity, eligible_from.
+    """
+    cands = purge_candidates(db["patron"], db["grp_tree"], db["org_unit"], as_of, policy)
+    act = blocking_activity(db["circulation"], db["asset_copy"], db["hold_request"],
+                            db["billable_xact"], as_of, policy)
+    c = _with_cutoff(cands, as_of, policy)
+    j = c.join(act, c["patron_id"] == act["usr"], "inner")
+    last = F.greatest("last_loan", "last_hold")
+    held = j.filter(~F.coalesce(F.col("any_lost"), F.lit(False))
+                    & ~F.coalesce(F.col("any_open_bill"), F.lit(False))
+                    & (last > F.col("_cutoff")))
+    return held.select(*CANDIDATE_COLUMNS, last.alias("last_activity"),
+                       plus_calendar_years(last, F.col("purge_limit_years")).alias("eligible_from"))

@@ -94,6 +94,10 @@ def run_eligibility_breakdown(spark: SparkSession, location: str) -> DataFrame:
     return E.eligibility_breakdown(_db(spark, location, ELIGIBILITY_TABLES), DEFAULT_AS_OF)
 
 
+def run_upcoming_eligibility(spark: SparkSession, location: str) -> DataFrame:
+    return E.upcoming_eligibility(_db(spark, location, ELIGIBILITY_TABLES), DEFAULT_AS_OF)
+
+
 def run_patron_last_activity(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["patron", "circulation", "hold_request"])
     return E.patron_last_activity(db["patron"], db["circulation"], db["hold_request"])

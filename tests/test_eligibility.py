@@ -123,3 +123,32 @@ def test_leap_day_cutoff_falls_to_28_february():
 def test_jobs_match_reference_sql_on_built_rows(spark, stored, name):
     got = spark_rows(getattr(Q, f"run_{name}")(spark, stored))
     assert got == duckdb_rows(sql.QUERIES[name], stored)
+
+
+def test_upcoming_eligibility_dates(db):
+    rows = {r["patron_id"]: r["eligible_from"].replace(tzinfo=dt.timezone.utc)
+            for r in E.upcoming_eligibility(db).collect()}
+    assert set(rows) == {101, 113, 117}
+    assert rows[101] == ts(2029, 1, 1)
+    assert rows[113] == ts(2027, 1, 1) + MICRO
+    for pid, when in rows.items():
+        cands = E.purge_candidates(db["patron"], db["grp_tree"], db["org_unit"], when)
+        later = E.eligibility_flags(cands, db["circulation"], db["asset_copy"], db["hold_request"],
+                                    db["billable_xact"], when).filter(F.col("patron_id") == pid).first()
+        assert not (later["with_recent_loan"] or later["with_recent_hold"]), pid
+        before = when - MICRO
+        cands = E.purge_candidates(db["patron"], db["grp_tree"], db["org_unit"], before)
+        earlier = E.eligibility_flags(cands, db["circulation"], db["asset_copy"], db["hold_request"],
+                                      db["billable_xact"], before).filter(F.col("patron_id") == pid).first()
+        assert earlier["with_recent_loan"] or earlier["with_recent_hold"], pid
+
+
+def test_plus_calendar_years_on_leap_days(spark):
+    df = spark.createDataFrame([(ts(2024, 2, 29, 10, 30), 5), (ts(2024, 2, 29, 10, 30), 4),
+                                (ts(2023, 3, 1, 23, 59), 5)], "t TIMESTAMP, y INT")
+    got = [r[0].replace(tzinfo=dt.timezone.utc)
+           for r in df.select(E.plus_calendar_years(F.col("t"), F.col("y"))).collect()]
+    assert got == [ts(2029, 3, 1), ts(2028, 2, 29, 10, 30), ts(2028, 3, 1, 23, 59)]
+    for start, years, when in zip([ts(2024, 2, 29, 10, 30)] * 2, [5, 4], got[:2]):
+        assert minus_years(when, years) >= start
+        assert minus_years(when - MICRO, years) < start
