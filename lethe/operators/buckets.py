@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lethe.functions.expressions import is_purge_bucket, purge_bucket_name
@@ -47,9 +47,10 @@ def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
     """Per library with eligible patrons: its bucket name, and whether the bucket
     is reused, created, or the library is rejected for ambiguous buckets.
 
-    Columns: owning_lib, name, id, owner, status, matches.  New ids follow the
-    largest existing id in library order; the ranked set is bounded by the
-    number of libraries.
+    Columns: owning_lib, name, id, owner, status, matches.  A new bucket's id
+    follows the largest existing id, offset by its library id (one bucket per
+    library), so ids are unique and reproducible without ranking libraries in
+    one task.
     """
     libs = (eligible.select(F.col("home_ou").cast("long").alias("owning_lib"), "shortname")
             .distinct()
@@ -62,11 +63,11 @@ def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
         F.count("_bid").alias("matches"), F.min("_bid").alias("_bid"),
         F.min("_bowner").alias("_bowner"))
     max_id = scalar_of(user_bucket.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")))
-    rank = F.row_number().over(Window.orderBy((F.col("matches") != 0), F.col("owning_lib")))
-    ranked = per_lib.withColumn("_rank", rank).withColumn("_max_id", F.lit(max_id).cast("long"))
-    return ranked.select(
+    low_lib = scalar_of(libs.agg(F.min("owning_lib")))
+    new_id = F.lit(max_id).cast("long") + 1 + F.col("owning_lib") - F.lit(low_lib).cast("long")
+    return per_lib.select(
         "owning_lib", "name",
-        F.when(F.col("matches") == 0, F.col("_max_id") + F.col("_rank"))
+        F.when(F.col("matches") == 0, new_id)
          .when(F.col("matches") == 1, F.col("_bid")).cast("long").alias("id"),
         F.when(F.col("matches") == 0, F.lit(owner))
          .when(F.col("matches") == 1, F.col("_bowner")).cast("long").alias("owner"),
