@@ -213,10 +213,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = checkpoint(_per_text(docs, shingle_words, "doc_id long, n_shingles long, set_key long", _set_rows))
-    index = _per_text(docs, shingle_words, "key long, set_key long", _index_rows(similarity))
-    shared = checkpoint(index.groupBy("key").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("_top"))
-                        .filter("hub <> _top").select("key", "hub"))
-    members = checkpoint(index.join(sized(shared), "key").select("key", "hub", "set_key").distinct())
+    # Of documents with equal sets, only the first takes part in the search.
+    first = rows.groupBy("set_key").agg(F.min("doc_id").alias("_first"))
+    copies = checkpoint(rows.join(first, "set_key").filter("doc_id <> _first").select("doc_id").distinct())
+    index = _per_text(docs.join(sized(copies), "doc_id", "left_anti"), shingle_words,
+                      "key long, set_key long", _index_rows(similarity))
+    shared = checkpoint(index.groupBy("key").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("top"),
+                                                 F.count("*").alias("n")).filter("hub <> top"))
+    pairs = shared.filter("n = 2")
+    pairs = pairs.select("key", "hub", F.explode(F.array("hub", "top")).alias("set_key"))
+    larger = checkpoint(shared.filter("n > 2").select("key", "hub"))
+    members = checkpoint(pairs.unionByName(index.join(sized(larger), "key").select("key", "hub", "set_key").distinct()))
 
     holders = (rows.join(sized(checkpoint(members.select("set_key").distinct())), "set_key")
                .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
