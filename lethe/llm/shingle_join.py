@@ -177,11 +177,30 @@ def _index_rows(similarity: int):
     return make
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 hash buckets, whether it holds an odd number of shingles.
+
+    A shingle that only one of two sets has changes one bit, so the sets differ in
+    at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((shingles & _U(1023)).astype(np.int64), minlength=1024).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _whole_sets(_, sets):
     sets = [s for s in sets if len(s)]
-    return [pa.array([set_key(s) for s in sets], pa.int64()),
-            pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32),
-                                     pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))]
+    flat = lambda arrays, kind: pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]).view(kind))
+    ends = lambda sizes: np.cumsum([0, *sizes]).astype(np.int32)
+    return [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+            pa.ListArray.from_arrays(ends([16] * len(sets)), flat([sketch(s) for s in sets], np.int64)),
+            pa.ListArray.from_arrays(ends(map(len, sets)), flat([s.view(np.int64) for s in sets], np.int64))]
+
+
+def _may_be_similar(n, m, x, y, similarity: int):
+    """Whether sizes ``n`` and ``m`` and sketches ``x`` and ``y`` allow the similarity."""
+    bits = sum(F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(16))
+    return ((100 * F.least(n, m) >= similarity * F.greatest(n, m))
+            & ((100 + similarity) * bits <= (100 - similarity) * (n + m)))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -228,21 +247,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     holders = (rows.join(sized(checkpoint(members.select("set_key").distinct())), "set_key")
                .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     sets = checkpoint(_per_text(docs.join(sized(checkpoint(holders.distinct())), "doc_id", "left_semi"),
-                                shingle_words, "set_key long, shingles array<long>", _whole_sets)
-                      .dropDuplicates(["set_key"]))
-
-    stars = members.filter("hub <> set_key").select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct()
+                                shingle_words, "set_key long, n long, sketch array<long>, shingles array<long>", _whole_sets))
+
+    light = checkpoint(sets.select("set_key", "n", "sketch").dropDuplicates(["set_key"]))
+    hubs = light.select(F.col("set_key").alias("hub"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
+    possible = _may_be_similar(F.col("n"), F.col("_n"), F.col("sketch"), F.col("_sketch"), similarity)
+    stars = (members.filter("hub <> set_key").select("hub", "set_key").distinct()
+             .join(light, "set_key").join(hubs, "hub").filter(possible)
+             .select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
     links = checkpoint(_similar(stars, sets, similarity))
     groups = checkpoint(connected_components(links))
     named = (members.join(groups, F.col("set_key") == F.col("node"), "left")
              .select("key", "set_key", F.coalesce("component", "set_key").alias("component")))
     split = named.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a <> _b")
-    sizes = sets.select("set_key", F.size("shingles").alias("n"))
-    open_ = checkpoint(named.join(split.select("key"), "key").join(sizes, "set_key"))
-    other = open_.select("key", *(F.col(c).alias(f"_{c}") for c in ("set_key", "component", "n")))
-    rest = (open_.join(other, "key")
-            .filter((F.col("component") < F.col("_component"))
-                    & (100 * F.least("n", "_n") >= similarity * F.greatest("n", "_n")))
+    open_ = checkpoint(named.join(split.select("key"), "key").join(light, "set_key"))
+    other = open_.select("key", *(F.col(c).alias(f"_{c}") for c in ("set_key", "component", "n", "sketch")))
+    rest = (open_.join(other, "key").filter((F.col("component") < F.col("_component")) & possible)
             .select(F.col("set_key").alias("a"), F.col("_set_key").alias("b")).distinct())
     links = links.unionByName(_similar(rest, sets, similarity))
 
