@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lethe.functions.expressions import is_purge_bucket, purge_bucket_name
 from lethe.functions.lookup import scalar_of
@@ -42,15 +43,16 @@ def rows_like(template: DataFrame, source: DataFrame, values: dict[str, Column])
 
 
 def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
-                owner: int = DEFAULT_BUCKET_OWNER,
-                prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+                owner: int = DEFAULT_BUCKET_OWNER, prefix: str = PURGE_BUCKET_PREFIX,
+                items: DataFrame | None = None, reviews: DataFrame | None = None) -> DataFrame:
     """Per library with eligible patrons: its bucket name, and whether the bucket
     is reused, created, or the library is rejected for ambiguous buckets.
 
     Columns: owning_lib, name, id, owner, status, matches.  A new bucket's id
-    follows the largest existing id, offset by its library id (one bucket per
+    follows the largest id in use, offset by its library id (one bucket per
     library), so ids are unique and reproducible without ranking libraries in
-    one task.
+    one task.  Ids that only ``items`` or ``reviews`` still name count as in use:
+    a new bucket must not take over what a deleted one left behind.
     """
     libs = (eligible.select(F.col("home_ou").cast("long").alias("owning_lib"), "shortname")
             .distinct()
@@ -62,9 +64,12 @@ def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
     per_lib = matched.groupBy("owning_lib", "name").agg(
         F.count("_bid").alias("matches"), F.min("_bid").alias("_bid"),
         F.min("_bowner").alias("_bowner"))
-    max_id = scalar_of(user_bucket.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")))
-    low_lib = scalar_of(libs.agg(F.min("owning_lib")))
-    new_id = F.lit(max_id).cast("long") + 1 + F.col("owning_lib") - F.lit(low_lib).cast("long")
+    used = user_bucket.select(F.col("id").cast("long").alias("id"))
+    for table in (items, reviews):
+        if table is not None:
+            used = used.unionByName(table.select(F.col("bucket").cast("long").alias("id")))
+    max_id = scalar_of(used.agg(F.coalesce(F.max("id"), F.lit(0))))
+    new_id = F.lit(max_id).cast("long") + 1 + F.col("owning_lib")
     return per_lib.select(
         "owning_lib", "name",
         F.when(F.col("matches") == 0, new_id)
@@ -78,19 +83,20 @@ def bucket_plan(eligible: DataFrame, user_bucket: DataFrame,
 
 
 def create_buckets(eligible: DataFrame, user_bucket: DataFrame,
-                   owner: int = DEFAULT_BUCKET_OWNER,
-                   prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+                   owner: int = DEFAULT_BUCKET_OWNER, prefix: str = PURGE_BUCKET_PREFIX,
+                   items: DataFrame | None = None) -> DataFrame:
     """One purge bucket per library with eligible patrons, reusing an existing
     bucket of the same library and exact name; ambiguous libraries give no row."""
-    plan = bucket_plan(eligible, user_bucket, owner, prefix)
+    plan = bucket_plan(eligible, user_bucket, owner, prefix, items)
     return plan.filter(F.col("status") != "rejected").select(
         "id", "owning_lib", "owner", "name", (F.col("status") == "created").alias("created"))
 
 
 def rejected_libraries(eligible: DataFrame, user_bucket: DataFrame,
-                       prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+                       prefix: str = PURGE_BUCKET_PREFIX,
+                       plan: DataFrame | None = None) -> DataFrame:
     """Libraries with eligible patrons and two or more buckets of their name."""
-    plan = bucket_plan(eligible, user_bucket, DEFAULT_BUCKET_OWNER, prefix)
+    plan = plan or bucket_plan(eligible, user_bucket, DEFAULT_BUCKET_OWNER, prefix)
     return plan.filter(F.col("status") == "rejected").select(
         F.col("owning_lib").alias("library_id"), F.col("name").alias("bucket_name"),
         F.col("matches").alias("matching_buckets"))
@@ -115,7 +121,7 @@ def new_bucket_items(eligible: DataFrame, plan: DataFrame, items: DataFrame) ->
 def fill_buckets(eligible: DataFrame, user_bucket: DataFrame, items: DataFrame,
                  owner: int = DEFAULT_BUCKET_OWNER,
                  prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
-    plan = bucket_plan(eligible, user_bucket, owner, prefix)
+    plan = bucket_plan(eligible, user_bucket, owner, prefix, items)
     return new_bucket_items(eligible, plan, items).select(*STAGED_KEYS)
 
 
@@ -131,10 +137,10 @@ def existing_purge_pairs(user_bucket: DataFrame, items: DataFrame,
 
 def staged_pairs(eligible: DataFrame, user_bucket: DataFrame, items: DataFrame,
                  owner: int = DEFAULT_BUCKET_OWNER,
-                 prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+                 prefix: str = PURGE_BUCKET_PREFIX, plan: DataFrame | None = None) -> DataFrame:
     """Purge-bucket membership after staging: existing pairs (repeats collapse)
     plus the new items, with ``newly_staged`` marking the new ones."""
-    plan = bucket_plan(eligible, user_bucket, owner, prefix)
+    plan = plan or bucket_plan(eligible, user_bucket, owner, prefix, items)
     new = new_bucket_items(eligible, plan, items).select(
         *STAGED_KEYS, F.lit(True).alias("newly_staged"))
     old = existing_purge_pairs(user_bucket, items, prefix).select(
@@ -145,7 +151,8 @@ def staged_pairs(eligible: DataFrame, user_bucket: DataFrame, items: DataFrame,
 
 def staged_tables(eligible: DataFrame, user_bucket: DataFrame, items: DataFrame,
                   owner: int = DEFAULT_BUCKET_OWNER, as_of: datetime = DEFAULT_AS_OF,
-                  prefix: str = PURGE_BUCKET_PREFIX, bucket_type: str = "staff_client"):
+                  prefix: str = PURGE_BUCKET_PREFIX, bucket_type: str = "staff_client",
+                  plan: DataFrame | None = None):
     """The bucket tables after staging: existing rows unchanged, new bucket
     headers and new items appended.
 
@@ -153,7 +160,7 @@ def staged_tables(eligible: DataFrame, user_bucket: DataFrame, items: DataFrame,
     (each patron is staged at most once), so they are unique and reproducible
     without numbering rows in one task.  Returns (user_bucket, user_bucket_item).
     """
-    plan = bucket_plan(eligible, user_bucket, owner, prefix)
+    plan = plan or bucket_plan(eligible, user_bucket, owner, prefix, items)
     created = plan.filter(F.col("status") == "created")
     new_headers = rows_like(user_bucket, created, {
         "id": F.col("id"), "owner": F.col("owner"), "name": F.col("name"),
@@ -197,26 +204,32 @@ def apply_review(user_bucket: DataFrame, items: DataFrame, reviews: DataFrame,
 
 
 def reviewed_items_table(user_bucket: DataFrame, items: DataFrame, reviews: DataFrame,
-                         prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+                         prefix: str = PURGE_BUCKET_PREFIX, by_name: bool = False) -> DataFrame:
     """The item table after review: items of other buckets unchanged, every row
     of a removed pair gone, one new row per pair added by review.
 
-    A new row's id follows the largest item id, offset by the id of the
-    earliest decision that added it, so ids are unique and reproducible.
+    With ``by_name``, a decision acts on all purge buckets that have the library
+    and name of its own.  A new row's id follows the largest item id, offset by
+    the id of the earliest decision that added it, so ids are unique and
+    reproducible.
     """
-    dec = _decisions(user_bucket, reviews, prefix)
+    pb = purge_buckets(user_bucket, prefix)
+    group = F.min("id").over(Window.partitionBy("owning_lib", "name")) if by_name else F.col("id")
+    groups = pb.select(F.col("id").alias("_pb"), group.alias("_group"))
+    dec = reviews.join(groups, reviews["bucket"] == groups["_pb"], "inner")
     removes = dec.filter(F.col("decision") == "remove").select(
-        F.col("bucket").alias("_xb"), F.col("target_user").alias("_xu")).distinct()
-    kept = items.join(removes, (items["bucket"] == removes["_xb"])
-                      & (items["target_user"] == removes["_xu"]), "left_anti")
+        F.col("_group").alias("_xg"), F.col("target_user").alias("_xu")).distinct()
+    grouped = items.join(groups, items["bucket"] == groups["_pb"], "left")
+    kept = grouped.join(removes, (F.col("_group") == F.col("_xg"))
+                        & (F.col("target_user") == F.col("_xu")), "left_anti").select(items.columns)
     adds = (dec.filter(F.col("decision") == "add")
-            .groupBy("bucket", "target_user")
-            .agg(F.min("id").alias("_rid"), F.min("decided_at").alias("_at")))
-    adds = adds.join(removes, (adds["bucket"] == removes["_xb"])
-                     & (adds["target_user"] == removes["_xu"]), "left_anti")
-    have = items.select(F.col("bucket").alias("_ib"), F.col("target_user").alias("_iu"))
-    adds = adds.join(have, (adds["bucket"] == have["_ib"]) & (adds["target_user"] == have["_iu"]),
-                     "left_anti")
+            .groupBy("_group", "target_user")
+            .agg(F.min("bucket").alias("bucket"), F.min("id").alias("_rid"),
+                 F.min("decided_at").alias("_at")))
+    have = grouped.select(F.col("_group").alias("_xg"), F.col("target_user").alias("_xu"))
+    settled = removes.unionByName(have.filter("_xg IS NOT NULL"))
+    adds = adds.join(settled, (adds["_group"] == settled["_xg"])
+                     & (adds["target_user"] == settled["_xu"]), "left_anti")
     base = scalar_of(items.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")))
     low = scalar_of(adds.agg(F.min("_rid")))
     numbered = adds.withColumn("_max_id", F.lit(base).cast("long")).withColumn(
@@ -228,26 +241,17 @@ def reviewed_items_table(user_bucket: DataFrame, items: DataFrame, reviews: Data
     return kept.unionByName(added)
 
 
-def review_staged(staged: DataFrame, user_bucket: DataFrame, reviews: DataFrame,
-                  prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
-    """Apply review decisions to staged (owning_lib, bucket_name, target_user)
-    pairs; each decision acts on the library and name of its bucket.
-
-    ``from_review`` marks pairs that exist only through an addition.
-    """
-    dec = _decisions(user_bucket, reviews, prefix)
-    adds = dec.filter(F.col("decision") == "add").select(
-        F.col("_rlib").alias("owning_lib"), F.col("_rname").alias("bucket_name"),
-        "target_user", F.lit(False).alias("_has_item"))
-    removes = dec.filter(F.col("decision") == "remove").select(
-        F.col("_rlib").alias("_xl"), F.col("_rname").alias("_xn"),
-        F.col("target_user").alias("_xu")).distinct()
-    pairs = (staged.select(*STAGED_KEYS, F.lit(True).alias("_has_item")).unionByName(adds)
-             .groupBy(*STAGED_KEYS).agg(F.max("_has_item").alias("_has_item")))
-    kept = pairs.join(removes, pairs["owning_lib"].eqNullSafe(removes["_xl"])
-                      & (pairs["bucket_name"] == removes["_xn"])
-                      & (pairs["target_user"] == removes["_xu"]), "left_anti")
-    return kept.select(*STAGED_KEYS, (~F.col("_has_item")).alias("from_review"))
+def reviewed_pairs(user_bucket: DataFrame, staged_items: DataFrame, reviewed_items: DataFrame,
+                   prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
+    """Membership by library and bucket name in a reviewed item table;
+    ``from_review`` marks pairs that the staged table lacks."""
+    now = existing_purge_pairs(user_bucket, reviewed_items, prefix).select(
+        *STAGED_KEYS, F.lit(True).alias("_now"), F.lit(False).alias("_staged"))
+    before = existing_purge_pairs(user_bucket, staged_items, prefix).select(
+        *STAGED_KEYS, F.lit(False).alias("_now"), F.lit(True).alias("_staged"))
+    return (now.unionByName(before).groupBy(*STAGED_KEYS)
+            .agg(F.max("_now").alias("_now"), F.max("_staged").alias("_staged"))
+            .filter("_now").select(*STAGED_KEYS, (~F.col("_staged")).alias("from_review")))
 
 
 def bucket_directory(user_bucket: DataFrame, org_unit: DataFrame,

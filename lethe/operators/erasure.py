@@ -91,10 +91,12 @@ def resolve_subjects(requests: DataFrame, patron: DataFrame,
     use read the same rows without recomputing the requests.
     """
     req = checkpoint(clean_requests(requests, patron, default_stand_in))
-    found = _conflicts_of(req).limit(5).collect()
-    if found:
-        listed = ", ".join(f"{r['user_id']} ({r['reason']})" for r in found)
-        raise SubjectConflictError(f"erase batch refused: {listed}")
+    conflicts = _conflicts_of(req)
+    total = conflicts.count()
+    if total:
+        listed = ", ".join(f"{r['user_id']} ({r['reason']})" for r in conflicts.limit(5).collect())
+        raise SubjectConflictError(f"erase batch refused for {total} conflicts, among them {listed}; "
+                                   "subject_conflicts lists all")
     return req
 
 

@@ -107,7 +107,7 @@ def run_patron_last_activity(spark: SparkSession, location: str) -> DataFrame:
 
 def run_create_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, STAGING_TABLES)
-    return B.create_buckets(E.eligible_from_db(db), db["user_bucket"])
+    return B.create_buckets(E.eligible_from_db(db), db["user_bucket"], items=db["user_bucket_item"])
 
 
 def run_fill_buckets(spark: SparkSession, location: str) -> DataFrame:
@@ -122,7 +122,9 @@ def run_stage_purge_candidates(spark: SparkSession, location: str) -> DataFrame:
 
 def run_apply_review(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES + ("bucket_review",))
-    return B.apply_review(db["user_bucket"], db["user_bucket_item"], db["bucket_review"])
+    tables = db["user_bucket"], db["user_bucket_item"], db["bucket_review"]
+    write_snapshot(spark, {"user_bucket_item": B.reviewed_items_table(*tables)}, new_work_dir(spark, "reviewed"))
+    return B.apply_review(*tables)
 
 
 def run_review_round(spark: SparkSession, location: str) -> DataFrame:
@@ -181,7 +183,8 @@ def run_review_conflicts(spark: SparkSession, location: str) -> DataFrame:
 
 def run_drop_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
-    kept, _ = B.drop_buckets(db["user_bucket"], db["user_bucket_item"])
+    kept, items = B.drop_buckets(db["user_bucket"], db["user_bucket_item"])
+    write_snapshot(spark, {"user_bucket": kept, "user_bucket_item": items}, new_work_dir(spark, "dropped"))
     return kept.select("id", "owner", "name", "owning_lib")
 
 

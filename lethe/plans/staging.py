@@ -49,9 +49,10 @@ def stage_purge_candidates(spark: SparkSession, db: Mapping[str, DataFrame], tar
     as_of = as_utc(as_of)
     eligible = checkpoint(eligible_from_db(db, as_of, policy))
     ub, items = db["user_bucket"], db["user_bucket_item"]
-    staged = B.staged_pairs(eligible, ub, items, owner, prefix)
-    rejected = B.rejected_libraries(eligible, ub, prefix)
-    new_ub, new_items = B.staged_tables(eligible, ub, items, owner, as_of, prefix)
+    plan = checkpoint(B.bucket_plan(eligible, ub, owner, prefix, items, db.get("bucket_review")))
+    staged = B.staged_pairs(eligible, ub, items, owner, prefix, plan)
+    rejected = B.rejected_libraries(eligible, ub, prefix, plan)
+    new_ub, new_items = B.staged_tables(eligible, ub, items, owner, as_of, prefix, plan=plan)
     writer = SnapshotWriter(spark, target, meta={"as_of": as_of.isoformat(), "step": "staging"})
     writer.write("user_bucket", new_ub)
     writer.write("user_bucket_item", new_items)
@@ -87,19 +88,18 @@ def review_round(spark: SparkSession, db: Mapping[str, DataFrame], target: str,
     ub = staging.tables["user_bucket"]
     items = staging.tables["user_bucket_item"]
     reviews = db["bucket_review"]
-    reviewed_items = B.reviewed_items_table(ub, items, reviews, prefix)
+    reviewed_items = B.reviewed_items_table(ub, items, reviews, prefix, by_name=True)
     directory = B.bucket_directory(ub, db["org_unit"], prefix)
     writer = SnapshotWriter(spark, f"{root}/reviewed",
                             meta={"as_of": as_utc(as_of).isoformat(), "step": "review"})
     writer.write("user_bucket", ub)
-    writer.write("user_bucket_item", reviewed_items)
+    written = spark.read.parquet(writer.write("user_bucket_item", reviewed_items))
     writer.write("report_bucket_directory", directory)
+    writer.write("report_staged_user_count", B.staged_user_count(ub, written, prefix))
     writer.publish()
     tables = read_snapshot(spark, f"{root}/reviewed")
-    count = B.staged_user_count(tables["user_bucket"], tables["user_bucket_item"], prefix)
-    staged = B.existing_purge_pairs(ub, items, prefix).select(*B.STAGED_KEYS).distinct()
-    reviewed = B.review_staged(staged, ub, reviews, prefix)
-    return ReviewResult(root, reviewed, directory, count, tables)
+    reviewed = B.reviewed_pairs(ub, items, tables["user_bucket_item"], prefix)
+    return ReviewResult(root, reviewed, directory, tables["report_staged_user_count"], tables)
 
 
 @dataclass
@@ -126,6 +126,3 @@ def teardown_purge_buckets(spark: SparkSession, db: Mapping[str, DataFrame], tar
     writer.publish()
     return TeardownResult(target, removed, statements, read_snapshot(spark, target))
 
-
-def as_of_literal(as_of: datetime):
-    return F.lit(as_utc(as_of))

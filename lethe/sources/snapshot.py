@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 from typing import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ class SnapshotExistsError(FileExistsError):
     """The target already holds data."""
 
 
+class SnapshotMismatchError(RuntimeError):
+    """A written table does not hold what its input holds."""
+
+
 class _FS:
     """Thin access to the Hadoop file system of a path, through Spark's JVM."""
 
@@ -145,38 +150,44 @@ def read_manifest(spark: SparkSession, target: str) -> dict:
     return json.loads(_FS(spark, target).read_text(f"{target.rstrip('/')}/{MANIFEST}"))
 
 
+def _sums(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, the row count and the sum of its first column."""
+    parts = []
+    for name, df in tables.items():
+        total = F.sum(F.col(df.columns[0]).cast("decimal(38,0)")).cast("decimal(38,0)")
+        parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("row_count"), total.alias("id_sum"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "id_sum"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_snapshot(spark: SparkSession, db: Mapping[str, DataFrame], target: str,
                    names: Iterable[str] | None = None) -> DataFrame:
     """Write tables unchanged to a new location, read them back, and report
     per table the row count and the sum of the first column as read back.
 
+    The figures are compared with the input's before the snapshot is published;
+    a difference raises :class:`SnapshotMismatchError` and publishes nothing.
     An existing non-empty target is refused and left untouched.
     """
     writer = SnapshotWriter(spark, target)
-    for name in (names or list(db)):
-        writer.write(name, db[name])
+    tables = {name: db[name] for name in (names or list(db))}
+    back = {name: spark.read.parquet(writer.write(name, df)) for name, df in tables.items()}
+    # One row of figures per table.
+    want, got = ({r["table_name"]: tuple(r) for r in _sums(t).collect()} for t in (tables, back))
+    wrong = sorted(name for name in want if want[name] != got[name])
+    if wrong:
+        raise SnapshotMismatchError(f"written tables differ from their input: {', '.join(wrong)}")
     writer.publish()
-    back = read_snapshot(spark, target)
-    parts = []
-    for name, df in back.items():
-        first = df.columns[0]
-        parts.append(df.agg(
-            F.count(F.lit(1)).cast("long").alias("row_count"),
-            F.sum(F.col(first).cast("decimal(38,0)")).cast("decimal(38,0)").alias("id_sum"))
-            .select(F.lit(name).alias("table_name"), "row_count", "id_sum"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return _sums(read_snapshot(spark, target))
 
 
 def export_lines(lines: DataFrame, target: str) -> str:
-    """Write ``(line_no, statement)`` rows as one plain text file, in line order.
+    """Write ``(line_no, statement)`` rows as plain text in line order.
 
-    Lines are range-partitioned by number and written in order, then gathered
-    by one final task that only concatenates; the statements are unquoted and
-    unescaped.
+    Each part file holds a range of line numbers, and part names follow the
+    ranges, so the parts read in name order are the whole script.  Statements are
+    unquoted and unescaped.
     """
-    (lines.repartitionByRange(1, "line_no").sortWithinPartitions("line_no")
+    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
      .select("statement").write.mode("errorifexists").text(target))
     return target

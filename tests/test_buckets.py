@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lethe.operators import buckets as B
 from lethe.operators.scripts import change_script_lines, staging_statements
 from lethe.plans import staging as S
+from lethe.plans.erase import purge_worklist
 from lethe.session import new_work_dir
 
-from helpers import ts
+from helpers import patrons, ts
 
 BUCKET = "id BIGINT, owner BIGINT, name STRING, btype STRING, pub BOOLEAN, owning_lib BIGINT, create_time TIMESTAMP"
 ITEM = "id BIGINT, bucket BIGINT, target_user BIGINT, create_time TIMESTAMP"
@@ -148,3 +149,28 @@ def test_bucket_names_are_quoted_as_sql_literals(spark):
                for r in staging_statements(eligible).filter("patron_id IS NULL").collect()}
     assert headers[30].endswith("VALUES (30, 1, 'Purge Eligible - MCKAY''S') RETURNING id;")
     assert headers[31].endswith("VALUES (31, 1, E'Purge Eligible - A\\\\B') RETURNING id;")
+
+
+def test_new_buckets_do_not_adopt_leftover_items(spark, buckets, items, eligible):
+    """User 900 is in buckets whose headers are gone; no new bucket may get their ids."""
+    left = items.unionByName(spark.createDataFrame([(90, 9, 900, T0), (91, 14, 900, T0), (92, 16, 900, T0)], ITEM))
+    ub, it = B.staged_tables(eligible, buckets, left)
+    members = sorted(tuple(r) for r in B.existing_purge_pairs(ub, it).select(*B.STAGED_KEYS).distinct().collect())
+    assert members == sorted(tuple(r)[:3] for r in B.staged_pairs(eligible, buckets, left).collect())
+    assert 900 not in {m[2] for m in members}
+    accounts = patrons(spark, [{"id": i} for i in (500, 501, 504, 600, 601, 603, 900)])
+    assert 900 not in {r["src_usr"] for r in purge_worklist(ub, it, accounts).collect()}
+
+
+def test_removal_acts_on_all_buckets_of_a_name(spark, buckets, items):
+    twins = items.unionByName(spark.createDataFrame([(17, 3, 504, T0), (18, 3, 505, T0)], ITEM))
+    reviews = spark.createDataFrame([(1, 2, 504, "remove", 3, T0), (2, 2, 505, "add", 3, T0),
+                                     (3, 3, 506, "add", 3, T0)], REVIEW)
+    table = B.reviewed_items_table(buckets, twins, reviews, by_name=True)
+    twin = "Purge Eligible - TWIN"
+    got = [tuple(r) for r in B.reviewed_pairs(buckets, twins, table).filter("owning_lib = 8").collect()]
+    assert sorted(got) == [(8, twin, 505, False), (8, twin, 506, True)]
+    assert table.filter("target_user = 504").count() == 0
+    assert table.filter("target_user = 505").count() == 1
+    accounts = patrons(spark, [{"id": i} for i in (500, 501, 504, 505, 506)])
+    assert 504 not in {r["src_usr"] for r in purge_worklist(buckets, table, accounts).collect()}

@@ -79,7 +79,7 @@ def test_purge_summary_counts_erased_outcomes(spark, sf0001):
     assert result.summary.first()["total_purged"] == erased
 
 
-def test_exported_script_is_one_file_in_line_order(spark, tmp_path):
+def test_exported_script_parts_read_in_name_order_are_the_script(spark, tmp_path):
     lines = spark.createDataFrame([(i, f"stmt {i};") for i in range(1, 501)],
                                   "line_no BIGINT, statement STRING").repartition(7)
     target = export_lines(lines, str(tmp_path / "script"))
