@@ -29,6 +29,7 @@ from lethe.session import checkpoint
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
+HUBS = 6  # members of a key that all others are compared with
 _U = np.uint64
 _RATIO = 1.3  # of set sizes within a band
 
@@ -214,6 +215,24 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .select("a", "b"))
 
 
+_MEMBER = ("set_key", "component", "n", "sketch")
+
+
+def _apart(members: DataFrame, links: DataFrame, light: DataFrame) -> DataFrame:
+    """Members of the keys whose members ``links`` leave in several components."""
+    groups = checkpoint(connected_components(links))
+    named = (members.join(groups, F.col("set_key") == F.col("node"), "left")
+             .select("key", "set_key", F.coalesce("component", "set_key").alias("component")))
+    split = named.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a <> _b")
+    return checkpoint(named.join(split.select("key"), "key").join(light, "set_key").select("key", *_MEMBER))
+
+
+def _pairs(members: DataFrame, other: DataFrame, possible) -> DataFrame:
+    """Pairs (a, b) of set keys under one key, in different components, that may be similar."""
+    return (members.join(other, "key").filter((F.col("component") != F.col("_component")) & possible)
+            .select(F.col("set_key").alias("a"), F.col("_set_key").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     similarity: int = SIMILARITY) -> DataFrame:
     """Group documents by links between similar ones.
@@ -227,8 +246,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     linked, also where a doc_id repeats.
 
     Equal sets are one member of the search however many documents have them.
-    Within a key, all members are first compared with one of them; members that
-    this leaves in different components are compared with each other.
+    Within a key, all members are first compared with one of them, then with a few more;
+    members that this leaves in different components are compared with each other.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = checkpoint(_per_text(docs, shingle_words, "doc_id long, n_shingles long, set_key long", _set_rows))
@@ -256,14 +275,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
              .join(light, "set_key").join(hubs, "hub").filter(possible)
              .select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
     links = checkpoint(_similar(stars, sets, similarity))
-    groups = checkpoint(connected_components(links))
-    named = (members.join(groups, F.col("set_key") == F.col("node"), "left")
-             .select("key", "set_key", F.coalesce("component", "set_key").alias("component")))
-    split = named.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a <> _b")
-    open_ = checkpoint(named.join(split.select("key"), "key").join(light, "set_key"))
-    other = open_.select("key", *(F.col(c).alias(f"_{c}") for c in ("set_key", "component", "n", "sketch")))
-    rest = (open_.join(other, "key").filter((F.col("component") < F.col("_component")) & possible)
-            .select(F.col("set_key").alias("a"), F.col("_set_key").alias("b")).distinct())
+    # Members still apart are compared with a few members that differ from key to key: two
+    # near copies share many keys, and so meet many of their group this way.
+    open_ = _apart(members, links, light)
+    turn = F.xxhash64("key", "set_key")
+    hubs = open_.groupBy("key", F.pmod(turn, F.lit(HUBS))).agg(F.min_by(F.struct(*_MEMBER), turn).alias("_hub"))
+    hubs = hubs.select("key", *(F.col(f"_hub.{c}").alias(f"_{c}") for c in _MEMBER))
+    links = checkpoint(links.unionByName(_similar(_pairs(open_, hubs, possible), sets, similarity)))
+    # The few that this leaves apart are compared with each other.
+    open_ = _apart(members, links, light)
+    other = open_.select("key", *(F.col(c).alias(f"_{c}") for c in _MEMBER))
+    rest = _pairs(open_, other, possible & (F.col("component") < F.col("_component")))
     links = links.unionByName(_similar(rest, sets, similarity))
 
     groups = connected_components(links)
