@@ -64,6 +64,11 @@ def as_subject_set(subjects) -> SubjectSet:
     return SubjectSet.materialize(subjects)
 
 
+def small_side(df: DataFrame, limit: int = 100_000) -> DataFrame:
+    """A materialised ``df``, marked for a broadcast join if it has at most ``limit`` rows."""
+    return F.broadcast(df) if df.count() <= limit else df
+
+
 def scalar_of(aggregate: DataFrame):
     """The single value of a one-row, one-column aggregate, as a Python value.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lethe.functions.expressions import changed
-from lethe.functions.lookup import SubjectSet, as_subject_set, scalar_of
+from lethe.functions.lookup import as_subject_set, scalar_of, small_side
 from lethe.operators.hierarchy import library_roots
 from lethe.plans.rules import (
     AT_RUN_TIME,
@@ -148,9 +148,11 @@ def transfer_with_rename(df: DataFrame, subjects, owner: str = "owner", name: st
     moving = (base_df.join(pairs, base_df[owner] == pairs["_src"], "inner")
               .withColumn("_base", F.concat(F.col(name), F.lit(" ("),
                                             F.col("_src").cast("string"), F.lit(")"))))
+    # Rows without a name need no number; their own ids keep them out of one partition.
+    unnamed = F.when(F.col("_base").isNull(), F.col(order_by))
     moving = moving.withColumn(
         "_n", F.when(F.col("_base").isNotNull(),
-                     F.row_number().over(Window.partitionBy(*keys).orderBy(order_by))))
+                     F.row_number().over(Window.partitionBy(*keys, unnamed).orderBy(order_by))))
 
     dests = subj.dests("_td")
     held = (df.join(dests, df[owner] == dests["_td"], "inner")
@@ -255,8 +257,8 @@ def anonymized_rows(patron: DataFrame, subjects, grp_roots: DataFrame, ou_roots:
     subj = as_subject_set(subjects)
     types = _types(patron)
     rows = patron.join(subj.ids("_s"), patron["id"] == F.col("_s"), "left_semi")
-    g = grp_roots.select(F.col("id").alias("_g"), F.col("root_id").alias("_groot"))
-    o = ou_roots.select(F.col("id").alias("_o"), F.col("root_id").alias("_oroot"))
+    g = small_side(grp_roots.select(F.col("id").alias("_g"), F.col("root_id").alias("_groot")))
+    o = small_side(ou_roots.select(F.col("id").alias("_o"), F.col("root_id").alias("_oroot")))
     lowest = scalar_of(ident_type.agg(F.min("id")))
     j = (rows.join(g, rows["profile"] == g["_g"], "left")
          .join(o, rows["home_ou"] == o["_o"], "left"))
@@ -351,7 +353,3 @@ def change_stats(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
 
 def without_flag(df: DataFrame) -> DataFrame:
     return df.drop(CHANGED) if CHANGED in df.columns else df
-
-
-def subject_set(df: DataFrame) -> SubjectSet:
-    return SubjectSet.materialize(df)

@@ -6,10 +6,17 @@ step of the workflow with the consortium's defaults (as of the start of 2027,
 stand-in and bucket owner 1) and returns its result as a DataFrame.  Jobs that
 write snapshots write them to a fresh folder under the session's checkpoint
 folder.
+
+The steps of a round (staging, review, erasure and its resumption) also take
+their date, stand-in and the new folder ``target`` of their snapshot, and
+``snapshot``, an earlier step's snapshot whose tables replace those of the
+folder.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +31,10 @@ from lethe.operators import scripts as X
 from lethe.operators.loans import age_loan_history, erased_accounts
 from lethe.plans import erase as R
 from lethe.plans import staging as S
-from lethe.plans.rules import resolve_rules, rules_frame
-from lethe.policy import DEFAULT_AS_OF
+from lethe.plans.rules import resolve_rules, ruled_tables, rules_frame
+from lethe.policy import DEFAULT_AS_OF, DEFAULT_STAND_IN
 from lethe.session import new_work_dir
-from lethe.sources.snapshot import write_snapshot
+from lethe.sources.snapshot import read_snapshot, write_snapshot
 from lethe.sources.tables import (
     ELIGIBILITY_TABLES,
     ERASURE_TABLES,
@@ -35,6 +42,7 @@ from lethe.sources.tables import (
     REVIEW_TABLES,
     STAGING_TABLES,
     load_tables,
+    load_present,
     table_inventory,
 )
 
@@ -42,8 +50,11 @@ BUCKET_TABLES = ("user_bucket", "user_bucket_item")
 SUBJECT_TABLES = ("user_bucket", "user_bucket_item", "patron")
 
 
-def _db(spark, location, names):
-    return load_tables(spark, location, names)
+def _db(spark, location, names, snapshot=None):
+    db = load_tables(spark, location, names)
+    if snapshot:
+        db.update({name: df for name, df in read_snapshot(spark, snapshot).items() if name in db})
+    return db
 
 
 def _subjects(db) -> SubjectSet:
@@ -115,9 +126,11 @@ def run_fill_buckets(spark: SparkSession, location: str) -> DataFrame:
     return B.fill_buckets(E.eligible_from_db(db), db["user_bucket"], db["user_bucket_item"])
 
 
-def run_stage_purge_candidates(spark: SparkSession, location: str) -> DataFrame:
-    db = _db(spark, location, STAGING_TABLES)
-    return S.stage_purge_candidates(spark, db, new_work_dir(spark, "staging")).staged
+def run_stage_purge_candidates(spark: SparkSession, location: str, target: str | None = None,
+                               snapshot: str | None = None,
+                               as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    db = _db(spark, location, STAGING_TABLES, snapshot)
+    return S.stage_purge_candidates(spark, db, target or new_work_dir(spark, "staging"), as_of).staged
 
 
 def run_apply_review(spark: SparkSession, location: str) -> DataFrame:
@@ -127,9 +140,11 @@ def run_apply_review(spark: SparkSession, location: str) -> DataFrame:
     return B.apply_review(*tables)
 
 
-def run_review_round(spark: SparkSession, location: str) -> DataFrame:
-    db = _db(spark, location, REVIEW_TABLES)
-    return S.review_round(spark, db, new_work_dir(spark, "review")).reviewed
+def run_review_round(spark: SparkSession, location: str, target: str | None = None,
+                     snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stage and apply the review; the snapshot to erase from is ``target/reviewed``."""
+    db = _db(spark, location, REVIEW_TABLES, snapshot)
+    return S.review_round(spark, db, target or new_work_dir(spark, "review"), as_of).reviewed
 
 
 def run_bucket_directory(spark: SparkSession, location: str) -> DataFrame:
@@ -350,39 +365,50 @@ def run_dry_run(spark: SparkSession, location: str) -> DataFrame:
 
 # The erasure round
 
-def _erase(spark, location):
-    db = _db(spark, location, ERASURE_TABLES)
-    return db, R.erase_from_buckets(spark, db, new_work_dir(spark, "erasure"), DEFAULT_AS_OF)
+def _erasure_db(spark, location, snapshot=None):
+    """The tables erasure needs, and every other one in the folder that holds data on accounts."""
+    others = [name for name in ruled_tables() if name not in ERASURE_TABLES]
+    return _db(spark, location, ERASURE_TABLES, snapshot) | load_present(spark, location, others)
+
+
+def _erase(spark, location, target=None, snapshot=None, as_of=DEFAULT_AS_OF, stand_in=DEFAULT_STAND_IN):
+    db = _erasure_db(spark, location, snapshot)
+    return R.erase_from_buckets(spark, db, target or new_work_dir(spark, "erasure"), as_of, stand_in)
 
 
 def run_outcomes_by_library(spark: SparkSession, location: str) -> DataFrame:
     return R.outcomes_by_library(_db(spark, location, SUBJECT_TABLES + ("patron_address", "org_unit")))
 
 
-def run_erase_from_buckets(spark: SparkSession, location: str) -> DataFrame:
-    return _erase(spark, location)[1].outcomes
+def run_erase_from_buckets(spark: SparkSession, location: str, target: str | None = None,
+                           snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF,
+                           stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
+    return _erase(spark, location, target, snapshot, as_of, stand_in).outcomes
 
 
-def run_resume_erasure(spark: SparkSession, location: str) -> DataFrame:
-    """Stop an erasure run after half of its tables, then resume it to the end.
+def run_resume_erasure(spark: SparkSession, location: str, target: str | None = None,
+                       snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF,
+                       stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
+    """Finish the erasure run that stopped in ``target``.
 
-    The first pass writes only the first half of the ruled tables and leaves
-    the snapshot unpublished, as a run cut off part-way would; the resume
-    reuses those tables and writes the rest.
+    Without one, a new run is stopped after half of its tables, as one cut off
+    part-way would be, and then resumed: it reuses those tables and writes the rest.
     """
-    db = _db(spark, location, ERASURE_TABLES)
+    db = _erasure_db(spark, location, snapshot)
+    if target:
+        return R.resume_erasure(spark, db, target, as_of, stand_in=stand_in)
     target = new_work_dir(spark, "erasure")
     ruled = sorted({r.table for r in resolve_rules(db.keys())} | {"patron"})
-    R.erase_from_buckets(spark, db, target, DEFAULT_AS_OF, only_tables=ruled[: len(ruled) // 2])
-    return R.resume_erasure(spark, db, target, DEFAULT_AS_OF)
+    R.erase_from_buckets(spark, db, target, as_of, stand_in, only_tables=ruled[: len(ruled) // 2])
+    return R.resume_erasure(spark, db, target, as_of, stand_in=stand_in)
 
 
 def run_purge_summary(spark: SparkSession, location: str) -> DataFrame:
-    return _erase(spark, location)[1].summary
+    return _erase(spark, location).summary
 
 
 def run_subject_reference_audit(spark: SparkSession, location: str) -> DataFrame:
-    db, result = _erase(spark, location)
+    result = _erase(spark, location)
     erased = result.outcomes.filter(F.col("outcome") == "erased").select(
         F.col("user_id").alias("src_usr"), F.lit(1).cast("long").alias("dest_usr"))
     return AU.subject_reference_audit(result.tables, erased, resolve_rules(result.tables.keys()))

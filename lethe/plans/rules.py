@@ -184,6 +184,11 @@ def stored_name(qualified: str, names: Mapping[str, str] = STORED_NAMES) -> str:
     return names.get(qualified, qualified.replace(".", "_"))
 
 
+def ruled_tables() -> list[str]:
+    """The stored names of all tables that hold data on accounts."""
+    return sorted({stored_name(rule.table) for rule in RULES})
+
+
 class MissingTableError(ValueError):
     """A declared table that a rule needs cannot be read."""
 

@@ -3,6 +3,7 @@
 Layout of a snapshot at ``target``::
 
     target/tables/<table>/<attempt>/part-*.parquet, _SUCCESS
+    target/_RUN.json             written first; the parameters of the run
     target/_MANIFEST.json        written last; names one attempt per table
 
 A table attempt is complete when Spark's commit wrote its ``_SUCCESS`` marker.
@@ -22,12 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST = "_MANIFEST.json"
+RUN = "_RUN.json"
 
 
 class SnapshotExistsError(FileExistsError):
     """The target already holds data."""
 
 
+class ResumeMismatchError(ValueError):
+    """A run is resumed with other parameters than it began with."""
+
+
 class SnapshotMismatchError(RuntimeError):
     """A written table does not hold what its input holds."""
 
@@ -85,6 +91,10 @@ class _FS:
             stream.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _FS(spark, path).exists(path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs = _FS(spark, path)
     return fs.exists(path) and fs._fs.getFileStatus(fs._p(path)).isFile()
@@ -105,6 +115,13 @@ class SnapshotWriter:
         self.meta = dict(meta or {})
         if not resume and not self.fs.is_empty_or_missing(self.target):
             raise SnapshotExistsError(f"{self.target} already holds data")
+        run = f"{self.target}/{RUN}"
+        if self.fs.exists(run):
+            begun = json.loads(self.fs.read_text(run))
+            if begun != self.meta:
+                raise ResumeMismatchError(f"{self.target} was begun with {begun}, not {self.meta}")
+        else:
+            self.fs.write_text(run, json.dumps(self.meta, sort_keys=True))
         self.attempts: dict[str, str] = {}
 
     @property

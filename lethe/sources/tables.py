@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lethe.sources.snapshot import path_exists
+
 # Type families a used column may have.
 ID = "id"          # any integral type
 INT = "int"        # any integral type
@@ -118,6 +120,12 @@ def load_tables(spark: SparkSession, location: str,
     return db
 
 
+def load_present(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Those of the named tables that ``location`` holds."""
+    return {name: spark.read.parquet(table_path(location, name)) for name in names
+            if path_exists(spark, table_path(location, name))}
+
+
 def table_inventory(db: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: stored row count (repeats included) and column count."""
     parts = [
