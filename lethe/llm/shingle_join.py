@@ -30,6 +30,8 @@ from lethe.session import checkpoint
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 HUBS = 6  # members of a key that all others are compared with
+LARGE_SET = 800  # shingles; from here on, the short sketch tells little and a wide one is made too
+WIDE_SKETCH = 8192
 _U = np.uint64
 _RATIO = 1.3  # of set sizes within a band
 
@@ -178,13 +180,13 @@ def _index_rows(similarity: int):
     return make
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1,024 hash buckets, whether it holds an odd number of shingles.
+def sketch(shingles: np.ndarray, buckets: int = 1024) -> np.ndarray:
+    """For each hash bucket, whether it holds an odd number of shingles.
 
     A shingle that only one of two sets has changes one bit, so the sets differ in
     at least as many shingles as their sketches do in bits.
     """
-    odd = np.bincount((shingles & _U(1023)).astype(np.int64), minlength=1024).astype(np.uint8) & 1
+    odd = np.bincount((shingles & _U(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
@@ -192,8 +194,10 @@ def _whole_sets(_, sets):
     sets = [s for s in sets if len(s)]
     flat = lambda arrays, kind: pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]).view(kind))
     ends = lambda sizes: np.cumsum([0, *sizes]).astype(np.int32)
+    wide = [sketch(s, WIDE_SKETCH) if len(s) >= LARGE_SET else np.zeros(0, np.int64) for s in sets]
     return [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
             pa.ListArray.from_arrays(ends([16] * len(sets)), flat([sketch(s) for s in sets], np.int64)),
+            pa.ListArray.from_arrays(ends(map(len, wide)), flat(wide, np.int64)),
             pa.ListArray.from_arrays(ends(map(len, sets)), flat([s.view(np.int64) for s in sets], np.int64))]
 
 
@@ -205,11 +209,23 @@ def _may_be_similar(n, m, x, y, similarity: int):
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar enough, compared in full."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("_x"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_y"))
+    """The pairs (a, b) of set keys whose sets are similar enough, compared in full.
+
+    Large sets are first compared by their wide sketches.  Whole sets take much room,
+    so only those in pairs that are left are shuffled, and only to ``a``.
+    """
+    pairs = checkpoint(pairs)
+    wide = sets.filter(F.size("wide") > 0).dropDuplicates(["set_key"])
+    large = (pairs.join(wide.select(F.col("set_key").alias("a"), F.col("n").alias("_n"), F.col("wide").alias("_x")), "a")
+             .join(wide.select(F.col("set_key").alias("b"), F.col("n").alias("_m"), F.col("wide").alias("_y")), "b"))
+    bits = F.aggregate(F.zip_with("_x", "_y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
+    unlike = large.filter((100 + similarity) * bits > (100 - similarity) * (F.col("_n") + F.col("_m"))).select("a", "b")
+    pairs = checkpoint(pairs.join(sized(checkpoint(unlike)), ["a", "b"], "left_anti"))
+    ends = checkpoint(pairs.select(F.col("a").alias("set_key")).distinct())
+    left = sets.join(sized(ends), "set_key", "left_semi").select(F.col("set_key").alias("a"), F.col("shingles").alias("_x"))
+    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_y")).join(sized(pairs), "b")
     common = F.size(F.array_intersect("_x", "_y"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (right.join(left, "a")
             .withColumn("_common", common)
             .filter(100 * F.col("_common") >= similarity * (F.size("_x") + F.size("_y") - F.col("_common")))
             .select("a", "b"))
@@ -258,21 +274,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       "key long, set_key long", _index_rows(similarity))
     shared = checkpoint(index.groupBy("key").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("top"),
                                                  F.count("*").alias("n")).filter("hub <> top"))
-    pairs = shared.filter("n = 2")
-    pairs = pairs.select("key", "hub", F.explode(F.array("hub", "top")).alias("set_key"))
     larger = checkpoint(shared.filter("n > 2").select("key", "hub"))
-    members = checkpoint(pairs.unionByName(index.join(sized(larger), "key").select("key", "hub", "set_key").distinct()))
+    members = checkpoint(index.join(sized(larger), "key").select("key", "hub", "set_key").distinct())
+    # A key of two members is done with once these are compared.
+    stars = checkpoint(shared.filter("n = 2").select("hub", F.col("top").alias("set_key"))
+                       .unionByName(members.filter("hub <> set_key").select("hub", "set_key")).distinct())
 
-    holders = (rows.join(sized(checkpoint(members.select("set_key").distinct())), "set_key")
-               .groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    sets = checkpoint(_per_text(docs.join(sized(checkpoint(holders.distinct())), "doc_id", "left_semi"),
-                                shingle_words, "set_key long, n long, sketch array<long>, shingles array<long>", _whole_sets))
+    searched = checkpoint(stars.select(F.explode(F.array("hub", "set_key")).alias("set_key")).distinct())
+    holders = rows.join(sized(searched), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    sets = checkpoint(_per_text(docs.join(sized(checkpoint(holders.distinct())), "doc_id", "left_semi"), shingle_words,
+                                "set_key long, n long, sketch array<long>, wide array<long>, shingles array<long>", _whole_sets))
 
     light = checkpoint(sets.select("set_key", "n", "sketch").dropDuplicates(["set_key"]))
     hubs = light.select(F.col("set_key").alias("hub"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
     possible = _may_be_similar(F.col("n"), F.col("_n"), F.col("sketch"), F.col("_sketch"), similarity)
-    stars = (members.filter("hub <> set_key").select("hub", "set_key").distinct()
-             .join(light, "set_key").join(hubs, "hub").filter(possible)
+    stars = (stars.join(light, "set_key").join(hubs, "hub").filter(possible)
              .select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
     links = checkpoint(_similar(stars, sets, similarity))
     # Members still apart are compared with a few members that differ from key to key: two
