@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lethe.operators.eligibility import retention_policy
 from lethe.policy import DEFAULT_AS_OF, RetentionPolicy, as_utc
-from lethe.sources.snapshot import is_file
+from lethe.sources.snapshot import is_file, path_exists
 from lethe.sources.tables import table_path
 
 
@@ -47,6 +47,21 @@ def _file_stream(spark: SparkSession, path: str, files_per_trigger: int | None)
     return reader.parquet(path)
 
 
+def _claim_work_dir(spark: SparkSession, work_dir: str, after: datetime) -> None:
+    """Record the cutoff that a stream's state starts from, or check the recorded one.
+
+    Activity up to that cutoff never entered the state, so a run that reaches
+    further back would miss it.
+    """
+    mark = f"{work_dir.rstrip('/')}/after"
+    if not path_exists(spark, f"{mark}/_SUCCESS"):
+        spark.range(1).select(F.lit(after.isoformat()).alias("value")).write.mode("append").text(mark)
+    start = datetime.fromisoformat(spark.read.text(mark).agg(F.max("value")).first()[0])
+    if after < start:
+        raise ValueError(f"{work_dir} holds activity after {start:%Y-%m-%d} only, and this run needs it "
+                         f"from {after:%Y-%m-%d}; start it in a new folder")
+
+
 def run_blocklist_stream(spark: SparkSession, circulation_path: str, hold_path: str,
                          work_dir: str, as_of: datetime = DEFAULT_AS_OF,
                          policy: RetentionPolicy = RetentionPolicy(),
@@ -54,11 +69,14 @@ def run_blocklist_stream(spark: SparkSession, circulation_path: str, hold_path:
     """Process every file that has arrived so far and stop.
 
     Returns the folder of per-batch updates.  Calling it again with the same
-    ``work_dir`` continues from the checkpoint.
+    ``work_dir`` continues from the checkpoint; an earlier date or a longer
+    retention than that of its first run is refused.
     """
+    after = policy.earliest_cutoff(as_utc(as_of))
+    _claim_work_dir(spark, work_dir, after)
     circ = _file_stream(spark, circulation_path, files_per_trigger)
     holds = _file_stream(spark, hold_path, files_per_trigger)
-    updates = activity_updates(circ, holds, policy.earliest_cutoff(as_utc(as_of)))
+    updates = activity_updates(circ, holds, after)
     out = f"{work_dir.rstrip('/')}/updates"
 
     def append(batch: DataFrame, batch_id: int) -> None:

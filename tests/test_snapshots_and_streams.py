@@ -20,7 +20,7 @@ from lethe.sources.snapshot import (
 from lethe.sources.tables import ERASURE_TABLES, load_tables
 from lethe.streaming.blocklist import blocked_patrons, blocklist_batch, run_blocklist_stream
 
-from helpers import spark_rows
+from helpers import spark_rows, ts
 
 
 def test_write_snapshot_round_trip_and_refusal(spark, sf0001, tmp_path):
@@ -104,3 +104,5 @@ def test_stream_in_two_runs_equals_batch(spark, sf0001, tmp_path):
     got = spark_rows(blocked_patrons(spark, updates, patron, org))
     want = spark_rows(blocklist_batch(circ, holds, patron, org))
     assert got == want and len(got) > 0
+    with pytest.raises(ValueError, match="new folder"):
+        run_blocklist_stream(spark, circ_dir, hold_dir, work, as_of=ts(2020, 1, 1))
