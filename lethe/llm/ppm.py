@@ -6,41 +6,33 @@ been seen; each context on the way that lacks it costs an escape, whose chance i
 estimated from how many different bytes the context has had, and the bytes of
 that context are excluded from the shorter one.
 
-Contexts rarer than a fixed share of all positions are left to shorter ones, so
-the trie has a bounded number of nodes however large the corpus.  It is compiled
-into a table that gives, for every node and byte, the log probability and the
-next node, so scoring is two look-ups a byte.
+Every context of the corpus counts, so the model grows with it.  It is a table with
+a row for each run of bytes that occurs, spread over the cluster.  A bounded number
+of the most frequent runs, which make up most of any text, is looked up in memory;
+the others meet their rows by a join.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lethe.llm import text as T
 from lethe.session import checkpoint
 
 ORDER = 4
-CONTEXT_SHARE = 2.0 ** -16   # of all positions; at most 2**16 contexts for each order
+COMMON_GRAMS = 2.0 ** -21    # of all positions; at most 2**21 runs are looked up in memory
 COMMON_SHARE = 2.0 ** -19    # of all words; at most 2**19 words are looked up in memory
 MARK = 0xFF                  # stands around texts; no UTF-8 text holds it
-LANE = 512                   # bytes that one lane of the scorer reads
 SMOOTHING = 0.1
 TRAINING = 10                # documents whose id's CRC-32 leaves remainder 0 are held out
 _U = np.uint64
 
 
-class Model(NamedTuple):
-    log10: np.ndarray        # node * symbols + symbol
-    next: np.ndarray
-    symbol: np.ndarray       # of each byte
-    symbols: int             # the last one is padding
-
-
 def marked(chunk: T.Chunk, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """The chunk's bytes with ``order`` marks before each text and one after it;
     and where the scored part of each text (its bytes and end mark) starts."""
@@ -51,130 +43,65 @@ def marked(chunk: T.Chunk, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-def count_grams(column: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of ``order`` + 1 bytes that ends in a text or its end mark, and how often."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for chunk in T.chunks(column):
-        data, starts = marked(chunk, order)
-        grams = np.zeros(len(data) - order, np.uint64)
-        for i in range(order + 1):
-            grams = (grams << _U(8)) | data[i:len(data) - order + i]
-        scored = np.ones(len(grams), bool)
-        for i in range(order):  # grams that end in the marks before a text
-            at = starts - 2 * order + i
-            scored[at[at >= 0]] = False
-        key, count = np.unique(grams[scored], return_counts=True)
-        keys.append(key)
-        counts.append(count)
-    return _merge(np.concatenate(keys), np.concatenate(counts))
-
+def text_grams(chunk: T.Chunk, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of ``order`` + 1 bytes that ends in a text or its end mark, as one
+    number, text after text; and the text it belongs to."""
+    data, starts = marked(chunk, order)
+    grams = np.zeros(max(0, len(data) - order), np.uint64)
+    for i in range(order + 1):
+        grams = (grams << _U(8)) | data[i:len(data) - order + i]
+    length = np.diff(chunk.offsets) + 1
+    text = np.repeat(np.arange(chunk.texts), length)
+    within = np.arange(len(text)) - np.repeat(np.cumsum(length) - length, length)
+    return grams[starts[text] - order + within].view(np.int64), text
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
+def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, trained, n): how often each run of ``order`` + 1 bytes occurs in the
+    rows that are not held out, and in all."""
 
-def compile_model(grams: list[tuple[np.ndarray, np.ndarray]]) -> Model:
-    """The scoring table from, per order from 0, (context bytes and symbol as one
-    number, count) of every kept context."""
-    used = np.unique(grams[0][0]).astype(np.int64)
-    symbol = np.full(256, len(used), np.int64)
-    symbol[used] = np.arange(len(used))
-    width = len(used) + 2  # one for bytes never seen, one for padding
-    real = width - 1
-    tables, moves, nodes, base = [], [], [], 0
-    for order, (keys, counts) in enumerate(grams):
-        context, at = np.unique(keys >> _U(8), return_inverse=True)
-        if not len(context):
-            context, at = np.zeros(int(order == 0), np.uint64), np.zeros(0, np.int64)
-        seen = np.zeros((len(context), real))
-        seen[at, symbol[(keys & _U(255)).astype(np.int64)]] = counts
-        if order:
-            parent = np.searchsorted(nodes[-1], context & _U((1 << (8 * (order - 1))) - 1))
-            lower, step = tables[-1][parent], moves[-1][parent].copy()
-            # The node of a context reached from the context without its last byte.
-            prefix = context >> _U(8)
-            near = np.minimum(np.searchsorted(nodes[-1], prefix), len(nodes[-1]) - 1)
-            known = nodes[-1][near] == prefix
-            moves[-1][near[known], symbol[(context[known] & _U(255)).astype(np.int64)]] = base + np.flatnonzero(known)
-        else:
-            lower = np.full((len(context), real), 1 / real)
-            step = np.zeros((len(context), real), np.int64)
-        fresh = seen == 0
-        kinds, total = (~fresh).sum(1, keepdims=True), seen.sum(1, keepdims=True)
-        left = (lower * fresh).sum(1, keepdims=True)  # seen bytes are excluded below
-        escape = np.where(left > 0, np.maximum(kinds, 1), 0)
-        tables.append(np.where(fresh, escape * lower / np.where(left > 0, left, 1), seen) / np.maximum(total + escape, 1))
-        moves.append(step)
-        nodes.append(context)
-        base += len(context)
-    # Moves of shorter contexts are complete only now; longer ones inherit those they lack.
-    first = 0
-    for order in range(1, len(grams)):
-        before, first = first, first + len(nodes[order - 1])
-        parent = np.searchsorted(nodes[order - 1], nodes[order] & _U((1 << (8 * (order - 1))) - 1))
-        own = moves[order] >= first + len(nodes[order])
-        moves[order] = np.where(own, moves[order], moves[order - 1][parent])
-    table = np.concatenate(tables)
-    table[:, real - 1] /= max(1, 256 - len(used))
-    log10 = np.zeros((len(table), width), np.float32)
-    log10[:, :real] = np.log10(np.maximum(table, 1e-30))
-    next_ = np.zeros((len(table), width), np.int32)
-    next_[:, :real] = np.concatenate(moves)
-    return Model(log10.ravel(), next_.ravel() * np.int32(width), symbol, width)
-
+    def count(batches):
+        for batch in batches:
+            for held in (False, True):
+                column = batch.filter(pc.equal(batch.column("held_out"), held)).column("text")
+                for chunk in T.chunks(column):
+                    gram, n = np.unique(text_grams(chunk, order)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n * (not held)), pa.array(n)],
+                                                     names=["gram", "trained", "n"])
 
-def score_texts(column: pa.Array, model: Model, order: int = ORDER) -> np.ndarray:
-    """log10 of each text's probability, its end included.  Texts are read in
-    lanes side by side; a lane first reads the bytes before it, to know its context."""
-    out = []
-    for chunk in T.chunks(column):
-        data, starts = marked(chunk, order)
-        symbols = model.symbol[data].astype(np.int32)
-        length = np.diff(chunk.offsets) + 1
-        lanes = -(-length // LANE)
-        text = np.repeat(np.arange(chunk.texts), lanes)
-        turn = np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
-        at, end = starts[text] + turn * LANE, (starts + length)[text]
-        size = np.minimum(end - at, LANE)
-        by_size = np.argsort(-size, kind="stable")  # lanes still reading come first
-        at, text, size = at[by_size], text[by_size], size[by_size]
-        node, score = np.zeros(len(at), np.int32), np.zeros(len(at))
-        for i in range(-order, int(size[0]) if len(size) else 0):
-            live = len(at) if i < 0 else int(np.searchsorted(-size, -i, "left"))
-            place = node[:live] + symbols[at[:live] + i]
-            if i >= 0:
-                score[:live] += model.log10[place]
-            node[:live] = model.next[place]
-        out.append(np.bincount(text, score, chunk.texts))
-    return np.concatenate(out) if out else np.zeros(0)
+    return (docs.select("held_out", "text").mapInArrow(count, "gram long, trained long, n long")
+            .groupBy("gram").agg(F.sum("trained").alias("trained"), F.sum("n").alias("n")))
 
 
-def train(docs: DataFrame, order: int = ORDER, share: float = CONTEXT_SHARE) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of kept contexts per order, from every text of ``docs``.
+def gram_scores(grams: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, n, score): the log10 probability of each run's last byte after the others.
 
-    Only contexts with at least ``share`` of all positions reach the driver, at
-    most 1 / ``share`` for each order.
+    Orders are worked out from the shortest context on.  What a context leaves to
+    the shorter one is shared by the bytes it has not had, in proportion to their
+    probability there; the sum of these follows from the shorter context's counts.
     """
-
-    def count(batches):
-        for batch in batches:
-            keys, counts = count_grams(batch.column("text"), order)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["gram", "n"])
-
-    grams = checkpoint(docs.select("text").mapInArrow(count, "gram long, n long")
-                       .groupBy("gram").agg(F.sum("n").alias("n")))
-    least = share * (grams.agg(F.sum("n")).first()[0] or 0)
-    kept = []
+    shorter = None
     for size in range(order + 1):
-        own = grams.groupBy(F.col("gram").bitwiseAND((1 << (8 * (size + 1))) - 1).alias("gram")).agg(F.sum("n").alias("n"))
-        own = own.withColumn("context", F.shiftright("gram", 8))
-        known = own.groupBy("context").agg(F.sum("n").alias("_all")).filter(F.col("_all") >= least)
-        table = own.join(known, "context").select("gram", "n").orderBy("gram").toArrow()
-        kept.append((table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()))
-    return kept
+        own = (grams.groupBy(F.col("gram").bitwiseAND((1 << (8 * (size + 1))) - 1).alias("gram"))
+               .agg(F.sum("trained").alias("trained"), F.sum("n").alias("n"))
+               .withColumn("_context", F.shiftright("gram", 8)))
+        seen = F.col("trained") > 0
+        context = Window.partitionBy("_context")  # at most one row for each byte
+        total, kinds = F.sum("trained").over(context), F.sum(seen.cast("long")).over(context)
+        if shorter is None:
+            own = own.withColumns({"_total": total, "_kinds": kinds})
+            fallback = F.greatest("_kinds", F.lit(1)) / F.greatest(F.col("_total") + F.col("_kinds"), F.lit(1)) / (256 - F.col("_kinds"))
+        else:
+            own = own.join(shorter, F.col("gram").bitwiseAND((1 << (8 * size)) - 1) == F.col("_gram"))
+            own = own.withColumns({"_total": total, "_kinds": kinds,
+                                   "_had": F.sum(F.when(seen, F.col("_trained")).otherwise(0)).over(context)})
+            left = (F.col("_all") - F.col("_had")) / F.col("_all")
+            escape = F.col("_kinds") / (F.col("_total") + F.col("_kinds"))
+            fallback = F.when(F.col("_total") > 0, escape * F.col("_p") / left).otherwise(F.col("_p"))
+        own = own.withColumn("p", F.when(seen, F.col("trained") / (F.col("_total") + F.col("_kinds"))).otherwise(fallback))
+        shorter = own.select(F.col("gram").alias("_gram"), F.col("trained").alias("_trained"), F.col("p").alias("_p"),
+                             (F.col("_total") + F.col("_kinds")).alias("_all"))
+    return own.select("gram", "n", F.log10("p").alias("score"))
 
 
 def _word_counts(batch: pa.RecordBatch):
@@ -185,6 +112,18 @@ def _word_counts(batch: pa.RecordBatch):
         yield chunk, words, T.range_hash(T.prefix_hash(data), words.starts, words.ends)
 
 
+def _look_up(chunk: T.Chunk, known: np.ndarray, terms: np.ndarray, order: int) -> tuple[np.ndarray, pa.Array]:
+    """Per text, the summed scores of its known runs of bytes, and a list of the others."""
+    grams, text = text_grams(chunk, order)
+    gram, at = np.unique(grams, return_inverse=True)
+    place = np.minimum(np.searchsorted(known, gram), max(0, len(known) - 1))
+    hit = known[place] == gram if len(known) else np.zeros(len(gram), bool)
+    term = np.where(hit, terms[place], 0.0) if len(known) else np.zeros(len(gram))
+    rare = np.flatnonzero(~hit[at])
+    cuts = np.searchsorted(text[rare], np.arange(chunk.texts + 1)).astype(np.int32)
+    return np.bincount(text, term[at], chunk.texts), pa.ListArray.from_arrays(cuts, pa.array(grams[rare]))
+
+
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Per row: the model's score and that of single words, as a base line.
 
@@ -200,7 +139,10 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                        F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % TRAINING == 0,
                                   F.lit(False)).alias("held_out"))
     spark, training = docs.sparkSession, docs.filter("NOT held_out")
-    grams = spark.sparkContext.broadcast(train(training, order))
+    grams = checkpoint(gram_scores(checkpoint(count_grams(docs, order)), order))
+    positions = grams.agg(F.sum("n")).first()[0] or 0
+    often = grams.filter(F.col("n") >= COMMON_GRAMS * positions).orderBy("gram").select("gram", "score").toArrow()
+    frequent_grams = spark.sparkContext.broadcast((often["gram"].to_numpy(), often["score"].to_numpy()))
 
     def count(batches):
         for batch in batches:
@@ -219,11 +161,10 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     end_term = float(np.log10((ends + SMOOTHING) / under))
 
     def score(batches):
-        model = compile_model(grams.value)
+        known_grams, gram_terms = frequent_grams.value
         keys, seen = common.value
         terms = np.log10((seen + SMOOTHING) / under)
         for batch in batches:
-            scores = score_texts(batch.column("text"), model, order)
             for chunk, found, hashes in _word_counts(batch):
                 word, at, n = np.unique(hashes.view(np.int64), return_inverse=True, return_counts=True)
                 place = np.minimum(np.searchsorted(keys, word), max(0, len(keys) - 1))
@@ -234,26 +175,29 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 text = found.text
                 own = batch.slice(chunk.first, chunk.texts)
                 cuts = np.searchsorted(text[rare], np.arange(chunk.texts + 1)).astype(np.int32)
+                scores, rare_grams = _look_up(chunk, known_grams, gram_terms, order)
                 yield pa.RecordBatch.from_arrays([
                     own.column("doc_id"), own.column("held_out"), pa.array(np.diff(found.first) + 1),
                     pa.array(np.bincount(text, frequent, chunk.texts).astype(np.int64)),
                     pa.array(np.bincount(text, term[at], chunk.texts).astype(float)),
-                    pa.array(scores[chunk.first:chunk.first + chunk.texts]),
-                    pa.ListArray.from_arrays(cuts, pa.array(hashes[rare].view(np.int64)))],
-                    names=["doc_id", "held_out", "n_tokens", "_known", "_base", "score", "_rare"])
+                    pa.array(scores), pa.ListArray.from_arrays(cuts, pa.array(hashes[rare].view(np.int64))), rare_grams],
+                    names=["doc_id", "held_out", "n_tokens", "_known", "_base", "_score", "_rare", "_grams"])
 
     scored = checkpoint(docs.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, _known long, _base double, score double, "
-               "_rare array<long>").withColumn("_row", F.monotonically_increasing_id()))
-    # Words too rare for the common list meet their counts by a shuffle.
-    rare = scored.select("_row", F.explode("_rare").alias("word")).join(words, "word", "left")
-    rare = rare.groupBy("_row").agg(
-        F.count("n").alias("_more"),
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(under)))).alias("_rest"))
+        score, "doc_id long, held_out boolean, n_tokens long, _known long, _base double, _score double, "
+               "_rare array<long>, _grams array<long>").withColumn("_row", F.monotonically_increasing_id()))
+    # What is too rare for the lists in memory meets its counts and scores by a shuffle.
+    rare = scored.select("_row", F.explode("_rare").alias("word")).join(words, "word", "left").select(
+        "_row", F.col("n").isNotNull().cast("long").alias("_more"),
+        F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(float(under))).alias("_rest"), F.lit(0.0).alias("_bytes"))
+    rare_grams = scored.select("_row", F.explode("_grams").alias("gram")).join(grams, "gram").select(
+        "_row", F.lit(0).cast("long").alias("_more"), F.lit(0.0).alias("_rest"), F.col("score").alias("_bytes"))
+    rare = rare.unionByName(rare_grams).groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("_more", "_rest", "_bytes")))
     zero = F.lit(0)
     return scored.join(rare, "_row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("_known") + F.coalesce("_more", zero) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_rest", F.lit(0.0)) + end_term).alias("base_score"), "score")
+        (F.col("_base") + F.coalesce("_rest", F.lit(0.0)) + end_term).alias("base_score"),
+        (F.col("_score") + F.coalesce("_bytes", F.lit(0.0))).alias("score"))
 

@@ -3,8 +3,7 @@ import re
 import zlib
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
+import pytest
 
 from lethe.llm import ppm
 
@@ -25,7 +24,18 @@ def slow_probability(history: bytes, byte: int, counts: dict) -> float:
     return spread[byte] if byte in used else spread[None] / (256 - len(used))
 
 
-def test_scores_match_a_context_by_context_model(spark, documents):
+@pytest.mark.parametrize("share", [ppm.COMMON_GRAMS, 0.001, 2.0])
+def test_scores_match_a_context_by_context_model(documents, monkeypatch, share):
+    monkeypatch.setattr(ppm, "COMMON_GRAMS", share)
+    check_scores(documents)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark, documents):
+    filler = spark.createDataFrame([(900, "word. " * 50_000)], "doc_id long, text string")
+    check_scores(documents.select("doc_id", "text").unionByName(filler))
+
+
+def check_scores(documents):
     rows = {r["doc_id"]: r["text"] or "" for r in documents.collect()}
     held = {d: zlib.crc32(str(d).encode()) % 10 == 0 for d in rows}
     mark, counts, words = bytes([ppm.MARK]), {}, Counter()
@@ -52,24 +62,13 @@ def test_scores_match_a_context_by_context_model(spark, documents):
 
 
 def test_held_out_prose_is_likelier_than_noise(spark, documents):
-    grams = ppm.train(documents)
-    model = ppm.compile_model(grams)
     text = "the miller counts the sacks of grain before the sun has cleared the water"
-    noise = "".join(sorted(text))
-    good, bad = ppm.score_texts(pa.array([text, noise]), model)
-    assert good > bad / 2
+    held = [i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    more = spark.createDataFrame([*zip(held, (text, "".join(sorted(text))))], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in
+              ppm.score_documents(documents.select("doc_id", "text").unionByName(more)).collect()}
+    assert scores[held[0]] > scores[held[1]] / 2
 
 
 def test_no_documents(no_documents):
     assert ppm.score_documents(no_documents).count() == 0
-
-
-def test_lanes_do_not_change_scores(documents):
-    model = ppm.compile_model(ppm.train(documents))
-    text = "the river runs " * 200
-    whole = ppm.score_texts(pa.array([text]), model)[0]
-    old, ppm.LANE = ppm.LANE, 7
-    try:
-        assert np.isclose(ppm.score_texts(pa.array(["x", text, None]), model)[1], whole)
-    finally:
-        ppm.LANE = old
