@@ -4,8 +4,7 @@ Navigation, notices and licences recur on many pages of a host.  Normalised
 lines are hashed and counted over the host's distinct documents; lines above a
 share of them are taken as furniture, and a document that mostly consists of
 furniture is rejected.  Copies of one document are no evidence of furniture, so
-documents with a line count once for each smallest hash of their other lines:
-copies and most near copies share it, unrelated pages do not.
+documents of a host with the same set of lines count once.
 """
 
 from __future__ import annotations
@@ -115,14 +114,11 @@ def furniture_lines(measured: DataFrame, share: float = LINE_SHARE,
                     documents: int = LINE_DOCUMENTS) -> DataFrame:
     """(host, hash) of lines on more than ``share`` of a host's distinct documents,
     and on more than ``documents`` of them."""
-    lines = F.array_sort(F.array_distinct("lines.hash"))
-    own = measured.select("host", lines.alias("lines")).select(
-        "host", "lines", F.get("lines", F.lit(0)).alias("least"), F.get("lines", F.lit(1)).alias("next"))
-    per_host = (own.groupBy("host").agg(F.count_distinct(F.struct("least", "next")).alias("_documents"))
-                .select(F.col("host").alias("_host"), "_documents"))
-    family = F.when(F.col("hash") == F.col("least"), F.coalesce("next", F.lit(0))).otherwise(F.col("least"))
-    lines = (own.select("host", "least", "next", F.explode("lines").alias("hash"))
-             .select("host", "hash", family.alias("family")).distinct()
+    own = (measured.select("host", F.array_sort(F.array_distinct("lines.hash")).alias("lines"))
+           .withColumn("_set", F.xxhash64("lines", F.size("lines"))))
+    own = own.groupBy("host", "_set").agg(F.first("lines").alias("lines"))
+    per_host = own.groupBy("host").agg(F.count("*").alias("_documents")).withColumnRenamed("host", "_host")
+    lines = (own.select("host", F.explode("lines").alias("hash"))
              .groupBy("host", "hash").agg(F.count("*").alias("_n")).filter(F.col("_n") > documents))
     return (lines.join(per_host, F.col("host") == F.col("_host"))
             .filter(F.col("_n") > share * F.col("_documents")).select("host", "hash"))

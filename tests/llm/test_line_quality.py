@@ -41,5 +41,15 @@ def test_documents_of_host_furniture_are_rejected(spark):
     assert {r["doc_id"] for r in judge_documents(df).filter("NOT kept").collect()} == {100}
 
 
+def test_pages_that_share_most_lines_count_one_by_one(spark):
+    share_package(spark)
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    menu = "\n".join(f"menu entry {word(i)} leads on" for i in range(20))
+    rows = [(i, f"{menu}\nown {word(i)}", "h") for i in range(100)]
+    rows += [(1000 + i, " ".join(f"{word(i)}x{word(j)}" for j in range(20)), "h") for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in judge_documents(df).filter("NOT kept").collect()} == set(range(100))
+
+
 def test_no_documents(no_documents):
     assert judge_documents(no_documents).count() == 0
