@@ -17,10 +17,10 @@ from lethe.session import checkpoint, new_work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, without the lines that their host repeats."""
     share_package(spark)
-    bad = checkpoint(line_quality.judge_documents(docs).filter("NOT kept").select("doc_id").distinct())
-    return docs.join(sized(bad), "doc_id", "left_anti")
+    good = line_quality.clean_documents(docs).filter("quality.kept")
+    return good.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

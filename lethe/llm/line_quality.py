@@ -2,8 +2,8 @@
 
 Navigation, notices and licences recur on many pages of a host.  Normalised
 lines are hashed and counted over the host's distinct documents; lines above a
-share of them are taken as furniture, and a document that mostly consists of
-furniture is rejected.  Copies of one document are no evidence of furniture, so
+share of them are taken as furniture and removed, and a document that mostly
+consists of furniture is rejected.  Copies of one document are no evidence of furniture, so
 documents of a host with the same set of lines count once.
 """
 
@@ -12,11 +12,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lethe.llm import text as T
-from lethe.llm.tables import sized
+from lethe.llm.tables import keyed_rows, sized
 from lethe.session import checkpoint
 
 LINE_SHARE = 0.02     # of a host's documents
@@ -44,8 +44,8 @@ def _repeats(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return twice, again
 
 
-def _measure(chunk: T.Chunk) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Counts per text; and for lines with a word: text, normalised hash, words."""
+def _measure(chunk: T.Chunk) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts per text; and for lines with a word: text, normalised hash, words, number in the text."""
     data, offsets = chunk.data, chunk.offsets
     words = T.words(chunk)
     hashes = T.range_hash(T.prefix_hash(data), words.starts, words.ends)
@@ -70,6 +70,7 @@ def _measure(chunk: T.Chunk) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndar
     solid = per_line > 0
     starts, ends, per_line = starts[solid], (ends - feed)[solid], per_line[solid]
     text = np.searchsorted(offsets, starts, "right") - 1
+    number = np.searchsorted(feeds, starts) - np.searchsorted(feeds, offsets[text])
     _, again = _repeats(T.range_hash(T.prefix_hash(data), starts, ends), text)
 
     # A normalised line: its words in order, lower case, digits alike.
@@ -83,31 +84,30 @@ def _measure(chunk: T.Chunk) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndar
     return ({"n_words": n_words, "word_chars": T.totals(letters, offsets),
              "n_symbols": T.totals(_SYMBOL[data], offsets),
              "n_dup_lines": np.bincount(text[again], minlength=chunk.texts),
-             "n_repeat_words": T.totals(repeated, words.first)}, text, normal, per_line)
+             "n_repeat_words": T.totals(repeated, words.first)}, text, normal, per_line, number)
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, host, the counts of :data:`COUNTS` and its lines as an
-    array of (hash, words)."""
+    """Per row: _row, host, the counts of :data:`COUNTS` and its lines with a word as
+    an array of (hash, words, number), the first line of a text being number 0."""
 
     def run(batches):
         for batch in batches:
             for chunk in T.chunks(batch.column("text")):
-                counts, text, normal, per_line = _measure(chunk)
+                counts, text, normal, per_line, number = _measure(chunk)
                 own = batch.slice(chunk.first, chunk.texts)
                 at = np.searchsorted(text, np.arange(chunk.texts + 1)).astype(np.int32)
                 lines = pa.ListArray.from_arrays(at, pa.StructArray.from_arrays(
-                    [pa.array(normal.view(np.int64)), pa.array(per_line.astype(np.int64))],
-                    names=["hash", "words"]))
+                    [pa.array(normal.view(np.int64)), pa.array(per_line.astype(np.int64)), pa.array(number.astype(np.int32))],
+                    names=["hash", "words", "number"]))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), own.column("host"),
+                    [own.column("_row"), own.column("host"),
                      *(pa.array(counts[c].astype(np.int64)) for c in COUNTS), lines],
-                    names=["doc_id", "host", *COUNTS, "lines"])
+                    names=["_row", "host", *COUNTS, "lines"])
 
     fields = ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text").mapInArrow(
-        run, f"doc_id long, host string, {fields}, lines array<struct<hash: long, words: long>>")
+    return docs.select("_row", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), "text").mapInArrow(
+        run, f"_row long, host string, {fields}, lines array<struct<hash: long, words: long, number: int>>")
 
 
 def furniture_lines(measured: DataFrame, share: float = LINE_SHARE,
@@ -124,25 +124,44 @@ def furniture_lines(measured: DataFrame, share: float = LINE_SHARE,
             .filter(F.col("_n") > share * F.col("_documents")).select("host", "hash"))
 
 
-def judge_documents(docs: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS,
-                    kept_words: float = KEPT_WORDS) -> DataFrame:
-    """Per row of ``docs``: doc_id, the counts of :data:`COUNTS`, base_failed and kept.
+def _without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines of the sorted numbers ``gone``."""
+    lines = F.split(text, "\n", -1)
+    before, after = F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(lines)))
+    return F.array_join(F.flatten(F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1))), "\n")
 
-    Words are runs of characters other than space, tab and line ends.  base_failed:
-    fewer than ten words, or over a fifth of them in five-word windows that occur
-    twice in the text.  kept: not base_failed, and at least ``kept_words`` of the
-    words outside the furniture of the row's source (null is a source too).  A
-    null or empty text has no words and fails.  Rows that repeat are judged alike.
+
+def clean_documents(docs: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS,
+                    kept_words: float = KEPT_WORDS) -> DataFrame:
+    """All rows and columns of ``docs``, with ``text`` freed of furniture lines, and a
+    struct ``quality`` of the counts of :data:`COUNTS`, base_failed and kept.
+
+    The counts and base_failed are about the text as it came.  Words are runs of
+    characters other than space, tab and line ends.  base_failed: fewer than ten
+    words, or over a fifth of them in five-word windows that occur twice in the
+    text.  kept: not base_failed, and at least ``kept_words`` of the words are left
+    without the furniture of the row's source (null is a source too).  A null or
+    empty text has no words and fails.  Rows that repeat are judged alike.
     """
-    measured = checkpoint(measure_documents(docs).withColumn("_row", F.monotonically_increasing_id()))
+    rows = keyed_rows(docs)
+    measured = checkpoint(measure_documents(rows))
     common = checkpoint(furniture_lines(measured, share, documents))
     lost = (measured.select("_row", "host", F.explode("lines").alias("line"))
-            .select("_row", "host", "line.hash", "line.words")
+            .select("_row", "host", "line.hash", "line.words", "line.number")
             .join(sized(common), ["host", "hash"])
-            .groupBy("_row").agg(F.sum("words").alias("_lost")))
+            .groupBy("_row").agg(F.sum("words").alias("_lost"), F.array_sort(F.collect_list("number")).alias("_gone")))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     left = F.col("n_words") - F.coalesce(F.col("_lost"), F.lit(0))
-    return measured.join(lost, "_row", "left").select(
-        "doc_id", *COUNTS, base_failed.alias("base_failed"),
-        (~base_failed & (left >= kept_words * F.col("n_words"))).alias("kept"))
+    judged = checkpoint(measured.join(lost, "_row", "left").select("_row", "_gone", F.struct(
+        *COUNTS, base_failed.alias("base_failed"),
+        (~base_failed & (left >= kept_words * F.col("n_words"))).alias("kept")).alias("quality")))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), F.col("_gone")))
+    return rows.join(sized(judged), "_row").withColumn("text", text).select(*docs.columns, "quality")
+
+
+def judge_documents(docs: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS,
+                    kept_words: float = KEPT_WORDS) -> DataFrame:
+    """Per row of ``docs``: doc_id and what :func:`clean_documents` finds of its quality."""
+    cleaned = clean_documents(docs.select("doc_id", "source", "text"), share, documents, kept_words)
+    return cleaned.select(F.col("doc_id").cast("long").alias("doc_id"), "quality.*")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lethe.session import new_work_dir
+
 BROADCAST_ROWS = 1_000_000  # rows of at most a few dozen bytes each
 GROUP_ROWS = 20_000         # rows that one window of a running total sorts on average
 
@@ -27,6 +29,18 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def keyed_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` with a key of its own for each row, in a long column ``name``.
+
+    The rows are written, so that every later read finds the same keys, whatever
+    the columns of ``df`` hold.
+    """
+    rows = df.withColumn(name, F.monotonically_increasing_id())
+    target = new_work_dir(df.sparkSession, "rows")
+    rows.write.parquet(target)
+    return df.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS, entries: str | None = None) -> DataFrame:
     """``df`` marked for a broadcast join if it has at most ``limit`` rows.
 

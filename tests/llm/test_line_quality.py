@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from lethe.llm.line_quality import judge_documents
+from lethe.llm.line_quality import clean_documents, judge_documents
 from lethe.llm.tables import share_package
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,5 +51,15 @@ def test_pages_that_share_most_lines_count_one_by_one(spark):
     assert {r["doc_id"] for r in judge_documents(df).filter("NOT kept").collect()} == set(range(100))
 
 
+def test_lines_of_host_furniture_are_removed(spark):
+    share_package(spark)
+    own = lambda i: " ".join(chr(97 + i % 26) * (i // 26 + 1) + chr(97 + j) * 3 for j in range(20))
+    rows = [(None, f"Home {i} About\n\n{own(i)}\nHOME 7 about\n \nlast {own(i)[::-1]}\nAll rights kept\n", "h", i) for i in range(60)]
+    rows += [(None, f"Home 1 About\n{own(3)}", "other", 60), (None, None, "h", 61)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, part int")
+    out = {r["part"]: r["text"] for r in clean_documents(df).collect()}
+    assert out == {**{i: f"\n{own(i)}\n \nlast {own(i)[::-1]}\n" for i in range(60)}, 60: rows[60][1], 61: None}
+
+
 def test_no_documents(no_documents):
     assert judge_documents(no_documents).count() == 0
