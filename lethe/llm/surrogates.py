@@ -7,6 +7,10 @@ writing of separators and letter case, a valid check digit on cards, a name of
 the title's gender in the script of the original.  Two entities never share a
 surrogate and no surrogate is an entity of the corpus; mentions of one entity in
 other spellings get the same surrogate in their own spelling.
+
+Names are replaced word by word, so a full name and the surname alone stay
+recognisable as one person.  The words of a name found after a title are also
+replaced where the same text has them without one.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lethe.llm.tables import sized
+from lethe.llm.tables import keyed_rows, sized
 from lethe.session import checkpoint
 
 ROUNDS = 40  # attempts at a free surrogate before the job fails
@@ -30,8 +34,11 @@ PHONE = (r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-
 # Titles by the gender they state.
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Господин|Κύριος"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа|Κυρία"
-NAME = rf"(?<=(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? )\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+# A hyphen or apostrophe belongs to a name between letters, but not before a possessive s.
+WORD = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
+NAME = rf"(?<=(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? ){WORD}(?: {WORD})?"
 ANY = "|".join((EMAIL, IPV4, SSN, CARD, PHONE, NAME))
+ANY_OR_WORD = rf"{ANY}|(?<!\p{{L}}){WORD}"
 
 # Syllables that surrogate names are built from, and endings by gender, per script.
 SYLLABLES = {
@@ -90,27 +97,25 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(F.left(digits, n - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(seed: Column, entity: Column, gender: Column) -> Column:
-    script = (F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic")
-              .when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin"))
-    out = F.when(F.lit(False), "")
-    for name in SYLLABLES:
-        out = out.when(script == name, F.array_join(
-            F.transform(F.split(entity, " "), _name_word(name, seed, gender)), " "))
-    return out
+def _by_script(entity: Column, make) -> Column:
+    return (F.when(entity.rlike(r"\p{IsCyrillic}"), make("cyrillic"))
+            .when(entity.rlike(r"\p{IsGreek}"), make("greek")).otherwise(make("latin")))
 
 
-def _name_word(script: str, seed: Column, gender: Column):
-    table, (male, female) = F.array(*map(F.lit, SYLLABLES[script])), ENDINGS[script]
+def _stem(seed: Column, entity: Column, attempt: Column) -> Column:
+    """A name without its ending."""
+    def make(script):
+        table = F.array(*map(F.lit, SYLLABLES[script]))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.element_at(
+            table, _draw(seed, k, len(SYLLABLES[script])) + 1)), "")
+    return _by_script(entity, make)
 
-    def word(_, at):
-        parts = [F.element_at(table, _draw(seed, at * 8 + k, len(SYLLABLES[script])) + 1) for k in range(3)]
-        return F.concat(*parts, F.when(gender == "f", female).otherwise(male))
 
-    return word
+def _with_ending(stem: Column, gender: Column) -> Column:
+    return F.concat(stem, _by_script(stem, lambda script: F.when(gender == "f", ENDINGS[script][1]).otherwise(ENDINGS[script][0])))
 
 
-def _surrogate(seed: Column, kind: Column, entity: Column, gender: Column) -> Column:
+def _surrogate(seed: Column, kind: Column, entity: Column, attempt: Column) -> Column:
     octets = F.concat_ws(".", (_draw(seed, F.lit(1), 223) + 1).cast("string"),
                          *(_draw(seed, F.lit(i), 256).cast("string") for i in (2, 3, 4)))
     at = F.instr(entity, "@")
@@ -119,7 +124,7 @@ def _surrogate(seed: Column, kind: Column, entity: Column, gender: Column) -> Co
     number = F.concat((_draw(seed, F.lit(-1), 8) + 2).cast("string"),
                       _like(seed, F.substring(entity, F.lit(2), F.length(entity))))
     return (F.when(kind == "email", F.when(at > 0, email)).when(kind == "ip", octets)
-            .when(kind == "card", _with_check_digit(number)).when(kind == "name", _name(seed, entity, gender))
+            .when(kind == "card", _with_check_digit(number)).when(kind == "name", _stem(seed, entity, attempt))
             .otherwise(number))
 
 
@@ -136,17 +141,20 @@ def _written_like(kind: Column, surrogate: Column, mention: Column) -> Column:
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each distinct (kind, entity) with its gender.
+    """One surrogate for each distinct (kind, entity); for a word of a name, its stem.
 
     Surrogates that two entities drew, or that are entities themselves, are drawn
     again with the next attempt number until all are free.
     """
     waiting = entities.withColumn("attempt", F.lit(0))
     done = None
-    real = entities.select(F.col("kind").alias("_kind"), F.col("entity").alias("_entity"))
+    endings = "|".join(e for pair in ENDINGS.values() for e in pair)
+    stem = F.regexp_replace("entity", f"(?:{endings})$", "")
+    real = entities.select(F.col("kind").alias("_kind"), F.when(F.col("kind") == "name", stem)
+                           .otherwise(F.col("entity")).alias("_entity")).distinct()
     for _ in range(ROUNDS):
         seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", F.col("attempt").cast("string")), 256)
-        drawn = (waiting.withColumn("surrogate", _surrogate(seed, F.col("kind"), F.col("entity"), F.col("gender")))
+        drawn = (waiting.withColumn("surrogate", _surrogate(seed, F.col("kind"), F.col("entity"), F.col("attempt")))
                  .join(real, (F.col("kind") == F.col("_kind")) & (F.col("surrogate") == F.col("_entity")), "left"))
         if done is not None:
             taken = done.select(F.col("kind").alias("_k"), F.col("surrogate").alias("_s"))
@@ -155,10 +163,10 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             drawn = drawn.withColumn("_s", F.lit(None).cast("string"))
         first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("entity"))
         drawn = checkpoint(drawn.withColumn("_free", F.col("_entity").isNull() & F.col("_s").isNull() & (first == 1))
-                           .select("kind", "entity", "gender", "attempt", "surrogate", "_free"))
+                           .select("kind", "entity", "attempt", "surrogate", "_free"))
         free = drawn.filter("_free").select("kind", "entity", "surrogate")
         done = free if done is None else done.unionByName(free)
-        waiting = drawn.filter("NOT _free").select("kind", "entity", "gender", (F.col("attempt") + 1).alias("attempt"))
+        waiting = drawn.filter("NOT _free").select("kind", "entity", (F.col("attempt") + 1).alias("attempt"))
         if waiting.isEmpty():
             return done
     raise ValueError(f"entities without a free surrogate after {ROUNDS} attempts")
@@ -174,28 +182,40 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     # The row travels as one value, so that its column names cannot clash with working ones.
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    own = docs.select(F.struct(*columns).alias("row")).withColumns({"id": F.col("row.doc_id"), "text": F.col("row.text")})
+    own = keyed_rows(docs.select(F.struct(*columns).alias("row")), "id").withColumn("text", F.col("row.text"))
     mentions = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     female = F.regexp_extract_all("text", F.lit(NAME.replace(f"{MALE}|", "")), F.lit(0))
     found = (own.select("id", F.explode(F.array_distinct(mentions)).alias("mention"),
                         F.when(F.col("text").rlike(FEMALE), female).alias("female"))
              .withColumn("kind", _kind(F.col("mention")))
              .withColumn("gender", F.when(F.array_contains("female", F.col("mention")), "f").otherwise("m"))
-             .select("id", "mention", "kind", "gender", _entity(F.col("kind"), F.col("mention")).alias("entity")))
+             .withColumn("parts", F.when(F.col("kind") == "name", F.split("mention", " ")).otherwise(F.array("mention")))
+             .select("id", "mention", "kind", "gender", F.posexplode("parts").alias("at", "part"))
+             .withColumn("entity", _entity(F.col("kind"), F.col("part"))))
     found = checkpoint(found)
-    entities = checkpoint(found.groupBy("kind", "entity").agg(F.min("gender").alias("gender")))
-    table = surrogate_table(entities, key)
-    written = _written_like(F.col("kind"), F.col("surrogate"), F.col("mention"))
-    maps = (found.join(table, ["kind", "entity"])
-            .select(F.col("id").alias("of"), F.struct("mention", written.alias("to")).alias("pair"))
-            .groupBy("of").agg(F.map_from_entries(F.collect_set("pair")).alias("swap")))
+    table = surrogate_table(checkpoint(found.select("kind", "entity").distinct()), key)
+    found = checkpoint(found.join(table, ["kind", "entity"]).withColumn("surrogate", F.when(
+        F.col("kind") == "name", _with_ending(F.col("surrogate"), F.col("gender"))).otherwise(F.col("surrogate"))))
+    written = lambda mention: _written_like(F.col("kind"), F.col("surrogate"), F.col(mention))
+    whole = (found.groupBy("id", "mention").agg(F.array_sort(F.collect_list(F.struct("at", written("part").alias("to")))).alias("parts"))
+             .select("id", "mention", F.lit(0).alias("rank"), F.array_join("parts.to", " ").alias("to")))
+    # A name's words by themselves, in each letter case; what stands after a title goes first.
+    cases = F.array_distinct(F.array("part", F.upper("part"), F.initcap("part")))
+    words = (found.filter("kind = 'name'").select("id", "kind", "surrogate", F.explode(cases).alias("mention"))
+             .select("id", "mention", F.lit(1).alias("rank"), written("mention").alias("to")))
+    maps = (whole.unionByName(words).groupBy("id", "mention").agg(F.min(F.struct("rank", "to")).alias("best"))
+            .select(F.col("id").alias("of"), F.struct("mention", F.col("best.to").alias("to")).alias("pair"))
+            .groupBy("of").agg(F.map_from_entries(F.collect_list("pair")).alias("swap")))
     maps = sized(checkpoint(maps), entries="swap")
-    pieces = F.split("text", ANY, -1)
-    swapped = F.concat(F.transform(mentions, lambda m: F.element_at("swap", m)), F.array(F.lit("")))
+    mentions = F.regexp_extract_all("text", F.lit(ANY_OR_WORD), F.lit(0))
+    pieces = F.split("text", ANY_OR_WORD, -1)
+    swapped = F.concat(F.transform(mentions, lambda m: F.coalesce(F.try_element_at("swap", m), m)), F.array(F.lit("")))
     text = F.array_join(F.flatten(F.transform(F.arrays_zip(pieces.alias("a"), swapped.alias("b")),
                                               lambda z: F.array(z["a"], z["b"]))), "")
     changed = F.col("swap").isNotNull() & F.col("text").isNotNull()
-    out = own.join(maps, F.col("id").eqNullSafe(F.col("of")), "left")
-    kept = [F.when(changed, text).otherwise(F.col("text")).alias(c) if c == "text" else F.col("row")[c].alias(c)
-            for c in docs.columns if c != "n_entities"]
-    return out.select(*kept, F.when(changed, F.size(mentions)).otherwise(0).cast("long").alias("n_entities"))
+    n = F.size(F.filter(mentions, lambda m: F.map_contains_key("swap", m)))
+    out = own.join(maps, F.col("id") == F.col("of"), "left").select(
+        "row", F.when(changed, text).otherwise(F.col("text")).alias("written"),
+        F.when(changed, n).otherwise(0).cast("long").alias("replaced"))
+    kept = [F.col("written" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns if c != "n_entities"]
+    return out.select(*kept, F.col("replaced").alias("n_entities"))

@@ -33,5 +33,16 @@ def test_distinct_entities_stay_distinct(spark):
     assert len(set(found)) == 18 and not set(found) & {m for _, t in texts for m in t.split()}
 
 
+def test_a_person_keeps_one_name_within_a_text(spark):
+    # Made-up people.
+    rows = [(None, "Mr John Smith came. Smith's dog, SMITH and John met Mr Smith and Paris."), (None, "Smith and John stay, Mrs Jones.")]
+    first, second = (r["text"] for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key")
+                     .orderBy("n_entities", ascending=False).collect())
+    john, smith = re.match(r"Mr (\w+) (\w+) came", first).groups()
+    assert first == f"Mr {john} {smith} came. {smith}'s dog, {smith.upper()} and {john} met Mr {smith} and Paris."
+    assert len({john, smith, "John", "Smith"}) == 4
+    assert second.startswith("Smith and John stay, Mrs ") and "Jones" not in second
+
+
 def test_no_documents(no_documents):
     assert replace_personal_data(no_documents, "key").count() == 0
