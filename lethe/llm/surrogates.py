@@ -103,10 +103,10 @@ def _by_script(entity: Column, make) -> Column:
 
 
 def _stem(seed: Column, entity: Column, attempt: Column) -> Column:
-    """A name without its ending."""
+    """A name without its ending; each attempt has a syllable more to draw from."""
     def make(script):
         table = F.array(*map(F.lit, SYLLABLES[script]))
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2)), lambda k: F.element_at(
+        return F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda k: F.element_at(
             table, _draw(seed, k, len(SYLLABLES[script])) + 1)), "")
     return _by_script(entity, make)
 

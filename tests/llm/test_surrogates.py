@@ -1,6 +1,6 @@
 import re
 
-from lethe.llm.surrogates import replace_personal_data
+from lethe.llm.surrogates import SYLLABLES, replace_personal_data
 
 # Made-up people and numbers.
 TEXTS = ["mail Bo.42@mail8.example.com or BO.42@MAIL8.EXAMPLE.COM, call +1 (434) 555-2368 or (434) 555-2368.",
@@ -33,6 +33,14 @@ def test_distinct_entities_stay_distinct(spark):
     assert len(set(found)) == 18 and not set(found) & {m for _, t in texts for m in t.split()}
 
 
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "latin", ["ba", "do"])  # eight names of three syllables
+    names = [f"Q{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    df = spark.createDataFrame([(i, f"Mr {n}") for i, n in enumerate(names)], "doc_id long, text string")
+    out = {r["text"] for r in replace_personal_data(df, "key").collect()}
+    assert len(out) == 60 and not out & {f"Mr {n}" for n in names}
+
+
 def test_a_person_keeps_one_name_within_a_text(spark):
     # Made-up people.
     rows = [(None, "Mr John Smith came. Smith's dog, SMITH and John met Mr Smith and Paris."), (None, "Smith and John stay, Mrs Jones.")]
