@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lethe.llm import line_quality, mixing, packing, shingle_join, surrogates, token_files
 from lethe.llm.queries import SURROGATE_KEY
-from lethe.llm.tables import read_table, share_package, sized
+from lethe.llm.tables import keyed_rows, read_table, share_package, sized
 from lethe.session import checkpoint, new_work_dir
 
 
@@ -26,9 +26,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
     share_package(spark)
-    groups = shingle_join.near_duplicates(docs)
-    later = checkpoint(groups.filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(sized(later), "doc_id", "left_anti")
+    rows = keyed_rows(docs)
+    groups = shingle_join.group_rows(rows.select(F.col("_row").alias("doc_id"), "text"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    member = checkpoint(rows.select("_row", place.alias("place")).join(
+        groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row"))
+    first = member.groupBy("component_id").agg(F.min("place").alias("first")).select("first._row")
+    later = checkpoint(member.select("_row").join(first, "_row", "left_anti"))
+    return rows.join(sized(later), "_row", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +46,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix: documents as often as it takes them."""
     share_package(spark)
-    taken = checkpoint(mixing.mix_sources(docs).filter("taken > 0")
-                       .select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times")))
-    return (docs.join(sized(taken), "doc_id")
+    rows = keyed_rows(docs)
+    taken = checkpoint(mixing.mix_sources(rows, keep=["_row"]).filter("taken > 0")
+                       .select("_row", (F.col("taken") / F.col("size")).cast("int").alias("_times")))
+    return (rows.join(sized(taken), "_row")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns))
 
 

@@ -45,13 +45,14 @@ def source_targets(sizes: Sequence[int], weights: Sequence[int] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fraction = SHARE,
-                passes: int = PASSES, seed: int = 17) -> DataFrame:
+                passes: int = PASSES, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """How many tokens of each document the mix takes.
 
     Returns doc_id, size (words in the text), source_size, target (of the
     document's source) and taken: the size times the number of passes that
-    reached the document.  Whole documents are taken, so a source's sum differs
-    from its target by less than its largest document.
+    reached the document.  Columns named in ``keep`` pass through and break ties.
+    Whole documents are taken, so a source's sum differs from its target by less
+    than its largest document.
 
     Sources weigh ``weights`` in code-point order, null last.  A null or empty
     text has size 0 and is never taken.  Each row counts by itself, also where
@@ -61,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fracti
     rows = checkpoint(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(TOKEN)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 33).alias("_turn")))
+        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 33).alias("_turn"), *keep))
     # One row per source: how many there are is a property of the mix, not of the data's volume.
     sums = sorted(((r["source"], r["size"], r["n"]) for r in
                    rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()),
@@ -72,8 +73,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fracti
         [(name, size, float(t), i) for i, ((name, size, _), t) in enumerate(zip(sums, targets))],
         "_source string, source_size long, target double, _flow int")
     rows = (rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", "_flow", "_turn"))
-    queued = running_total(rows, "_flow", ["_turn", "doc_id", "size"], "size", "_before",
+            .select("doc_id", "size", "source_size", "target", "_flow", "_turn", *keep))
+    queued = running_total(rows, "_flow", ["_turn", "doc_id", "size", *keep], "size", "_before",
                            rows=sum(s[2] for s in sums))
     served = F.lit(0).cast("long")
     for turn in range(passes):
@@ -81,4 +82,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fracti
         middle = F.lit(turn) * F.col("source_size") + F.col("_before") + F.col("size") / 2.0
         finish = middle / F.col("target")
         served = served + F.when((F.col("size") > 0) & (finish < 1.0), F.col("size")).otherwise(F.lit(0))
-    return queued.select("doc_id", "size", "source_size", "target", served.alias("taken"))
+    return queued.select("doc_id", "size", "source_size", "target", served.alias("taken"), *keep)

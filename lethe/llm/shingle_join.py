@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lethe.llm import text as T
 from lethe.llm.components import connected_components
-from lethe.llm.tables import sized
+from lethe.llm.tables import keyed_rows, sized
 from lethe.session import checkpoint
 
 SHINGLE_WORDS = 5
@@ -265,7 +265,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Within a key, all members are first compared with one of them, then with a few more;
     members that this leaves in different components are compared with each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    keyed = keyed_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    groups = group_rows(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words, similarity)
+    rows = checkpoint(keyed.select("_row", F.col("doc_id").alias("_id")).join(
+        groups.withColumnRenamed("doc_id", "_row"), "_row"))
+    smallest = rows.groupBy("component_id").agg(F.min("_id").alias("_first")).withColumnRenamed("component_id", "_of")
+    return (rows.join(smallest, F.col("component_id") == F.col("_of"))
+            .select(F.col("_id").alias("doc_id"), "n_shingles", F.col("_first").alias("component_id")))
+
+
+def group_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """What :func:`near_duplicates` returns, for rows whose doc_id is never null and never repeats."""
     rows = checkpoint(_per_text(docs, shingle_words, "doc_id long, n_shingles long, set_key long", _set_rows))
     # Of documents with equal sets, only the first takes part in the search.
     first = rows.groupBy("set_key").agg(F.min("doc_id").alias("_first"))

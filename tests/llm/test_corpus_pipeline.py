@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, mix_sources, run
 from lethe.llm.tables import read_table
 
 
@@ -26,3 +26,14 @@ def test_odd_documents_pass_all_stages(spark, documents):
     for _, stage in STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_rows_without_a_doc_id_of_their_own_are_told_apart(spark, documents):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    ids = [None, None, 7, 7, 7, 8]
+    rows = [(d, text(i), "en", "s", 1) for i, d in enumerate(ids)] + [(7, text(2), "en", "s", 1), (None, text(5), "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    one = keep_one_of_each_group(spark, docs, "")
+    assert sorted((r["text"], r["doc_id"]) for r in one.collect()) == sorted((text(i), d) for i, d in enumerate(ids))
+    mixed = [r["text"] for r in mix_sources(spark, one, "").collect()]
+    assert set(mixed) == {text(i) for i in range(6)} and len(mixed) == 9  # one and a half times all words

@@ -61,3 +61,11 @@ def test_similar_sets_share_a_key():
 
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
+
+
+def test_near_copies_are_found_whatever_their_doc_ids(spark, documents):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(200))
+    rows = [(1, text(0)), (5, text(0)), (5, text(1)), (3, text(1) + " end"), (None, text(2)), (2, text(2) + " end")]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"] or 0, r["component_id"]) for r in out)
+    assert found == [(0, 2), (1, 1), (2, 2), (3, 3), (5, 1), (5, 3)]
