@@ -52,6 +52,25 @@ def infer_encoding(value: str) -> str | None:
     return next((name for name, codes in _CODES.items() if letters <= codes.keys()), None)
 
 
+def encoded_parts(value: str, start: int = 0, separators: str = "/+") -> list[tuple[int, str, str]]:
+    """(start, string, encoding) of what the tests apply to in a run of characters.
+
+    No alphabet has a slash or plus along with a hyphen or underscore.  A run with
+    both, such as a path, is taken apart at slashes, and where that is not enough
+    at plus signs.
+    """
+    encoding = infer_encoding(value)
+    if len(value) < SHORTEST or not (encoding or separators):
+        return []
+    if encoding:
+        return [(start, value, encoding)]
+    out = []
+    for part in value.split(separators[0]):
+        out += encoded_parts(part, start, separators[1:])
+        start += len(part) + 1
+    return out
+
+
 def _upper_tail(z: float) -> float:
     return max(0.5 * math.erfc(z / math.sqrt(2)), 1e-300)
 
@@ -115,11 +134,11 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                     base = base_spans(text)
                     strings = []
                     for m in _LONG.finditer(text):
-                        encoding = infer_encoding(m[0])
-                        if encoding and not any(s < m.end() and m.start() < e for s, e, _ in base):
-                            p = max(-BINS, math.floor(randomness(m[0], encoding) * 10))
-                            strings.append({"start": m.start(), "end": m.end(),
-                                            "band": _length_band(len(m[0])), "p": p})
+                        for start, value, encoding in encoded_parts(m[0], m.start()):
+                            end = start + len(value)
+                            if not any(s < end and start < e for s, e, _ in base):
+                                p = max(-BINS, math.floor(randomness(value, encoding) * 10))
+                                strings.append({"start": start, "end": end, "band": _length_band(len(value)), "p": p})
                     kinds = [s[2] for s in base]
                     written = _write(base)
                     rows.append({"doc_id": doc, **{f"n_{k}": kinds.count(k) for k in KINDS[:3]},

@@ -38,5 +38,14 @@ def test_known_forms_stay_and_random_strings_are_added(spark):
     assert rows[6]["spans"] == "" and rows[8]["spans"] == ""
 
 
+def test_random_strings_in_paths_are_found(spark):
+    share_package(spark)
+    key, other = draw(B64, 40), draw(B64, 40)
+    texts = [f"see /v1/my-app/hooks/{key} now", f"a_b+{other}/my-app", "/usr/share/my-app_2/some/long/path-to/a/file"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["spans"] for r in find_secrets(df).collect()}
+    assert rows == {0: "random:21:61", 1: "random:4:44", 2: ""}
+
+
 def test_no_documents(no_documents):
     assert find_secrets(no_documents).count() == 0
