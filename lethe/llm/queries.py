@@ -21,6 +21,7 @@ from lethe.llm import (
     shingle_join,
     surrogates,
     token_files,
+    whitening,
 )
 from lethe.llm.tables import read_table
 from lethe.session import new_work_dir
@@ -83,3 +84,9 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, location: str) -> DataFrame:
     """What stays of every document without passages of 100 bytes seen before."""
     return repeats.remove_repeats(read_table(spark, location, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """All vectors on their 32 strongest components, each of unit variance."""
+    white = whitening.whiten(read_table(spark, location, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
