@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lethe.llm import (
     line_quality,
     mixing,
+    near_copies,
     neighbours,
     packing,
     ppm,
@@ -90,3 +91,8 @@ def whitened_vectors(spark: SparkSession, location: str) -> DataFrame:
     """All vectors on their 32 strongest components, each of unit variance."""
     white = whitening.whiten(read_table(spark, location, "embeddings"))
     return white.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def first_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles, by min-max hashing."""
+    return near_copies.near_copies(read_table(spark, location, "documents"), 5, 85)
