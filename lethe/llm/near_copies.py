@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lethe.llm import text as T
 from lethe.llm.components import connected_components
-from lethe.llm.shingle_join import set_key, shingle_sets
+from lethe.llm.shingle_join import set_key, shingle_sets, sketch as parity_sketch
 from lethe.llm.tables import sized
 from lethe.session import checkpoint, new_work_dir
 
@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 BANDS = 24
 ORDERS = 2       # random orders per band, each giving its first and its last shingle
-BATCH_SHINGLES = 1 << 19
+BATCH_SHINGLES = 1 << 17
 _U = np.uint64
 _SEEDS = T.mix(np.arange(1, BANDS * ORDERS + 1, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
 
@@ -66,7 +66,7 @@ def _lists(values: np.ndarray, kind) -> pa.ListArray:
 
 def sketched_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document its set of shingles, a key of the whole set, bands and the low bits
-    of its signature, written once.  Sets without shingles have null for all but n."""
+    of its signature, and a parity sketch, written once.  Sets without shingles have null for all but n."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def table(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -78,13 +78,14 @@ def sketched_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, some)]).astype(np.int32)
             columns = [pa.array([set_key(s) for s in some]), _lists(bands(signature), np.int64),
                        _lists(signature.astype(np.uint16), np.int16),
+                       _lists(np.stack([parity_sketch(s) for s in some]), np.int64),
                        pa.ListArray.from_arrays(ends, np.concatenate(some).view(np.int64))]
             columns = [c.take(places) for c in columns]
         else:
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int16()), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int16()), pa.list_(pa.int64()), pa.list_(pa.int64())]
             columns = [pa.nulls(len(sets), kind) for kind in kinds]
         return pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), *columns],
-                                          ["doc_id", "n", "set_key", "bands", "low", "shingles"])
+                                          ["doc_id", "n", "set_key", "bands", "low", "parity", "shingles"])
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +100,8 @@ def sketched_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 yield table(ids.slice(start, len(sets)), sets)
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {id_type}, n long, set_key long, bands array<long>, low array<short>, shingles array<long>")
+        sketch, f"doc_id {id_type}, n long, set_key long, bands array<long>, low array<short>, "
+                "parity array<long>, shingles array<long>")
     target = new_work_dir(docs.sparkSession, "sketches")
     rows.write.parquet(target)
     return docs.sparkSession.read.schema(rows.schema).parquet(target)
@@ -135,27 +137,42 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, similarity: int) -> DataFrame:
                       .select("a", "b"))
 
 
-def _candidates(members: DataFrame, links: DataFrame | None, attempt: int | None) -> DataFrame:
-    """Pairs within bands whose members are not yet known to belong together.
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a band with the band's hub, as pairs (a, b).
 
-    All members are paired with one of them, the smallest at first and then one that
-    differs from band to band; without ``attempt``, with all that are still apart.
+    The hub is the member that meets the most others over all its bands: among many
+    variants of one text, it is the one from which they differ least.
     """
-    if links is None:
-        named = members.withColumn("component", F.col("set_key"))
-    else:
-        groups = connected_components(links)
-        named = (members.join(groups, F.col("set_key") == F.col("node"), "left")
-                 .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
-        apart = named.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a <> _b")
-        named = checkpoint(named.join(apart.select("band"), "band"))
-    other = named.select("band", F.col("set_key").alias("_key"), F.col("component").alias("_component"))
-    if attempt is not None:
-        turn = F.xxhash64("band", "_key") if attempt else F.col("_key")
-        other = (other.groupBy("band").agg(F.min_by(F.struct("_key", "_component"), turn).alias("_hub"))
-                 .select("band", "_hub.*"))
-    return (named.join(other, "band").filter("component <> _component")
-            .select(F.least("set_key", "_key").alias("a"), F.greatest("set_key", "_key").alias("b")).distinct())
+    meetings = members.groupBy("set_key").agg(F.sum("_n").alias("_met")).withColumnRenamed("set_key", "_key")
+    hubs = (members.join(meetings, F.col("set_key") == F.col("_key")).groupBy("band")
+            .agg(F.max(F.struct("_met", "_key")).alias("_hub")).select("band", "_hub._key"))
+    return _ordered(members.join(hubs, "band").filter("set_key <> _key"))
+
+
+def _pairs_apart(members: DataFrame, links: DataFrame, rows: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) within a band that ``links`` do not connect and that may be similar.
+
+    Sets differ in at least as many shingles as their parity sketches do in bits.
+    Unlike pairs are told apart by that inside the join, so they never leave it.
+    """
+    groups = connected_components(links)
+    named = (members.join(groups, F.col("set_key") == F.col("node"), "left")
+             .select("band", "set_key", F.coalesce("component", "set_key").alias("component")))
+    apart = named.groupBy("band").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).filter("_a <> _b")
+    named = checkpoint(named.join(apart.select("band"), "band"))
+    keys = checkpoint(named.select("set_key").distinct())
+    sets = rows.select("set_key", "n", "parity").join(sized(keys), "set_key", "left_semi").dropDuplicates(["set_key"])
+    one = checkpoint(named.join(sets, "set_key"))
+    other = one.select(*[F.col(c).alias("_key" if c == "set_key" else f"_{c}") for c in one.columns])
+    bits = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("_parity", F.lit(i)))) for i in range(16))
+    possible = ((100 * F.least("n", "_n") >= similarity * F.greatest("n", "_n"))
+                & ((100 + similarity) * bits <= (100 - similarity) * (F.col("n") + F.col("_n"))))
+    return _ordered(one.join(other, (F.col("band") == F.col("_band")) & (F.col("component") < F.col("_component"))
+                             & possible))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("set_key", "_key").alias("a"), F.greatest("set_key", "_key").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -172,14 +189,12 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
     """
     rows = sketched_documents(docs, shingle_words)
     band = rows.filter("n > 0").select("set_key", F.explode("bands").alias("band")).distinct()
-    shared = checkpoint(band.groupBy("band").agg(F.count("*").alias("_n")).filter("_n > 1").select("band"))
-    members = checkpoint(band.join(sized(shared), "band").select("band", "set_key"))
-    links = tried = None
-    for attempt in (0, 1, None):
-        pairs = _candidates(members, links, attempt)
-        pairs = checkpoint(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        found = _confirmed(pairs, rows, similarity)
-        links, tried = (found, pairs) if links is None else (links.unionByName(found), tried.unionByName(pairs))
+    shared = checkpoint(band.groupBy("band").agg(F.count("*").alias("_n")).filter("_n > 1"))
+    members = checkpoint(band.join(sized(shared), "band"))
+    compared = checkpoint(_hub_pairs(members))
+    links = _confirmed(compared, rows, similarity)
+    rest = _pairs_apart(members, links, rows, similarity).join(compared, ["a", "b"], "left_anti")
+    links = links.unionByName(_confirmed(checkpoint(rest), rows, similarity))
 
     groups = connected_components(links)
     named = checkpoint(rows.select("doc_id", "n", "set_key").join(groups, F.col("set_key") == F.col("node"), "left")
