@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.functions.components import connected_components
 from lethe.functions.lookup import as_subject_set
+from lethe.session import checkpoint
 
 ADDRESS_COLUMNS = ("mailing_address", "billing_address")
 
@@ -59,6 +61,63 @@ def shared_address_members(patron: DataFrame) -> DataFrame:
             .select("address_id", "user_id", "users_sharing"))
 
 
+def households(patron: DataFrame) -> DataFrame:
+    """(user_id, household_id) of everyone who shares an address, over chains of any length.
+
+    A household is named for its smallest user.  Users of an address are linked to
+    one of them, not to each other, so links grow with users, whoever shares.
+    """
+    links = address_links(patron)
+    first = links.groupBy(F.col("address_id").alias("_a")).agg(F.min("user_id").alias("b"))
+    stars = links.join(first, links["address_id"] == first["_a"]).select(F.col("user_id").alias("a"), "b")
+    return connected_components(stars).select(F.col("node").alias("user_id"), F.col("component").alias("household_id"))
+
+
+def blocked_households(patron: DataFrame, staged: DataFrame) -> DataFrame:
+    """Staged users (column target_user) who share an address, with their household's size.
+
+    Where members equals staged_members, only the household itself holds its
+    members back.  Columns: user_id, household_id, members, staged_members.
+    """
+    members = checkpoint(households(patron))
+    marked = members.join(staged.select(F.col("target_user").cast("long").alias("_s")).distinct(),
+                          F.col("user_id") == F.col("_s"), "left")
+    sizes = marked.groupBy(F.col("household_id").alias("_h")).agg(
+        F.count("*").alias("members"), F.count("_s").alias("staged_members"))
+    return (marked.filter("_s IS NOT NULL").join(sizes, F.col("household_id") == F.col("_h"))
+            .select("user_id", "household_id", "members", "staged_members"))
+
+
+def household_outcomes(patron: DataFrame, patron_address: DataFrame, staged: DataFrame, stand_in: int) -> DataFrame:
+    """Whether each blocked household can be erased whole: (user_id, household_id, outcome).
+
+    ``incomplete``: a member is not staged, has no profile or is the stand-in.
+    ``rejected_reference``: someone outside refers to an address that a member owns.
+    Else ``erased``.  All members share one outcome.
+    """
+    members = checkpoint(households(patron))
+    wanted = (staged.select(F.col("target_user").cast("long").alias("id")).distinct()
+              .join(patron.filter("profile IS NOT NULL").select("id"), "id", "left_semi")
+              .filter(F.col("id") != stand_in).select(F.col("id").alias("_w")))
+    complete = (members.join(wanted, F.col("user_id") == F.col("_w"), "left").groupBy("household_id")
+                .agg((F.count("_w") == F.count("*")).alias("_complete")))
+
+    used = (address_links(patron).unionByName(patron_address.filter("replaces IS NOT NULL").select(
+        F.col("usr").cast("long").alias("user_id"), F.col("replaces").cast("long").alias("address_id"))))
+    owners = patron_address.select(F.col("id").alias("_a"), F.col("usr").cast("long").alias("owner"))
+    pairs = used.join(owners, F.col("address_id") == F.col("_a")).select("user_id", "owner").distinct()
+    inside = members.select(F.col("user_id").alias("owner"), "household_id")
+    holder = members.select("user_id", F.col("household_id").alias("_holder"))
+    rejected = (pairs.filter("user_id <> owner").join(inside, "owner").join(holder, "user_id", "left")
+                .filter(~F.col("household_id").eqNullSafe(F.col("_holder"))).select("household_id").distinct()
+                .withColumn("_rejected", F.lit(True)))
+    outcome = (F.when(~F.col("_complete"), "incomplete").when(F.col("_rejected"), "rejected_reference")
+               .otherwise("erased"))
+    mine = members.join(staged.select(F.col("target_user").alias("user_id")).distinct(), "user_id", "left_semi")
+    return (mine.join(complete, "household_id").join(rejected, "household_id", "left")
+            .select("user_id", "household_id", outcome.alias("outcome")))
+
+
 def reference_violations(patron: DataFrame, patron_address: DataFrame, subjects) -> DataFrame:
     """Subjects whose address deletion would orphan another row's reference.
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.functions.lookup import as_subject_set
+from lethe.operators.erasure import reassign_references
 from lethe.policy import ERASURE_MARKER
 
 
@@ -44,3 +46,30 @@ def age_loan_history(patron: DataFrame, circulation: DataFrame,
     return loans.select(F.col("id").cast("long").alias("id"), "usr_home_ou", "usr_profile",
                         "usr_birth_year", "target_copy", "circ_lib", "xact_start",
                         "checkin_time", "xact_finish").dropDuplicates()
+
+
+def aged_loans(patron: DataFrame, patron_address: DataFrame, circulation: DataFrame, subjects) -> DataFrame:
+    """The loans that erasing ``subjects`` deletes, without the people.
+
+    In place of the account stand the post code of its mailing address (of its
+    billing address, if the first has none), home library, permission group and
+    birth year.  Staff who are erased themselves give way to their stand-ins.
+    Repeated rows of a loan give one.
+    """
+    subj = as_subject_set(subjects)
+    codes = patron_address.filter(F.col("post_code").isNotNull())
+    who = patron.join(subj.ids("_s"), F.col("id") == F.col("_s"), "left_semi").select(
+        F.col("id").alias("_u"), "mailing_address", "billing_address",
+        F.col("home_ou").cast("long").alias("usr_home_ou"), F.col("profile").cast("long").alias("usr_profile"),
+        F.year("dob").alias("usr_birth_year"))
+    for column in ("mailing_address", "billing_address"):
+        code = codes.select(F.col("id").alias(f"_{column}"), F.col("post_code").alias(f"_code_{column}"))
+        who = who.join(code, F.col(column) == F.col(f"_{column}"), "left")
+    who = who.select("_u", F.coalesce("_code_mailing_address", "_code_billing_address").alias("usr_post_code"),
+                     "usr_home_ou", "usr_profile", "usr_birth_year")
+    if subj.small:
+        who = F.broadcast(who)
+    loans = reassign_references(circulation, ["circ_staff", "checkin_staff"], subj)
+    rest = [c for c in circulation.columns if c not in ("id", "usr")]
+    return (loans.join(who, loans["usr"] == who["_u"]).dropDuplicates(["id"])
+            .select("id", "usr_post_code", "usr_home_ou", "usr_profile", "usr_birth_year", *rest))

@@ -11,9 +11,11 @@ Order of work:
 3. The remaining subjects are materialised once, from the input snapshot, so
    the batch does not depend on the order of tables or on what was written.
 4. Trial counts per rule are taken before any write.
-5. Each changed table is written once to a new location; the snapshot is
-   published only after every table is complete.  A stopped run resumes into
-   the same location, reusing the tables that were completed.
+5. Of each table, the files that name a subject are written anew, several tables
+   at a time; the others stay where they lie.  The people's loans, without the
+   people, and the closing figures are written too.  The snapshot is published
+   only after all that.  A stopped run resumes into the same location, reusing
+   the tables that were completed.
 """
 
 from __future__ import annotations
@@ -22,21 +24,23 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.functions.lookup import SubjectSet
+from lethe.functions.lookup import SubjectSet, as_subject_set
 from lethe.operators.addresses import reference_violations, shared_address_users
 from lethe.operators.audit import dry_run
 from lethe.operators.buckets import purge_bucket_items, purge_summary
 from lethe.operators.erasure import (
-    clean_requests,
+    CHANGED,
     delete_users,
+    erase_table,
     resolve_subjects,
     without_flag,
 )
 from lethe.operators.hierarchy import library_roots
-from lethe.plans.rules import Rule, resolve_rules
+from lethe.operators.loans import aged_loans
+from lethe.plans.rules import Rule, qualified_name, resolve_rules, rules_by_table
 from lethe.policy import (
     DEFAULT_AS_OF,
     DEFAULT_STAND_IN,
@@ -45,7 +49,15 @@ from lethe.policy import (
     as_utc,
 )
 from lethe.session import checkpoint
-from lethe.sources.snapshot import SnapshotWriter, read_manifest, read_snapshot
+from lethe.sources.snapshot import (
+    REPORT,
+    SnapshotWriter,
+    Tables,
+    plain_path,
+    read_files,
+    read_snapshot,
+    side_by_side,
+)
 from lethe.sources.tables import ERASURE_TABLES, check_db
 
 
@@ -114,6 +126,85 @@ class ErasureResult:
     violations: DataFrame
     tables: dict
     summary: DataFrame | None
+    aged_loans: DataFrame | None = None
+
+
+def files_naming(table: DataFrame, rules: Iterable[Rule], subjects: SubjectSet) -> set[str]:
+    """The files of a stored table with a row that names a subject in a ruled column."""
+    columns = dict.fromkeys(r.key if r.action == "scrub" else r.column for r in rules)
+    people = F.array_distinct(F.array_compact(F.array(*[F.col(c).cast("long") for c in columns])))
+    named = table.select(F.col("_metadata.file_path").alias("file"), F.explode(people).alias("_p"))
+    hits = named.join(subjects.ids("_s"), F.col("_p") == F.col("_s"), "left_semi").select("file").distinct()
+    return {plain_path(row["file"]) for row in hits.collect()}  # one row per file
+
+
+def split_files(spark: SparkSession, db: Mapping[str, DataFrame], rules: Iterable[Rule], subjects: SubjectSet,
+                patron_table: str = "patron") -> dict[str, tuple[list[str], list[str]]]:
+    """Per ruled table of more than one file, the files to write anew and the others.
+
+    Whoever takes over a named object needs names that are free in the whole table,
+    so tables with such objects are written anew as a whole, or not at all.
+    """
+    by_table = rules_by_table(rules)
+    by_table.setdefault(patron_table, []).append(Rule(patron_table, "delete", "id"))
+
+    def split(name: str) -> tuple[list[str], list[str]]:
+        table = read_files(spark, db.files[name])
+        files = table.inputFiles()
+        if len(files) < 2:
+            return files, []
+        hit = files_naming(table, by_table[name], subjects)
+        if hit and any(r.action == "rename" for r in by_table[name]):
+            return files, []
+        return [f for f in files if plain_path(f) in hit], [f for f in files if plain_path(f) not in hit]
+
+    return side_by_side({name: (lambda name=name: split(name)) for name in by_table if name in db.files})
+
+
+def write_erased(writer: SnapshotWriter, db: Mapping[str, DataFrame], subjects: SubjectSet, rules: list[Rule],
+                 as_of: datetime, defaults: ErasureDefaults = ErasureDefaults(),
+                 only_tables: Iterable[str] | None = None) -> dict[str, tuple[list[str], list[str]]]:
+    """Write every ruled table without the subjects; returns what :func:`split_files` does."""
+    spark = writer.spark
+    parts = split_files(spark, db, rules, subjects) if isinstance(db, Tables) else {}
+    narrowed = {name: read_files(spark, hit) for name, (hit, others) in parts.items() if hit and others}
+    roots = library_roots(db["grp_tree"], db["org_unit"])
+    erased = delete_users({**db, **narrowed}, subjects, rules, as_of, defaults, grp_roots=roots[0], ou_roots=roots[1])
+    jobs = {}
+    for name in sorted({r.table for r in rules} | {"patron"}):
+        if only_tables is None or name in set(only_tables):
+            hit, others = parts.get(name, (["all"], []))
+            if hit:
+                jobs[name] = lambda name=name, others=others: writer.write(name, without_flag(erased[name]), others)
+            else:
+                writer.keep(name, others)
+    side_by_side(jobs)
+    return parts
+
+
+def erase_ruled_tables(spark: SparkSession, db: Mapping[str, DataFrame], target: str, subjects,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Erase ``subjects`` from every ruled table of ``db``, identity rows apart, into a new
+    snapshot, several tables at a time.
+
+    Columns: table_name, with its schema; row_count afterwards; deleted_rows;
+    changed_rows.  They are counted as the rows are written.
+    """
+    subj, by_table = as_subject_set(subjects), rules_by_table(resolve_rules(db.keys()))
+    writer = SnapshotWriter(spark, target, base=db, meta={"as_of": as_utc(as_of).isoformat(), "step": "tables"})
+
+    def erase(name: str) -> tuple:
+        seen = Observation()
+        rows = erase_table(db[name], by_table[name], subj, as_of, track=True)
+        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(CHANGED).alias("changed"))
+        writer.write(name, without_flag(counted))
+        figures = seen.get
+        return qualified_name(name), figures["rows"], db[name].count() - figures["rows"], figures["changed"]
+
+    figures = side_by_side({name: (lambda name=name: erase(name)) for name in by_table})
+    writer.publish()
+    return spark.createDataFrame(list(figures.values()),
+                                 "table_name string, row_count long, deleted_rows long, changed_rows long")
 
 
 def erase_from_buckets(spark: SparkSession, db: Mapping[str, DataFrame], target: str,
@@ -132,49 +223,36 @@ def erase_from_buckets(spark: SparkSession, db: Mapping[str, DataFrame], target:
     check_db(db, ERASURE_TABLES)
     as_of = as_utc(as_of)
     rules = list(rules) if rules is not None else resolve_rules(db.keys(), declared)
-    writer = SnapshotWriter(spark, target, resume=resume,
+    writer = SnapshotWriter(spark, target, resume=resume, base=db,
                             meta={"as_of": as_of.isoformat(), "stand_in": stand_in})
-    batch = guarded_subjects(db, stand_in, prefix)
-    outcomes = erasure_outcomes(db, batch.violations, prefix)
-    trial = checkpoint(dry_run(db, batch.subjects, rules))
-
-    if writer.published:
-        tables = read_snapshot(spark, target)
-    else:
-        roots = {}
-
-        def erased_tables():
-            if not roots:
-                roots["grp"], roots["ou"] = library_roots(db["grp_tree"], db["org_unit"])
-                roots["tables"] = delete_users(db, batch.subjects, rules, as_of, defaults,
-                                               grp_roots=roots["grp"], ou_roots=roots["ou"])
-            return roots["tables"]
-
-        ruled = sorted({r.table for r in rules} | {"patron"})
-        selected = [t for t in ruled if only_tables is None or t in set(only_tables)]
-        for name in selected:
-            writer.write(name, lambda name=name: without_flag(erased_tables()[name]))
+    if not writer.published:
+        batch = guarded_subjects(db, stand_in, prefix)
+        outcomes = erasure_outcomes(db, batch.violations, prefix)
+        trial = checkpoint(dry_run(db, batch.subjects, rules))
+        write_erased(writer, db, batch.subjects, rules, as_of, defaults, only_tables)
         if only_tables is not None:
             return ErasureResult(target, outcomes, trial, batch.violations, {}, None)
-        writer.write("report_outcomes", outcomes)
-        writer.write("report_dry_run", trial)
-        writer.write("report_violations", batch.violations)
+        after = {name: read_files(spark, writer.attempts[name]) for name in ("patron", "user_bucket", "user_bucket_item")}
+        reports = {
+            "outcomes": outcomes, "dry_run": trial, "violations": batch.violations,
+            "purge_summary": purge_summary(db["patron"], *after.values(), prefix)}
+        if "post_code" in db["patron_address"].columns:
+            reports["aged_loans"] = aged_loans(db["patron"], db["patron_address"], db["circulation"], batch.subjects)
+        side_by_side({name: (lambda name=name, df=df: writer.write(REPORT + name, df)) for name, df in reports.items()})
         writer.publish()
-        tables = read_snapshot(spark, target)
-    after = {k: v for k, v in tables.items() if not k.startswith("report_")}
-    summary = purge_summary(db["patron"], after["patron"], after["user_bucket"],
-                            after["user_bucket_item"], prefix)
-    return ErasureResult(target, outcomes, trial, batch.violations, after, summary)
+    tables = read_snapshot(spark, target)
+    reports = {name.removeprefix(REPORT): tables.pop(name) for name in list(tables) if name.startswith(REPORT)}
+    return ErasureResult(target, reports["outcomes"], reports["dry_run"], reports["violations"], tables,
+                         reports["purge_summary"], reports.get("aged_loans"))
 
 
 def snapshot_row_counts(spark: SparkSession, target: str) -> DataFrame:
     """One row per table of a published snapshot, with its row count."""
-    manifest = read_manifest(spark, target)
     parts = []
-    for name, path in sorted(manifest["tables"].items()):
-        if name.startswith("report_"):
+    for name, table in sorted(read_snapshot(spark, target).items()):
+        if name.startswith(REPORT):
             continue
-        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+        parts.append(table.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count"))
     out = parts[0]
     for part in parts[1:]:
@@ -189,11 +267,6 @@ def resume_erasure(spark: SparkSession, db: Mapping[str, DataFrame], target: str
     return snapshot_row_counts(spark, target)
 
 
-def requests_from_worklist(worklist: DataFrame, patron: DataFrame,
-                           stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
-    return clean_requests(worklist, patron, stand_in)
-
-
 def outcomes_by_library(db: Mapping[str, DataFrame], stand_in: int = DEFAULT_STAND_IN,
                         prefix: str = PURGE_BUCKET_PREFIX) -> DataFrame:
     """Per home library of the purge-bucket members, how many an erasure run

@@ -15,7 +15,7 @@ folder.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +29,16 @@ from lethe.operators import erasure as P
 from lethe.operators import hierarchy as H
 from lethe.operators import scripts as X
 from lethe.operators.loans import age_loan_history, erased_accounts
+from lethe.operators.sheets import library_review_sheets, write_sheets
+from lethe.operators.texts import people_in_texts
 from lethe.plans import erase as R
+from lethe.plans import monthly as M
+from lethe.plans import rounds as W
 from lethe.plans import staging as S
 from lethe.plans.rules import resolve_rules, ruled_tables, rules_frame
 from lethe.policy import DEFAULT_AS_OF, DEFAULT_STAND_IN
-from lethe.session import new_work_dir
-from lethe.sources.snapshot import read_snapshot, write_snapshot
+from lethe.session import checkpoint, new_work_dir
+from lethe.sources.snapshot import SnapshotWriter, write_snapshot
 from lethe.sources.tables import (
     ELIGIBILITY_TABLES,
     ERASURE_TABLES,
@@ -42,19 +46,20 @@ from lethe.sources.tables import (
     REVIEW_TABLES,
     STAGING_TABLES,
     load_tables,
-    load_present,
     table_inventory,
 )
 
+# The mid-2027 round: buckets and references go to staff accounts of their own.
+MIDYEAR_AS_OF = datetime(2027, 7, 1, tzinfo=timezone.utc)
+MIDYEAR_OWNER = 2
+MIDYEAR_STAND_IN = 3
+
 BUCKET_TABLES = ("user_bucket", "user_bucket_item")
 SUBJECT_TABLES = ("user_bucket", "user_bucket_item", "patron")
 
 
-def _db(spark, location, names, snapshot=None):
-    db = load_tables(spark, location, names)
-    if snapshot:
-        db.update({name: df for name, df in read_snapshot(spark, snapshot).items() if name in db})
-    return db
+def _db(spark, location, names, snapshot=None, optional=()):
+    return load_tables(spark, location, names, optional, snapshot)
 
 
 def _subjects(db) -> SubjectSet:
@@ -136,7 +141,7 @@ def run_stage_purge_candidates(spark: SparkSession, location: str, target: str |
 def run_apply_review(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES + ("bucket_review",))
     tables = db["user_bucket"], db["user_bucket_item"], db["bucket_review"]
-    write_snapshot(spark, {"user_bucket_item": B.reviewed_items_table(*tables)}, new_work_dir(spark, "reviewed"))
+    write_snapshot(spark, {"user_bucket_item": B.reviewed_items_table(*tables)}, new_work_dir(spark, "reviewed"), base=db)
     return B.apply_review(*tables)
 
 
@@ -199,7 +204,7 @@ def run_review_conflicts(spark: SparkSession, location: str) -> DataFrame:
 def run_drop_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
     kept, items = B.drop_buckets(db["user_bucket"], db["user_bucket_item"])
-    write_snapshot(spark, {"user_bucket": kept, "user_bucket_item": items}, new_work_dir(spark, "dropped"))
+    write_snapshot(spark, {"user_bucket": kept, "user_bucket_item": items}, new_work_dir(spark, "dropped"), base=db)
     return kept.select("id", "owner", "name", "owning_lib")
 
 
@@ -368,7 +373,7 @@ def run_dry_run(spark: SparkSession, location: str) -> DataFrame:
 def _erasure_db(spark, location, snapshot=None):
     """The tables erasure needs, and every other one in the folder that holds data on accounts."""
     others = [name for name in ruled_tables() if name not in ERASURE_TABLES]
-    return _db(spark, location, ERASURE_TABLES, snapshot) | load_present(spark, location, others)
+    return _db(spark, location, ERASURE_TABLES, snapshot, others)
 
 
 def _erase(spark, location, target=None, snapshot=None, as_of=DEFAULT_AS_OF, stand_in=DEFAULT_STAND_IN):
@@ -427,6 +432,84 @@ def run_deactivation_side_effects(spark: SparkSession, location: str) -> DataFra
     return age_loan_history(db["patron"], db["circulation"], accounts)
 
 
+def run_purge_round(spark: SparkSession, location: str, target: str | None = None,
+                    as_of: datetime = MIDYEAR_AS_OF, owner: int = MIDYEAR_OWNER,
+                    stand_in: int = MIDYEAR_STAND_IN, resume: bool = False) -> DataFrame:
+    """Stage, review and erase in one run; without other parameters, the mid-2027 round."""
+    return W.run_round(spark, location, target or new_work_dir(spark, "round"), as_of, owner, stand_in, resume).outcomes
+
+
+def run_next_purge_round(spark: SparkSession, location: str, target: str | None = None,
+                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A round in ``target/first`` and, a year later, the next one in ``target/second``."""
+    root = target or new_work_dir(spark, "rounds")
+    return W.two_rounds(spark, location, f"{root}/first", f"{root}/second", as_of, as_of.replace(year=as_of.year + 1))
+
+
+def run_save_aged_loans(spark: SparkSession, location: str) -> DataFrame:
+    """The loans that an erasure deletes, as it saves them: without the people."""
+    return _erase(spark, location).aged_loans
+
+
+def _staged(db):
+    return B.purge_bucket_items(db["user_bucket"], db["user_bucket_item"])
+
+
+def run_blocked_households(spark: SparkSession, location: str) -> DataFrame:
+    db = _db(spark, location, SUBJECT_TABLES)
+    return A.blocked_households(db["patron"], _staged(db))
+
+
+def run_erase_whole_households(spark: SparkSession, location: str, target: str | None = None,
+                               as_of: datetime = DEFAULT_AS_OF, stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
+    """Erase households whose members are all staged, whom the address guard holds back."""
+    db = _erasure_db(spark, location)
+    outcomes = checkpoint(A.household_outcomes(db["patron"], db["patron_address"], _staged(db), stand_in))
+    subjects = SubjectSet.materialize(outcomes.filter("outcome = 'erased'").select(
+        F.col("user_id").alias("src_usr"), F.lit(stand_in).alias("dest_usr")))
+    writer = SnapshotWriter(spark, target or new_work_dir(spark, "households"), base=db,
+                            meta={"as_of": as_of.isoformat(), "stand_in": stand_in})
+    R.write_erased(writer, db, subjects, resolve_rules(db.keys()), as_of)
+    writer.write("report_outcomes", outcomes)
+    writer.publish()
+    return outcomes
+
+
+def run_erased_people_in_text(spark: SparkSession, location: str) -> DataFrame:
+    """Texts that still hold the e-mail address of someone whom this round erases."""
+    db = _db(spark, location, SUBJECT_TABLES + ("patron_address", "bucket_review", "notification_output"))
+    return people_in_texts(db, R.guarded_subjects(db).subjects)
+
+
+def run_library_review_sheets(spark: SparkSession, location: str, target: str | None = None,
+                              snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One sheet per purge bucket, each in a folder of its own under ``target``."""
+    sheets = library_review_sheets(_db(spark, location, STAGING_TABLES, snapshot), as_of)
+    return write_sheets(sheets, target or new_work_dir(spark, "sheets"))
+
+
+def run_erase_on_request(spark: SparkSession, location: str, target: str | None = None, user_id: int | None = None,
+                         as_of: datetime = DEFAULT_AS_OF, stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
+    """Erase one person between rounds; by default, the first whom a library's review added
+    to a bucket and who can be erased."""
+    root = target or new_work_dir(spark, "request")
+    db = M.store_by_month(spark, _erasure_db(spark, location), f"{root}/months", M.MONTHLY)
+    if user_id is None:
+        reviews = _db(spark, location, ["bucket_review"])["bucket_review"]
+        added = reviews.filter("decision = 'add'").select(F.col("target_user").cast("long").alias("user_id")).distinct()
+        user_id = added.join(M.refused(db, added, stand_in), "user_id", "left_anti").agg(F.min("user_id")).first()[0]
+    return M.erase_person(spark, db, user_id, f"{root}/erased", as_of, stand_in)
+
+
+def run_notification_output_retention(spark: SparkSession, location: str, target: str | None = None,
+                                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Let go of generated notices that are five years old, by whole months."""
+    root = target or new_work_dir(spark, "notices")
+    db = M.store_by_month(spark, _db(spark, location, ["notification_output"]), f"{root}/months",
+                          {"notification_output": "create_time"})
+    return M.age_out_notices(spark, db, f"{root}/kept", as_of)
+
+
 # Sources and rule planning
 
 def run_load_tables(spark: SparkSession, location: str) -> DataFrame:

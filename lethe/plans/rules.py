@@ -184,6 +184,11 @@ def stored_name(qualified: str, names: Mapping[str, str] = STORED_NAMES) -> str:
     return names.get(qualified, qualified.replace(".", "_"))
 
 
+def qualified_name(stored: str) -> str:
+    """The name with its schema of a ruled table, from its stored one."""
+    return next(rule.table for rule in RULES if stored_name(rule.table) == stored)
+
+
 def ruled_tables() -> list[str]:
     """The stored names of all tables that hold data on accounts."""
     return sorted({stored_name(rule.table) for rule in RULES})

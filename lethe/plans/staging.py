@@ -9,6 +9,7 @@ from typing import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lethe.functions.lookup import scalar_of
 from lethe.operators import buckets as B
 from lethe.operators.eligibility import eligible_from_db
 from lethe.operators.scripts import change_script_lines, staging_statements, teardown_script
@@ -20,10 +21,20 @@ from lethe.policy import (
     as_utc,
 )
 from lethe.session import checkpoint
-from lethe.sources.snapshot import SnapshotWriter, export_lines, read_snapshot
+from lethe.sources.snapshot import (
+    SnapshotWriter,
+    Tables,
+    export_lines,
+    locate_tables,
+    read_snapshot,
+)
 from lethe.sources.tables import REVIEW_TABLES, STAGING_TABLES, check_db
 
 
+SCRIPT = "staging_script"
+REVIEWED_THROUGH = "reviewed_through"  # noted in a snapshot: the last decision applied
+
+
 @dataclass
 class StagingResult:
     target: str
@@ -36,31 +47,36 @@ class StagingResult:
 def stage_purge_candidates(spark: SparkSession, db: Mapping[str, DataFrame], target: str,
                            as_of: datetime = DEFAULT_AS_OF, owner: int = DEFAULT_BUCKET_OWNER,
                            policy: RetentionPolicy = RetentionPolicy(),
-                           prefix: str = PURGE_BUCKET_PREFIX) -> StagingResult:
+                           prefix: str = PURGE_BUCKET_PREFIX, resume: bool = False) -> StagingResult:
     """Stage eligible patrons into one purge bucket per library.
 
     Existing bucket and item rows are kept unchanged; missing library buckets
     are created and new items appended; libraries with ambiguous buckets are
     reported and skipped.  The bucket tables go to a new snapshot at
     ``target``, with the staging statements exported as text beside them.
-    Running the job on its own output adds nothing.
+    Running the job on its own output adds nothing.  ``resume`` finishes a
+    stopped run.
     """
     check_db(db, STAGING_TABLES)
     as_of = as_utc(as_of)
-    eligible = checkpoint(eligible_from_db(db, as_of, policy))
-    ub, items = db["user_bucket"], db["user_bucket_item"]
-    plan = checkpoint(B.bucket_plan(eligible, ub, owner, prefix, items, db.get("bucket_review")))
-    staged = B.staged_pairs(eligible, ub, items, owner, prefix, plan)
-    rejected = B.rejected_libraries(eligible, ub, prefix, plan)
-    new_ub, new_items = B.staged_tables(eligible, ub, items, owner, as_of, prefix, plan=plan)
-    writer = SnapshotWriter(spark, target, meta={"as_of": as_of.isoformat(), "step": "staging"})
-    writer.write("user_bucket", new_ub)
-    writer.write("user_bucket_item", new_items)
-    writer.write("report_rejected_libraries", rejected)
-    writer.publish()
-    script = export_lines(change_script_lines(staging_statements(eligible, owner, prefix)),
-                          f"{target.rstrip('/')}/staging_script")
-    return StagingResult(target, staged, rejected, read_snapshot(spark, target), script)
+    writer = SnapshotWriter(spark, target, resume=resume, base=db,
+                            meta={"as_of": as_of.isoformat(), "owner": owner, "step": "staging"})
+    if not writer.published:
+        eligible = checkpoint(eligible_from_db(db, as_of, policy))
+        ub, items = db["user_bucket"], db["user_bucket_item"]
+        plan = checkpoint(B.bucket_plan(eligible, ub, owner, prefix, items, db.get("bucket_review")))
+        new_ub, new_items = B.staged_tables(eligible, ub, items, owner, as_of, prefix, plan=plan)
+        writer.write("user_bucket", new_ub)
+        writer.write("user_bucket_item", new_items)
+        writer.write("report_rejected_libraries", B.rejected_libraries(eligible, ub, prefix, plan))
+        writer.write("report_staged", B.staged_pairs(eligible, ub, items, owner, prefix, plan))
+        lines = change_script_lines(staging_statements(eligible, owner, prefix))
+        writer.write(SCRIPT, lines, save=export_lines)
+        del writer.attempts[SCRIPT]  # text, not a table
+        writer.publish()
+    tables = read_snapshot(spark, target)
+    return StagingResult(target, tables["report_staged"], tables["report_rejected_libraries"], tables,
+                         writer.complete_attempt(SCRIPT))
 
 
 @dataclass
@@ -72,34 +88,48 @@ class ReviewResult:
     tables: dict
 
 
+def review_staged(spark: SparkSession, db: Mapping[str, DataFrame], target: str,
+                  as_of: datetime = DEFAULT_AS_OF, prefix: str = PURGE_BUCKET_PREFIX,
+                  resume: bool = False) -> ReviewResult:
+    """Apply the libraries' review to staged buckets, as a new snapshot at ``target``.
+
+    It holds the reviewed item table, the bucket directory and the staged user
+    count, and notes the last decision that it applied: a later round takes only
+    decisions with higher ids.  The result lists the reviewed membership by
+    library and bucket name.
+    """
+    check_db(db, ("user_bucket", "user_bucket_item", "bucket_review", "org_unit"))
+    writer = SnapshotWriter(spark, target, resume=resume, base=db,
+                            meta={"as_of": as_utc(as_of).isoformat(), "step": "review"})
+    if not writer.published:
+        ub, items = db["user_bucket"], db["user_bucket_item"]
+        settled = getattr(db, "notes", {}).get(REVIEWED_THROUGH)
+        reviews = db["bucket_review"] if settled is None else db["bucket_review"].filter(F.col("id") > settled)
+        last = scalar_of(reviews.agg(F.max("id")))
+        writer.write("user_bucket", ub)
+        written = spark.read.parquet(writer.write(
+            "user_bucket_item", B.reviewed_items_table(ub, items, reviews, prefix, by_name=True)))
+        writer.write("report_bucket_directory", B.bucket_directory(ub, db["org_unit"], prefix))
+        writer.write("report_staged_user_count", B.staged_user_count(ub, written, prefix))
+        writer.write("report_reviewed", B.reviewed_pairs(ub, items, written, prefix))
+        writer.publish(**({} if last is None else {REVIEWED_THROUGH: last}))
+    tables = read_snapshot(spark, target)
+    return ReviewResult(target, tables["report_reviewed"], tables["report_bucket_directory"],
+                        tables["report_staged_user_count"], tables)
+
+
 def review_round(spark: SparkSession, db: Mapping[str, DataFrame], target: str,
                  as_of: datetime = DEFAULT_AS_OF, owner: int = DEFAULT_BUCKET_OWNER,
                  policy: RetentionPolicy = RetentionPolicy(),
-                 prefix: str = PURGE_BUCKET_PREFIX) -> ReviewResult:
-    """Stage, persist the staged buckets, then apply the libraries' review.
-
-    Writes ``target/staged`` (buckets after staging) and ``target/reviewed``
-    (the reviewed item table, the bucket directory and the staged user count).
-    The result lists the reviewed membership by library and bucket name.
-    """
+                 prefix: str = PURGE_BUCKET_PREFIX, resume: bool = False) -> ReviewResult:
+    """Stage into ``target/staged``, then apply the review in ``target/reviewed``."""
     check_db(db, REVIEW_TABLES)
     root = target.rstrip("/")
-    staging = stage_purge_candidates(spark, db, f"{root}/staged", as_of, owner, policy, prefix)
-    ub = staging.tables["user_bucket"]
-    items = staging.tables["user_bucket_item"]
-    reviews = db["bucket_review"]
-    reviewed_items = B.reviewed_items_table(ub, items, reviews, prefix, by_name=True)
-    directory = B.bucket_directory(ub, db["org_unit"], prefix)
-    writer = SnapshotWriter(spark, f"{root}/reviewed",
-                            meta={"as_of": as_utc(as_of).isoformat(), "step": "review"})
-    writer.write("user_bucket", ub)
-    written = spark.read.parquet(writer.write("user_bucket_item", reviewed_items))
-    writer.write("report_bucket_directory", directory)
-    writer.write("report_staged_user_count", B.staged_user_count(ub, written, prefix))
-    writer.publish()
-    tables = read_snapshot(spark, f"{root}/reviewed")
-    reviewed = B.reviewed_pairs(ub, items, tables["user_bucket_item"], prefix)
-    return ReviewResult(root, reviewed, directory, tables["report_staged_user_count"], tables)
+    staging = stage_purge_candidates(spark, db, f"{root}/staged", as_of, owner, policy, prefix, resume)
+    staged = Tables({**db, "user_bucket": staging.tables["user_bucket"],
+                     "user_bucket_item": staging.tables["user_bucket_item"]},
+                    **locate_tables(spark, f"{root}/staged").__dict__)
+    return review_staged(spark, staged, f"{root}/reviewed", as_of, prefix, resume)
 
 
 @dataclass
@@ -118,7 +148,7 @@ def teardown_purge_buckets(spark: SparkSession, db: Mapping[str, DataFrame], tar
     removed = B.teardown_report(ub, items, prefix)
     kept_ub, kept_items = B.drop_buckets(ub, items, prefix)
     statements = teardown_script(ub, prefix)
-    writer = SnapshotWriter(spark, target, meta={"step": "teardown"})
+    writer = SnapshotWriter(spark, target, meta={"step": "teardown"}, base=db)
     writer.write("user_bucket", kept_ub)
     writer.write("user_bucket_item", kept_items)
     writer.write("report_teardown", removed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lethe.sources.snapshot import path_exists
+from lethe.sources.snapshot import Tables, locate_tables, read_files
 
 # Type families a used column may have.
 ID = "id"          # any integral type
@@ -104,28 +104,28 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def load_tables(spark: SparkSession, location: str,
-                names: Iterable[str] = LIBRARY_TABLES) -> dict[str, DataFrame]:
-    """Scan the named tables under ``location`` (one Parquet file or folder each)
-    and check their used columns."""
-    db = {}
+def load_tables(spark: SparkSession, location: str, names: Iterable[str] = LIBRARY_TABLES,
+                optional: Iterable[str] = (), snapshot: str | None = None) -> Tables:
+    """The named tables of a folder (one Parquet file or folder each) or of a snapshot,
+    and those of ``optional`` that it holds, with their used columns checked.
+
+    Tables of ``snapshot`` take the place of those at ``location``.
+    """
+    db = locate_tables(spark, location)
+    if snapshot:
+        later = locate_tables(spark, snapshot)
+        db.files.update(later.files)
+        db.notes.update(later.notes)
     for name in names:
-        try:
-            db[name] = spark.read.parquet(table_path(location, name))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                raise SchemaError(f"table {name}: not present at {location}") from exc
-            raise
-    check_db(db, names)
+        if name not in db.files:
+            raise SchemaError(f"table {name}: not present at {location}")
+    for name in dict.fromkeys([*names, *optional]):
+        if name in db.files:
+            db[name] = read_files(spark, db.files[name])
+    check_db(db, db)
     return db
 
 
-def load_present(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Those of the named tables that ``location`` holds."""
-    return {name: spark.read.parquet(table_path(location, name)) for name in names
-            if path_exists(spark, table_path(location, name))}
-
-
 def table_inventory(db: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: stored row count (repeats included) and column count."""
     parts = [

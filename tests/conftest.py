@@ -5,6 +5,8 @@ import pytest
 
 from lethe.session import local_session
 
+from helpers import write_library
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,3 +34,11 @@ def sf0001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def library(spark, tmp_path_factory):
+    """A folder with the tables of a small made-up consortium."""
+    folder = str(tmp_path_factory.mktemp("library"))
+    write_library(spark, folder)
+    return folder

@@ -99,3 +99,53 @@ def _split_schema(schema: str) -> list[str]:
 
 def ts(*args) -> dt.datetime:
     return dt.datetime(*args, tzinfo=dt.timezone.utc)
+
+
+def write_library(spark, folder: str) -> None:
+    """A small consortium made up for the tests, with one person for every outcome of a round.
+
+    101 can be erased; 102 too, but the library removes them; 103 and 104 share an
+    address; someone's address replaces one of 107's; 109 read lately, but the
+    library adds them; 110 is too recent until a year later; 111 belongs to a library
+    without a bucket; 999 is in a bucket but no account.
+    """
+    day = ts(2026, 11, 5)
+    tables = {
+        "org_unit": ([(1, None, "CONS", "Consortium"), (4, 1, "BR1", "Branch One"), (5, 1, "BR2", "Another Branch")],
+                     "id BIGINT, parent_ou BIGINT, shortname STRING, name STRING"),
+        "grp_tree": ([(1, None), (2, 1), (11, 2)], "id BIGINT, parent BIGINT"),
+        "ident_type": ([(2,), (3,)], "id BIGINT"),
+        "patron_address": ([(1001, 101, "10001", None), (1002, 101, None, None), (1003, 103, "30003", None),
+                            (1007, 107, "70007", None), (1008, 108, "80008", 1007)],
+                           "id BIGINT, usr BIGINT, post_code STRING, replaces BIGINT"),
+        "asset_copy": ([(1, 0, 101, 2, 4), (2, 0, 2, 2, 4)],
+                       "id BIGINT, status INT, creator BIGINT, editor BIGINT, circ_lib BIGINT"),
+        "circulation": ([
+            (1, 101, 1, 4, 2, 109, ts(2015, 1, 1), ts(2015, 2, 1)), (1, 101, 1, 4, 2, 109, ts(2015, 1, 1), ts(2015, 2, 1)),
+            (2, 109, 2, 4, 2, 2, ts(2026, 3, 1), ts(2026, 4, 1)), (3, 110, 2, 4, 101, None, ts(2022, 5, 1), ts(2022, 6, 1)),
+            (4, None, 2, 4, 2, 2, ts(2014, 1, 1), ts(2014, 2, 1))],
+            "id BIGINT, usr BIGINT, target_copy BIGINT, circ_lib BIGINT, circ_staff BIGINT, checkin_staff BIGINT, "
+            "xact_start TIMESTAMP, xact_finish TIMESTAMP"),
+        "hold_request": ([(1, 101, ts(2014, 1, 1), 101, 2, None), (2, 108, ts(2014, 3, 1), 101, None, None)],
+                         "id BIGINT, usr BIGINT, request_time TIMESTAMP, requestor BIGINT, fulfillment_staff BIGINT, "
+                         "canceled_by BIGINT"),
+        "billable_xact": ([(1, 101, ts(2014, 1, 1), ts(2014, 2, 1)), (2, 108, ts(2014, 1, 1), None)],
+                          "id BIGINT, usr BIGINT, xact_start TIMESTAMP, xact_finish TIMESTAMP"),
+        "user_bucket": ([(10, 1, "Purge Eligible - BR1", 4, None), (11, 101, "My list", None, "ask first@x.test"),
+                         (12, 1, "Purge eligible - BR1", 4, None)],
+                        "id BIGINT, owner BIGINT, name STRING, owning_lib BIGINT, description STRING"),
+        "user_bucket_item": ([(1, 10, 999), (2, 11, 101), (3, 10, 999), (4, 77, 108)],
+                             "id BIGINT, bucket BIGINT, target_user BIGINT"),
+        "bucket_review": ([(1, 10, 102, "remove", day, None), (2, 10, 109, "add", day, "see First@X.test."),
+                           (3, 10, 109, "add", day, None)],
+                          "id BIGINT, bucket BIGINT, target_user BIGINT, decision STRING, decided_at TIMESTAMP, note STRING"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    staff = [{"id": i, "deleted": False, "active": True, "profile": 1, "home_ou": 1} for i in (1, 2, 3)]
+    people = patrons(spark, staff + [
+        {"id": 101, "email": "first@x.test", "mailing_address": 1002, "billing_address": 1001, "usrname": "first"},
+        {"id": 102}, {"id": 103, "mailing_address": 1003}, {"id": 104, "billing_address": 1003}, {"id": 107},
+        {"id": 108, "deleted": False, "active": True}, {"id": 109, "dob": None, "email": None}, {"id": 110},
+        {"id": 111, "home_ou": 5, "email": "last@x.test"}])
+    people.coalesce(1).write.parquet(f"{folder}/patron.parquet")
