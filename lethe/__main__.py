@@ -11,6 +11,12 @@ each reads what the one before wrote:
         --snapshot <round>/reviewed --target <erased> --stand-in 1
     python -m lethe resume_erasure ...   (the same options, after a stopped run)
 
+``purge_round`` runs the whole round in one go; the next round starts from its folder:
+
+    python -m lethe purge_round <tables> <outcomes> --as-of 2027-01-01 --owner 1 \\
+        --stand-in 1 --target <round>       (add --resume after a stop)
+    python -m lethe purge_round <round> <outcomes> --as-of 2028-01-01 --target <next round>
+
 The result is written as Parquet to the output folder, which must not exist
 yet.  On a cluster, submit this module with spark-submit and set
 ``spark.checkpoint.dir`` to a shared folder.
@@ -44,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", type=lambda text: as_utc(datetime.fromisoformat(text)),
                         help="date of the round, UTC")
     parser.add_argument("--stand-in", type=int, help="account that takes over references")
+    parser.add_argument("--owner", type=int, help="account that owns new purge buckets")
+    parser.add_argument("--user-id", type=int, help="account to erase on request")
+    parser.add_argument("--resume", action="store_true", default=None, help="finish a round that stopped")
     parser.add_argument("--target", help="folder of the snapshot that the job writes")
     parser.add_argument("--snapshot", help="earlier snapshot whose tables replace those of the folder")
     args = parser.parse_args(argv)
@@ -56,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job}; see --list")
     job = available[args.job]
-    options = {name: getattr(args, name) for name in ("as_of", "stand_in", "target", "snapshot")
+    options = {name: getattr(args, name) for name in ("as_of", "stand_in", "owner", "user_id", "resume", "target", "snapshot")
                if getattr(args, name) is not None}
     unknown = options.keys() - inspect.signature(job).parameters.keys()
     if unknown:

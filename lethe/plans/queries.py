@@ -45,6 +45,7 @@ from lethe.sources.tables import (
     LIBRARY_TABLES,
     REVIEW_TABLES,
     STAGING_TABLES,
+    job,
     load_tables,
     table_inventory,
 )
@@ -74,46 +75,56 @@ def _candidates(db):
 
 # Eligibility
 
+@job
 def run_retention_policy(spark: SparkSession, location: str) -> DataFrame:
     return E.retention_policy(_db(spark, location, ["org_unit"])["org_unit"], DEFAULT_AS_OF)
 
 
+@job
 def run_purge_candidates(spark: SparkSession, location: str) -> DataFrame:
     return _candidates(_db(spark, location, ["patron", "grp_tree", "org_unit"]))
 
 
+@job
 def run_without_lost_items(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["patron", "grp_tree", "org_unit", "asset_copy", "circulation"])
     return E.without_lost_items(_candidates(db), db["circulation"], db["asset_copy"])
 
 
+@job
 def run_without_recent_loans(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["patron", "grp_tree", "org_unit", "circulation"])
     return E.without_recent_loans(_candidates(db), db["circulation"], DEFAULT_AS_OF)
 
 
+@job
 def run_without_recent_holds(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["patron", "grp_tree", "org_unit", "hold_request"])
     return E.without_recent_holds(_candidates(db), db["hold_request"], DEFAULT_AS_OF)
 
 
+@job
 def run_without_open_bills(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["patron", "grp_tree", "org_unit", "billable_xact"])
     return E.without_open_bills(_candidates(db), db["billable_xact"])
 
 
+@job
 def run_eligible_patrons(spark: SparkSession, location: str) -> DataFrame:
     return E.eligible_from_db(_db(spark, location, ELIGIBILITY_TABLES), DEFAULT_AS_OF)
 
 
+@job
 def run_eligibility_breakdown(spark: SparkSession, location: str) -> DataFrame:
     return E.eligibility_breakdown(_db(spark, location, ELIGIBILITY_TABLES), DEFAULT_AS_OF)
 
 
+@job
 def run_upcoming_eligibility(spark: SparkSession, location: str) -> DataFrame:
     return E.upcoming_eligibility(_db(spark, location, ELIGIBILITY_TABLES), DEFAULT_AS_OF)
 
 
+@job
 def run_patron_last_activity(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["patron", "circulation", "hold_request"])
     return E.patron_last_activity(db["patron"], db["circulation"], db["hold_request"])
@@ -121,16 +132,19 @@ def run_patron_last_activity(spark: SparkSession, location: str) -> DataFrame:
 
 # Staging and review
 
+@job
 def run_create_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, STAGING_TABLES)
     return B.create_buckets(E.eligible_from_db(db), db["user_bucket"], items=db["user_bucket_item"])
 
 
+@job
 def run_fill_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, STAGING_TABLES)
     return B.fill_buckets(E.eligible_from_db(db), db["user_bucket"], db["user_bucket_item"])
 
 
+@job
 def run_stage_purge_candidates(spark: SparkSession, location: str, target: str | None = None,
                                snapshot: str | None = None,
                                as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -138,6 +152,7 @@ def run_stage_purge_candidates(spark: SparkSession, location: str, target: str |
     return S.stage_purge_candidates(spark, db, target or new_work_dir(spark, "staging"), as_of).staged
 
 
+@job
 def run_apply_review(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES + ("bucket_review",))
     tables = db["user_bucket"], db["user_bucket_item"], db["bucket_review"]
@@ -145,6 +160,7 @@ def run_apply_review(spark: SparkSession, location: str) -> DataFrame:
     return B.apply_review(*tables)
 
 
+@job
 def run_review_round(spark: SparkSession, location: str, target: str | None = None,
                      snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Stage and apply the review; the snapshot to erase from is ``target/reviewed``."""
@@ -152,11 +168,13 @@ def run_review_round(spark: SparkSession, location: str, target: str | None = No
     return S.review_round(spark, db, target or new_work_dir(spark, "review"), as_of).reviewed
 
 
+@job
 def run_bucket_directory(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["user_bucket", "org_unit"])
     return B.bucket_directory(db["user_bucket"], db["org_unit"])
 
 
+@job
 def run_bucket_members(spark: SparkSession, location: str) -> DataFrame:
     """Members of the purge bucket with the smallest id."""
     db = _db(spark, location, BUCKET_TABLES)
@@ -165,42 +183,50 @@ def run_bucket_members(spark: SparkSession, location: str) -> DataFrame:
     return B.bucket_members(db["user_bucket"], db["user_bucket_item"], bucket_id)
 
 
+@job
 def run_staged_user_count(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
     return B.staged_user_count(db["user_bucket"], db["user_bucket_item"])
 
 
+@job
 def run_approx_staged_user_count(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
     return B.approx_staged_user_count(db["user_bucket"], db["user_bucket_item"])
 
 
+@job
 def run_bucket_sizes(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES + ("org_unit",))
     return B.bucket_sizes(db["user_bucket"], db["user_bucket_item"], db["org_unit"])
 
 
+@job
 def run_bucket_item_anomalies(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     return B.bucket_item_anomalies(db["user_bucket"], db["user_bucket_item"], db["patron"])
 
 
+@job
 def run_staged_not_eligible(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, STAGING_TABLES)
     return B.staged_not_eligible(db["user_bucket"], db["user_bucket_item"], db["patron"],
                                  E.eligible_from_db(db), _candidates(db))
 
 
+@job
 def run_review_exclusions_by_library(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["user_bucket", "bucket_review"])
     return B.review_exclusions_by_library(db["user_bucket"], db["bucket_review"])
 
 
+@job
 def run_review_conflicts(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["user_bucket", "bucket_review"])
     return B.review_conflicts(db["user_bucket"], db["bucket_review"])
 
 
+@job
 def run_drop_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
     kept, items = B.drop_buckets(db["user_bucket"], db["user_bucket_item"])
@@ -208,6 +234,7 @@ def run_drop_buckets(spark: SparkSession, location: str) -> DataFrame:
     return kept.select("id", "owner", "name", "owning_lib")
 
 
+@job
 def run_teardown_purge_buckets(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, BUCKET_TABLES)
     return S.teardown_purge_buckets(spark, db, new_work_dir(spark, "teardown")).removed
@@ -215,14 +242,17 @@ def run_teardown_purge_buckets(spark: SparkSession, location: str) -> DataFrame:
 
 # Address guard and worklist
 
+@job
 def run_shared_address_users(spark: SparkSession, location: str) -> DataFrame:
     return A.shared_address_users(_db(spark, location, ["patron"])["patron"])
 
 
+@job
 def run_shared_address_members(spark: SparkSession, location: str) -> DataFrame:
     return A.shared_address_members(_db(spark, location, ["patron"])["patron"])
 
 
+@job
 def run_purge_worklist(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     return R.purge_worklist(db["user_bucket"], db["user_bucket_item"], db["patron"])
@@ -230,10 +260,12 @@ def run_purge_worklist(spark: SparkSession, location: str) -> DataFrame:
 
 # Change scripts
 
+@job
 def run_staging_statements(spark: SparkSession, location: str) -> DataFrame:
     return X.staging_statements(E.eligible_from_db(_db(spark, location, ELIGIBILITY_TABLES)))
 
 
+@job
 def run_export_change_script(spark: SparkSession, location: str) -> DataFrame:
     from lethe.sources.snapshot import export_lines
     lines = X.change_script_lines(X.staging_statements(
@@ -242,27 +274,32 @@ def run_export_change_script(spark: SparkSession, location: str) -> DataFrame:
     return lines
 
 
+@job
 def run_purge_script(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     return X.purge_script(R.purge_worklist(db["user_bucket"], db["user_bucket_item"], db["patron"]))
 
 
+@job
 def run_teardown_script(spark: SparkSession, location: str) -> DataFrame:
     return X.teardown_script(_db(spark, location, ["user_bucket"])["user_bucket"])
 
 
 # Subjects
 
+@job
 def run_resolve_subjects(spark: SparkSession, location: str) -> DataFrame:
     return _subjects(_db(spark, location, SUBJECT_TABLES)).df
 
 
+@job
 def run_subject_conflicts(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     worklist = R.purge_worklist(db["user_bucket"], db["user_bucket_item"], db["patron"])
     return P.subject_conflicts(worklist, db["patron"])
 
 
+@job
 def run_reference_violations(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES + ("patron_address",))
     return A.reference_violations(db["patron"], db["patron_address"], _subjects(db))
@@ -270,28 +307,33 @@ def run_reference_violations(spark: SparkSession, location: str) -> DataFrame:
 
 # Erasure operators, shown on single tables
 
+@job
 def run_reassign_references(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES + ("hold_request",))
     return P.reassign_references(db["hold_request"],
                                  ["requestor", "fulfillment_staff", "canceled_by"], _subjects(db))
 
 
+@job
 def run_delete_owned_rows(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES + ("billable_xact",))
     return P.delete_owned_rows(db["billable_xact"], "usr", _subjects(db))
 
 
+@job
 def run_transfer_with_rename(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     return P.transfer_with_rename(db["user_bucket"], _subjects(db)).select("id", "owner", "name")
 
 
+@job
 def run_scrub_fields(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES + ("patron_address",))
     out = P.scrub_fields(db["patron_address"], "usr", [("replaces", None)], _subjects(db))
     return out.select("id", "usr", "replaces")
 
 
+@job
 def run_deactivate_users(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     return P.deactivate_users(db["patron"], _subjects(db)).select(
@@ -307,22 +349,27 @@ def _erase_one(spark, location, table) -> DataFrame:
     return P.erase_table(db[table], _table_rules(db, table), _subjects(db), DEFAULT_AS_OF)
 
 
+@job
 def run_erase_circulation(spark: SparkSession, location: str) -> DataFrame:
     return _erase_one(spark, location, "circulation")
 
 
+@job
 def run_erase_hold_requests(spark: SparkSession, location: str) -> DataFrame:
     return _erase_one(spark, location, "hold_request")
 
 
+@job
 def run_erase_addresses(spark: SparkSession, location: str) -> DataFrame:
     return _erase_one(spark, location, "patron_address")
 
 
+@job
 def run_erase_bucket_items(spark: SparkSession, location: str) -> DataFrame:
     return _erase_one(spark, location, "user_bucket_item")
 
 
+@job
 def run_reassign_copy_staff(spark: SparkSession, location: str) -> DataFrame:
     return _erase_one(spark, location, "asset_copy")
 
@@ -331,6 +378,7 @@ _PURGE_TABLES = ("user_bucket", "user_bucket_item", "patron", "patron_address",
                  "circulation", "hold_request", "billable_xact")
 
 
+@job
 def run_purge_user_data(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, _PURGE_TABLES)
     after = P.purge_user_data(db, _subjects(db), resolve_rules(db.keys()), DEFAULT_AS_OF,
@@ -338,6 +386,7 @@ def run_purge_user_data(spark: SparkSession, location: str) -> DataFrame:
     return P.change_stats(db, after)
 
 
+@job
 def run_delete_users(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ERASURE_TABLES)
     after = P.delete_users(db, _subjects(db), resolve_rules(_PURGE_TABLES), DEFAULT_AS_OF,
@@ -345,6 +394,7 @@ def run_delete_users(spark: SparkSession, location: str) -> DataFrame:
     return P.change_stats(db, after)
 
 
+@job
 def run_anonymize_users(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES + ("grp_tree", "org_unit", "ident_type"))
     grp_roots, ou_roots = H.library_roots(db["grp_tree"], db["org_unit"])
@@ -352,16 +402,19 @@ def run_anonymize_users(spark: SparkSession, location: str) -> DataFrame:
                              db["ident_type"], DEFAULT_AS_OF)
 
 
+@job
 def run_hierarchy_roots(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["grp_tree", "org_unit"])
     return H.hierarchy_roots_all(db["grp_tree"], db["org_unit"])
 
 
+@job
 def run_unit_ancestors(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, ["grp_tree", "org_unit"])
     return H.unit_ancestors_all(db["grp_tree"], db["org_unit"])
 
 
+@job
 def run_dry_run(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, _PURGE_TABLES)
     batch = R.guarded_subjects(db)
@@ -381,16 +434,19 @@ def _erase(spark, location, target=None, snapshot=None, as_of=DEFAULT_AS_OF, sta
     return R.erase_from_buckets(spark, db, target or new_work_dir(spark, "erasure"), as_of, stand_in)
 
 
+@job
 def run_outcomes_by_library(spark: SparkSession, location: str) -> DataFrame:
     return R.outcomes_by_library(_db(spark, location, SUBJECT_TABLES + ("patron_address", "org_unit")))
 
 
+@job
 def run_erase_from_buckets(spark: SparkSession, location: str, target: str | None = None,
                            snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF,
                            stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
     return _erase(spark, location, target, snapshot, as_of, stand_in).outcomes
 
 
+@job
 def run_resume_erasure(spark: SparkSession, location: str, target: str | None = None,
                        snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF,
                        stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
@@ -408,10 +464,12 @@ def run_resume_erasure(spark: SparkSession, location: str, target: str | None =
     return R.resume_erasure(spark, db, target, as_of, stand_in=stand_in)
 
 
+@job
 def run_purge_summary(spark: SparkSession, location: str) -> DataFrame:
     return _erase(spark, location).summary
 
 
+@job
 def run_subject_reference_audit(spark: SparkSession, location: str) -> DataFrame:
     result = _erase(spark, location)
     erased = result.outcomes.filter(F.col("outcome") == "erased").select(
@@ -419,10 +477,12 @@ def run_subject_reference_audit(spark: SparkSession, location: str) -> DataFrame
     return AU.subject_reference_audit(result.tables, erased, resolve_rules(result.tables.keys()))
 
 
+@job
 def run_residual_personal_data(spark: SparkSession, location: str) -> DataFrame:
     return AU.residual_personal_data(_db(spark, location, ["patron"])["patron"])
 
 
+@job
 def run_deactivation_side_effects(spark: SparkSession, location: str) -> DataFrame:
     """Aged loan history for this round's subjects and for accounts erased
     before whose loans are still linked to them."""
@@ -432,6 +492,7 @@ def run_deactivation_side_effects(spark: SparkSession, location: str) -> DataFra
     return age_loan_history(db["patron"], db["circulation"], accounts)
 
 
+@job
 def run_purge_round(spark: SparkSession, location: str, target: str | None = None,
                     as_of: datetime = MIDYEAR_AS_OF, owner: int = MIDYEAR_OWNER,
                     stand_in: int = MIDYEAR_STAND_IN, resume: bool = False) -> DataFrame:
@@ -439,6 +500,7 @@ def run_purge_round(spark: SparkSession, location: str, target: str | None = Non
     return W.run_round(spark, location, target or new_work_dir(spark, "round"), as_of, owner, stand_in, resume).outcomes
 
 
+@job
 def run_next_purge_round(spark: SparkSession, location: str, target: str | None = None,
                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """A round in ``target/first`` and, a year later, the next one in ``target/second``."""
@@ -446,6 +508,7 @@ def run_next_purge_round(spark: SparkSession, location: str, target: str | None
     return W.two_rounds(spark, location, f"{root}/first", f"{root}/second", as_of, as_of.replace(year=as_of.year + 1))
 
 
+@job
 def run_save_aged_loans(spark: SparkSession, location: str) -> DataFrame:
     """The loans that an erasure deletes, as it saves them: without the people."""
     return _erase(spark, location).aged_loans
@@ -455,11 +518,13 @@ def _staged(db):
     return B.purge_bucket_items(db["user_bucket"], db["user_bucket_item"])
 
 
+@job
 def run_blocked_households(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, SUBJECT_TABLES)
     return A.blocked_households(db["patron"], _staged(db))
 
 
+@job
 def run_erase_whole_households(spark: SparkSession, location: str, target: str | None = None,
                                as_of: datetime = DEFAULT_AS_OF, stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
     """Erase households whose members are all staged, whom the address guard holds back."""
@@ -475,12 +540,14 @@ def run_erase_whole_households(spark: SparkSession, location: str, target: str |
     return outcomes
 
 
+@job
 def run_erased_people_in_text(spark: SparkSession, location: str) -> DataFrame:
     """Texts that still hold the e-mail address of someone whom this round erases."""
     db = _db(spark, location, SUBJECT_TABLES + ("patron_address", "bucket_review", "notification_output"))
     return people_in_texts(db, R.guarded_subjects(db).subjects)
 
 
+@job
 def run_library_review_sheets(spark: SparkSession, location: str, target: str | None = None,
                               snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One sheet per purge bucket, each in a folder of its own under ``target``."""
@@ -488,6 +555,7 @@ def run_library_review_sheets(spark: SparkSession, location: str, target: str |
     return write_sheets(sheets, target or new_work_dir(spark, "sheets"))
 
 
+@job
 def run_erase_on_request(spark: SparkSession, location: str, target: str | None = None, user_id: int | None = None,
                          as_of: datetime = DEFAULT_AS_OF, stand_in: int = DEFAULT_STAND_IN) -> DataFrame:
     """Erase one person between rounds; by default, the first whom a library's review added
@@ -501,6 +569,7 @@ def run_erase_on_request(spark: SparkSession, location: str, target: str | None
     return M.erase_person(spark, db, user_id, f"{root}/erased", as_of, stand_in)
 
 
+@job
 def run_notification_output_retention(spark: SparkSession, location: str, target: str | None = None,
                                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Let go of generated notices that are five years old, by whole months."""
@@ -512,20 +581,24 @@ def run_notification_output_retention(spark: SparkSession, location: str, target
 
 # Sources and rule planning
 
+@job
 def run_load_tables(spark: SparkSession, location: str) -> DataFrame:
     return table_inventory(_db(spark, location, LIBRARY_TABLES))
 
 
+@job
 def run_resolve_rule_tables(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, _PURGE_TABLES)
     return rules_frame(spark, resolve_rules(db.keys()))
 
 
+@job
 def run_write_snapshot(spark: SparkSession, location: str) -> DataFrame:
     db = _db(spark, location, LIBRARY_TABLES)
     return write_snapshot(spark, db, new_work_dir(spark, "snapshot"))
 
 
+@job
 def run_activity_blocklist_stream(spark: SparkSession, location: str) -> DataFrame:
     from lethe.streaming.blocklist import activity_blocklist
     return activity_blocklist(spark, location, new_work_dir(spark, "blocklist"))

@@ -1,14 +1,18 @@
 """Reading the library tables and checking the columns that jobs rely on.
 
 A database is a plain ``dict`` from table name to DataFrame.  Tables are read
-as stored: no trimming, case folding or de-duplication.  Only the columns a job
-names are checked; any other column passes through with its type.
+as stored: no trimming, case folding or de-duplication.  Which columns a job needs
+is not listed anywhere: Spark finds out as it analyses the job's plan, and
+:func:`job` adds the table's name to what it reports.  So a table may lack any
+column that the job at hand does not use.
 """
 
 from __future__ import annotations
 
-from typing import Iterable, Mapping
+import functools
+from typing import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +38,7 @@ _FAMILIES = {
     DEC: (T.DecimalType, T.LongType, T.IntegerType),
 }
 
-# The stored library tables and the columns the jobs read from each.
+# The stored tables, and the columns that some job reads from each.
 TABLE_COLUMNS: dict[str, dict[str, str]] = {
     "org_unit": {"id": ID, "parent_ou": ID, "shortname": STR, "name": STR},
     "grp_tree": {"id": ID, "parent": ID},
@@ -53,19 +57,23 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
         "pref_prefix": STR, "pref_first_given_name": STR, "pref_second_given_name": STR,
         "pref_family_name": STR, "pref_suffix": STR, "name_keywords": STR,
     },
-    "patron_address": {"id": ID, "usr": ID, "replaces": ID},
+    "patron_address": {"id": ID, "usr": ID, "replaces": ID, "post_code": STR},
     "asset_copy": {"id": ID, "status": INT, "creator": ID, "editor": ID},
     "circulation": {"id": ID, "usr": ID, "target_copy": ID, "circ_staff": ID,
-                    "checkin_staff": ID, "xact_finish": TS},
+                    "checkin_staff": ID, "xact_start": TS, "xact_finish": TS, "circ_lib": ID,
+                    "checkin_time": TS},
     "hold_request": {"id": ID, "usr": ID, "request_time": TS, "requestor": ID,
                      "fulfillment_staff": ID, "canceled_by": ID},
-    "billable_xact": {"id": ID, "usr": ID, "xact_finish": TS},
-    "user_bucket": {"id": ID, "owner": ID, "name": STR, "owning_lib": ID},
+    "billable_xact": {"id": ID, "usr": ID, "xact_start": TS, "xact_finish": TS},
+    "user_bucket": {"id": ID, "owner": ID, "name": STR, "owning_lib": ID,
+                    "description": STR},
     "user_bucket_item": {"id": ID, "bucket": ID, "target_user": ID},
-    "bucket_review": {"id": ID, "bucket": ID, "target_user": ID, "decision": STR},
+    "bucket_review": {"id": ID, "bucket": ID, "target_user": ID, "decision": STR,
+                      "decided_at": TS, "note": STR},
+    "notification_output": {"id": ID, "usr": ID, "create_time": TS, "data": STR},
 }
 
-LIBRARY_TABLES = tuple(TABLE_COLUMNS)
+LIBRARY_TABLES = tuple(name for name in TABLE_COLUMNS if name != "notification_output")
 
 # Tables each job reads.
 ELIGIBILITY_TABLES = ("patron", "grp_tree", "org_unit", "asset_copy", "circulation",
@@ -81,23 +89,42 @@ class SchemaError(ValueError):
     """A table a job needs is missing, or lacks a column, or holds it mistyped."""
 
 
-def check_columns(name: str, df: DataFrame, required: Mapping[str, str]) -> None:
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    for column, family in required.items():
-        if column not in fields:
-            raise SchemaError(f"table {name}: missing column {column}")
-        if not isinstance(fields[column], _FAMILIES[family]):
-            raise SchemaError(
-                f"table {name}: column {column} has type {fields[column].simpleString()}, "
-                f"expected {family}")
-
-
 def check_db(db: Mapping[str, DataFrame], names: Iterable[str]) -> None:
-    """Fail with the table and column named when a job's input is unusable."""
+    """Fail with the table named that is absent, or the column that is mistyped."""
     for name in names:
         if name not in db:
             raise SchemaError(f"table {name}: not present")
-        check_columns(name, db[name], TABLE_COLUMNS.get(name, {}))
+        for field in db[name].schema.fields:
+            family = TABLE_COLUMNS.get(name, {}).get(field.name)
+            if family and not isinstance(field.dataType, _FAMILIES[family]):
+                raise SchemaError(f"table {name}: column {field.name} has type {field.dataType.simpleString()}, "
+                                  f"expected {family}")
+
+
+def _missing_column(error: AnalysisException) -> str | None:
+    """The column that an analysis error says a plan uses but does not have."""
+    if "UNRESOLVED" not in (error.getCondition() or "") and "colName" not in (error.getMessageParameters() or {}):
+        return None
+    found = error.getMessageParameters()
+    return (found.get("objectName") or found.get("colName") or "").split(".")[-1].strip("`") or None
+
+
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job over a folder of tables name the table of a column that it misses."""
+    @functools.wraps(run)
+    def named(spark: SparkSession, location: str, *args, **options) -> DataFrame:
+        try:
+            return run(spark, location, *args, **options)
+        except AnalysisException as error:
+            column = _missing_column(error)
+            stored = locate_tables(spark, location).files
+            short = [name for name, columns in TABLE_COLUMNS.items() if column in columns and name in stored
+                     and column not in read_files(spark, stored[name]).columns]
+            if not short:
+                raise
+            raise SchemaError(f"table {' or '.join(short)}: missing column {column}") from error
+
+    return named
 
 
 def table_path(location: str, name: str) -> str:

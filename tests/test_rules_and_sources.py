@@ -1,13 +1,18 @@
 """The erasure rule catalog, rule planning over the tables present, and the
 column checks of table loading."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from lethe.operators import erasure as P
+from lethe.plans import queries as Q
 from lethe.plans.rules import RULES, MissingTableError, resolve_rules
 from lethe.sources.tables import SchemaError, check_db, load_tables
 
+from helpers import spark_rows
+
 
 def test_catalog_has_every_statement():
     actions = [r.action for r in RULES]
@@ -55,13 +60,32 @@ def test_column_checks_name_table_and_column(spark, tmp_path):
     bad = spark.createDataFrame([(1, "x")], "id BIGINT, parent STRING")
     with pytest.raises(SchemaError, match="grp_tree: column parent"):
         check_db({"grp_tree": bad}, ["grp_tree"])
-    missing = spark.createDataFrame([(1,)], "id BIGINT")
-    with pytest.raises(SchemaError, match="grp_tree: missing column parent"):
-        check_db({"grp_tree": missing}, ["grp_tree"])
     with pytest.raises(SchemaError, match="org_unit: not present"):
         load_tables(spark, str(tmp_path), ["org_unit"])
 
 
+USED = [("eligible_patrons", "patron", "deleted"), ("eligible_patrons", "circulation", "target_copy"),
+        ("review_round", "bucket_review", "decided_at"), ("library_review_sheets", "org_unit", "name"),
+        ("blocked_households", "patron", "billing_address"), ("purge_worklist", "user_bucket", "name")]
+
+
+@pytest.mark.parametrize("name,table,column", USED)
+def test_a_job_needs_only_the_columns_that_it_uses(spark, library, tmp_path, name, table, column):
+    for stored in os.listdir(library):
+        if stored != f"{table}.parquet":
+            os.symlink(os.path.join(library, stored), tmp_path / stored)
+    job = getattr(Q, f"run_{name}")
+    whole = load_tables(spark, library, [table])[table]
+    unused = {"patron": "guardian", "circulation": "circ_lib", "bucket_review": "note", "org_unit": "parent_ou",
+              "user_bucket": "description"}[table]
+    stored = str(tmp_path / f"{table}.parquet")
+    whole.drop(unused).write.parquet(stored)
+    assert spark_rows(job(spark, str(tmp_path))) == spark_rows(job(spark, library))
+    whole.drop(column).write.mode("overwrite").parquet(stored)
+    with pytest.raises(SchemaError, match=f"table {table}: missing column {column}"):
+        job(spark, str(tmp_path))
+
+
 def test_loaded_tables_keep_repeats(spark, odd):
     db = load_tables(spark, odd, ["circulation"])
     circ = db["circulation"]
