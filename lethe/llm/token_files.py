@@ -122,7 +122,7 @@ def unpack(words: np.ndarray, blocks: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-_SEGMENT = ("file long, segment long, n_tokens long, doc_ids binary, lengths binary, "
+_SEGMENT = ("file long, segment long, n_tokens long, unnamed long, doc_ids binary, lengths binary, "
             "words binary, blocks binary")
 
 
@@ -130,8 +130,9 @@ def write_token_files(docs: DataFrame, target: str, vocabulary: str, end_id: int
     """Encode every whole text, end each document with ``end_id`` and write the
     ids to a new folder ``target`` in ascending doc_id order.
 
-    A null text is empty: its document holds the end id alone.  Rows that
-    repeat a doc_id are all written.  An empty table gives a folder without
+    A null text is empty: its document holds the end id alone.  Rows without a
+    doc_id come first; a segment counts them as unnamed.  Rows that repeat a doc_id
+    are all written.  An empty table gives a folder without
     segments.  Files hold consecutive ranges of doc_id, numbered in that order.
     """
 
@@ -148,8 +149,8 @@ def write_token_files(docs: DataFrame, target: str, vocabulary: str, end_id: int
                 words, blocks = pack(np.frombuffer(b"".join(ids), "<u4"))
                 yield pa.RecordBatch.from_pylist([{
                     "file": file, "segment": number, "n_tokens": int(lengths.sum()),
-                    "doc_ids": part.column("doc_id").to_numpy(zero_copy_only=False)
-                    .astype("<i8").tobytes(),
+                    "unnamed": part.column("doc_id").null_count,
+                    "doc_ids": part.column("doc_id").fill_null(0).to_numpy().astype("<i8").tobytes(),
                     "lengths": lengths.astype("<i8").tobytes(), "words": words.astype("<u8").tobytes(),
                     "blocks": blocks.astype("<i8").tobytes()}], _ARROW)
                 number += 1
@@ -160,7 +161,7 @@ def write_token_files(docs: DataFrame, target: str, vocabulary: str, end_id: int
 
 
 _ARROW = pa.schema([("file", pa.int64()), ("segment", pa.int64()), ("n_tokens", pa.int64()),
-                    ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary()),
+                    ("unnamed", pa.int64()), ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("words", pa.binary()),
                     ("blocks", pa.binary())])
 
 
@@ -196,12 +197,12 @@ def token_file_digest(spark: SparkSession, target: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(lengths), one["file"])),
                     pa.array(np.full(len(lengths), one["segment"])),
-                    pa.array(doc_ids), pa.array(ends - lengths), pa.array(lengths),
+                    pa.array(doc_ids, mask=np.arange(len(doc_ids)) < one["unnamed"]), pa.array(ends - lengths), pa.array(lengths),
                     pa.array([zlib.crc32(data[4 * (e - k):4 * e]) for e, k in
                               zip(ends.tolist(), lengths.tolist())], pa.int64())],
                     names=["_f", "_s", "doc_id", "_at", "n_tokens", "ids_crc32"])
 
-    docs = stored.select("file", "segment", "doc_ids", "lengths", "words", "blocks").mapInArrow(
+    docs = stored.select("file", "segment", "unnamed", "doc_ids", "lengths", "words", "blocks").mapInArrow(
         digest, "_f long, _s long, doc_id long, _at long, n_tokens long, ids_crc32 long")
     return (docs.join(starts, (F.col("_f") == F.col("file")) & (F.col("_s") == F.col("segment")))
             .select("doc_id", (F.col("start") + F.col("_at")).alias("start"), "n_tokens", "ids_crc32"))

@@ -47,12 +47,16 @@ class Encoder:
 
     @staticmethod
     def _parts(piece: str) -> list[str]:
-        """A piece cut after its letters and around a line end, where ids cannot join."""
+        """A piece cut after its letters and around a line end, where ids cannot join.
+
+        A letter may turn into one with a loose accent in lower case, which joins
+        punctuation after it, so the letters are judged in lower case too.
+        """
         line, feed, rest = piece.partition("\n")
         if feed and line.strip(START) and not line[-1].isspace() and rest and not rest[0].isspace():
             return [*Encoder._parts(line), START + "\n", *Encoder._parts(START + rest)]
         word = piece.rstrip(_PUNCTUATION)
-        if len(word) < len(piece) and word.removeprefix(START).isalpha():
+        if len(word) < len(piece) and word.removeprefix(START).lower().isalpha():
             return [word, START + piece[len(word):]]
         return [piece]
 

@@ -7,15 +7,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lethe.llm.packing import best_fit, configurations, pack_pieces, token_pieces
+from lethe.llm.tables import share_package
 from lethe.llm.token_files import pack, read_segments, token_file_digest, unpack, write_token_files
 from lethe.llm.tokens import encoder
 from lethe.session import new_work_dir
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-BITS = "ab'sé ² 3\n\t.,!_- Σς<|endoftext|>ll"
+BITS = "ab'sé ² 3\n\t.,!_- Σς<|endoftext|>llİI\u0307\u0301"
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=400, deadline=None)
 @given(st.text(alphabet=BITS, max_size=40) | st.text(max_size=20), st.sampled_from(NAMES))
 def test_pieces_give_the_ids_of_the_whole_text(vocabulary, text, name):
     want = encoder(vocabulary(name)).tokenizer.encode(text, add_special_tokens=False).ids
@@ -49,6 +50,16 @@ def test_token_files_hold_all_ids_in_order(spark, documents, vocabulary):
     assert (np.concatenate([read_segments(r.asDict())[2] for r in stored]) == np.concatenate([want[d] for d in sorted(want)])).all()
 
 
+def test_missing_and_very_large_ids_come_back_unchanged(spark, vocabulary):
+    share_package(spark)
+    ids = [None, 9007199254740993, -4, None, 7, 7, 2 ** 63 - 1]
+    target = new_work_dir(spark, "ids")
+    rows = [(doc, f"text {i}") for i, doc in enumerate(ids)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), target, vocabulary(NAMES[0]))
+    out = token_file_digest(spark, target).orderBy("start").collect()
+    assert [r["doc_id"] for r in out] == [None, None, -4, 7, 7, 9007199254740993, 2 ** 63 - 1]
+
+
 def test_no_token_files(spark, no_documents, vocabulary):
     target = new_work_dir(spark, "ids")
     write_token_files(no_documents, target, vocabulary(NAMES[0]))
