@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.llm import text as T
-from lethe.llm.tables import sized
+from lethe.llm.tables import keyed_rows, sized
 from lethe.session import checkpoint
 
 LENGTH = 100
@@ -105,6 +105,19 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return doc[new], start[new], start[last] - start[new] + 1
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, _doc): ``_doc`` is unique and follows doc_id.
+
+    That is doc_id itself, unless it is missing or repeated somewhere; then rows are
+    put in order and written with keys of their own.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    unclear = docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("_doc", F.col("doc_id"))
+    return keyed_rows(docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text"), "_doc")
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts
     earlier: in a document of smaller doc_id, or before in the same one.
@@ -112,11 +125,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Texts count as UTF-8 bytes; strings never cross documents, and are judged on the
     input.  Returns per row doc_id, n_bytes, n_removed, n_spans (maximal removed
     runs), kept_sha256 (of the bytes that stay) and kept (those bytes).  A null text
-    is empty; a null doc_id comes before all others.  Rows that repeat a doc_id are
-    no earlier copies of each other.
+    is empty.  Rows without a doc_id come before all others, and rows that share one
+    follow each other by their texts.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("_doc"))
+    docs = _placed(docs)
 
     def cut(batches):
         for batch in batches:
@@ -125,11 +137,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ids = batch.column("_doc").to_numpy()[chunk.first:chunk.first + chunk.texts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(ids[text]), pa.array(start.astype(np.int32)),
-                     pa.array(windows.astype(np.int32)), pa.array((content >> _U(32)).astype(np.uint32).view(np.int32))],
+                     pa.array(windows.astype(np.int32)), pa.array(content.view(np.int64))],
                     names=["key", "_doc", "start", "windows", "content"])
 
     found = docs.select("_doc", "text").mapInArrow(
-        cut, "key long, _doc long, start int, windows int, content int")
+        cut, "key long, _doc long, start int, windows int, content long")
     place = F.struct("_doc", "start")
     shared = checkpoint(found.groupBy("key").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"),

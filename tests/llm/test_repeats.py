@@ -31,5 +31,14 @@ def test_later_copies_go_and_first_stay(spark, documents, monkeypatch, hot):
     assert {d: (got[d], want[d]) for d in want if got[d] != want[d]} == {}
 
 
+def test_missing_and_repeated_ids(spark, documents):
+    line = " ".join(f"shared{i}" for i in range(40))
+    rows = [(None, "x" * 30), (None, line), (5, line + " one"), (5, "short"), (5, "zz " + line), (2, "own " * 9)]
+    out = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in out)
+    n = len(line)
+    assert found == [(0, 30, 0), (0, n, 0), (2, 36, 0), (5, 5, 0), (5, n + 3, n), (5, n + 4, n)]
+
+
 def test_no_documents(no_documents):
     assert repeats.remove_repeats(no_documents).count() == 0
