@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lethe.functions.components import connected_components
 from lethe.llm import text as T
 from lethe.llm.tables import keyed_rows, sized
+from lethe.llm.tokens import slices
 from lethe.session import checkpoint
 
 SHINGLE_WORDS = 5
@@ -151,8 +152,7 @@ def _per_text(docs: DataFrame, size: int, fields: str, make) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch):
                 columns = make(part.column("doc_id"), shingle_sets(part.column("text"), size))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
