@@ -109,3 +109,49 @@ def subject_reference_audit(db: Mapping[str, DataFrame], erased, rules: Iterable
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.filter(F.col("rows") > 0)
+
+
+def _compared(df: DataFrame, side: int, rules: list[Rule], subj, identity: bool) -> DataFrame:
+    """(row_id, side, mark, deletes, changes): a hash of each row, nulls included, and
+    whether it names a subject in a column whose rule deletes or changes it."""
+    columns = {a: [r.column for r in rules if r.action in actions] for a, actions in
+               (("deletes", ("delete",)), ("changes", ("reassign", "rename")))}
+    if identity:
+        columns["changes"].append(df.columns[0])
+    mark = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")
+    rows = df.select(F.col(df.columns[0]).cast("long").alias("row_id"), F.lit(side).alias("side"), mark.alias("mark"),
+                     *dict.fromkeys(columns["deletes"] + columns["changes"]))
+    if side > 0:  # only the rows before say what an erasure was to do with them
+        rows = _match_flags(rows, columns["deletes"] + columns["changes"], subj)
+    hit = lambda names: F.greatest(F.lit(False), F.lit(False), *[F.col(f"_hit_{c}") for c in names if side > 0])
+    return rows.select("row_id", "side", "mark", hit(columns["deletes"]).alias("deletes"),
+                       hit(columns["changes"]).alias("changes"))
+
+
+def round_change_log(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], erased,
+                     rules: Iterable[Rule], patron_table: str = "patron") -> DataFrame:
+    """Every row id whose rows differ between two snapshots, and whether the erasure of
+    ``erased`` explains it.
+
+    Rows of both snapshots are summed per id with opposite signs, so unchanged ones,
+    repeated rows included, cancel out in one aggregate without a join.  Columns:
+    table_name, row_id (the first column), change (deleted, added or changed), explained.
+    """
+    subj, out = as_subject_set(erased), None
+    by_table: dict[str, list[Rule]] = {}
+    for rule in rules:
+        by_table.setdefault(rule.table, []).append(rule)
+    for table, table_rules in by_table.items():
+        sides = [_compared(df[table], side, table_rules, subj, table == patron_table)
+                 for df, side in ((before, 1), (after, -1))]
+        rows = sides[0].unionByName(sides[1]).groupBy("row_id").agg(
+            F.count_if(F.col("side") > 0).alias("_old"), F.count_if(F.col("side") < 0).alias("_new"),
+            F.sum(F.col("mark") * F.col("side").cast("decimal(1,0)")).alias("_rest"),
+            F.max("deletes").alias("_deletes"), F.max("changes").alias("_changes"))
+        change = F.when(F.col("_new") == 0, "deleted").when(F.col("_old") == 0, "added").otherwise("changed")
+        part = rows.filter("_old <> _new OR _rest <> 0").select(
+            F.lit(table).alias("table_name"), "row_id", change.alias("change"),
+            F.when(F.col("_new") == 0, F.col("_deletes")).when(F.col("_old") == 0, F.lit(False))
+            .otherwise(F.col("_changes")).alias("explained"))
+        out = part if out is None else out.unionByName(part)
+    return out

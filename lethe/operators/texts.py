@@ -56,3 +56,31 @@ def people_in_texts(db: Mapping[str, DataFrame], people) -> DataFrame:
     split = free_texts(db).select("table_name", "column_name", "row_id", F.explode(pieces).alias("piece"))
     return (split.filter("piece <> ''").join(addresses, F.col("piece") == F.col("address"))
             .select("user_id", "table_name", "column_name", "row_id").distinct())
+
+
+def redacted_texts(db: Mapping[str, DataFrame], people) -> DataFrame:
+    """The texts that change when ``people``'s addresses are taken out: (table_name,
+    column_name, row_id, new_text).
+
+    A notice sent to one of them is overwritten as a whole.  In every other text each
+    mention becomes one word, and all else stays character by character.
+    """
+    subj = as_subject_set(people)
+    found = (people_in_texts(db, subj).join(addresses_of(db["patron"], subj), "user_id")
+             .groupBy("table_name", "column_name", "row_id").agg(F.collect_set("address").alias("_found")))
+    own = (db["notification_output"].join(subj.ids("_s"), F.col("usr") == F.col("_s"), "left_semi")
+           .filter(F.col("data").isNotNull() & (F.col("data") != REMOVED))
+           .select(F.lit("notification_output").alias("table_name"), F.lit("data").alias("column_name"),
+                   F.col("id").cast("long").alias("row_id"), F.lit(REMOVED).alias("new_text")))
+    key = ["table_name", "column_name", "row_id"]
+    # Pieces and the breaks between them, in turn; a piece keeps its full stops.
+    parts = F.regexp_extract_all("text", F.lit(f"([^{BREAKS}]+|[{BREAKS}]+)"), F.lit(1))
+
+    def redact(piece):
+        bare = F.rtrim(piece, F.lit("."))
+        stops = F.substring(piece, F.length(bare) + 1, F.length(piece))
+        return F.when(F.array_contains("_found", F.lower(bare)), F.concat(F.lit(REMOVED), stops)).otherwise(piece)
+
+    others = (free_texts(db).join(found, key).join(own, key, "left_anti")
+              .select(*key, F.array_join(F.transform(parts, redact), "").alias("new_text")))
+    return own.unionByName(others)

@@ -34,6 +34,7 @@ from lethe.operators.texts import people_in_texts
 from lethe.plans import erase as R
 from lethe.plans import monthly as M
 from lethe.plans import rounds as W
+from lethe.plans.redact import write_redacted
 from lethe.plans import staging as S
 from lethe.plans.rules import resolve_rules, ruled_tables, rules_frame
 from lethe.policy import DEFAULT_AS_OF, DEFAULT_STAND_IN
@@ -547,6 +548,29 @@ def run_erased_people_in_text(spark: SparkSession, location: str) -> DataFrame:
     return people_in_texts(db, R.guarded_subjects(db).subjects)
 
 
+@job
+def run_redact_erased_people(spark: SparkSession, location: str, target: str | None = None,
+                             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Erase this round's people, then take their addresses out of all texts as well.
+
+    The redacted tables go to ``target/redacted``, on top of the erasure in ``target/erased``.
+    """
+    root = target or new_work_dir(spark, "redaction")
+    erased = _erase(spark, location, f"{root}/erased", as_of=as_of).outcomes.filter("outcome = 'erased'")
+    people = SubjectSet.materialize(erased.select(F.col("user_id").alias("src_usr"),
+                                                  F.lit(DEFAULT_STAND_IN).alias("dest_usr")))
+    return write_redacted(spark, _db(spark, location, ["patron"])["patron"], f"{root}/erased", f"{root}/redacted", people)
+
+
+@job
+def run_round_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """Every row that this round's erasure deleted or changed, and whether it explains it."""
+    result, db = _erase(spark, location), _erasure_db(spark, location)
+    erased = result.outcomes.filter("outcome = 'erased'").select(
+        F.col("user_id").alias("src_usr"), F.lit(DEFAULT_STAND_IN).alias("dest_usr"))
+    return AU.round_change_log(db, result.tables, erased, resolve_rules(result.tables.keys()))
+
+
 @job
 def run_library_review_sheets(spark: SparkSession, location: str, target: str | None = None,
                               snapshot: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

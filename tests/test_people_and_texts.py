@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lethe.operators.addresses import blocked_households, household_outcomes
-from lethe.operators.texts import people_in_texts
+from lethe.operators.audit import round_change_log
+from lethe.operators.texts import people_in_texts, redacted_texts
 from lethe.plans import monthly as M
 from lethe.plans import queries as Q
+from lethe.plans.redact import with_free_names
+from lethe.plans.rules import resolve_rules
 from lethe.sources.snapshot import locate_tables
 from lethe.sources.tables import load_tables
 
@@ -117,3 +120,58 @@ def test_notices_go_when_they_are_five_years_old(spark, tmp_path):
     assert left.columns == ["id", "create_time"] and sorted(r["id"] for r in left.collect()) == [3, 4, 5, 6]
     none = Q.run_notification_output_retention(spark, str(source), str(tmp_path / "all"), as_of=ts(2040, 1, 1))
     assert none.agg(F.sum("notices_after")).first()[0] == 0
+
+
+def test_addresses_are_taken_out_of_all_texts(spark):
+    people = patrons(spark, [{"id": 1, "email": "Ann.Lee@x.test"}, {"id": 2}])
+    texts = [(1, 1, "Dear Ann"), (2, 2, "cc  <ANN.LEE@x.test>;\n ann.lee@x.test.. ok"), (3, None, "xann.lee@x.test"),
+             (4, 1, None), (5, 1, "purged"), (6, None, "ann.lee@x.test")]
+    buckets = [(1, 7, "for ann.lee@x.test", None), (2, 7, "for purged", "Ann.Lee@x.test, and all"), (3, 7, "for purged  ", None),
+               (4, 7, "for Ann.Lee@x.test", None), (5, 8, "for ann.lee@x.test", None), (6, 8, None, None)]
+    db = {"patron": people,
+          "notification_output": spark.createDataFrame(texts, "id BIGINT, usr BIGINT, data STRING"),
+          "bucket_review": spark.createDataFrame([(1, "(ann.lee@x.test)")], "id BIGINT, note STRING"),
+          "user_bucket": spark.createDataFrame(buckets, "id BIGINT, owner BIGINT, name STRING, description STRING")}
+    erased = spark.createDataFrame([(1, 9)], "src_usr BIGINT, dest_usr BIGINT")
+    got = {tuple(r)[:3]: r["new_text"] for r in with_free_names(redacted_texts(db, erased), db["user_bucket"]).collect()}
+    assert got == {
+        ("notification_output", "data", 1): "purged", ("notification_output", "data", 2): "cc  <purged>;\n purged.. ok",
+        ("notification_output", "data", 6): "purged", ("bucket_review", "note", 1): "(purged)",
+        ("user_bucket", "description", 2): "purged, and all", ("user_bucket", "name", 1): "for purged ",
+        ("user_bucket", "name", 4): "for purged   ", ("user_bucket", "name", 5): "for purged"}
+
+
+def test_redacted_tables_lie_on_top_of_the_erasure(spark, library, tmp_path):
+    for name in os.listdir(library):
+        os.symlink(os.path.join(library, name), tmp_path / name)
+    notices = [(1, 108, "copy to first@x.test", ts(2026, 1, 1)), (2, 108, "hello", ts(2026, 1, 1))]
+    spark.createDataFrame(notices, "id BIGINT, usr BIGINT, data STRING, create_time TIMESTAMP").write.parquet(
+        str(tmp_path / "notification_output.parquet"))
+    Q.run_stage_purge_candidates(spark, str(tmp_path), str(tmp_path / "staged"))
+    changed = Q.run_redact_erased_people(spark, str(tmp_path / "staged"), str(tmp_path / "out"))
+    assert spark_rows(changed) == [("bucket_review", "note", 2, "see purged."), ("notification_output", "data", 1, "copy to purged"),
+                                   ("user_bucket", "description", 11, "ask purged")]
+    after = load_tables(spark, str(tmp_path / "out" / "redacted"), ["notification_output", "user_bucket", "patron"])
+    assert spark_rows(after["notification_output"].select("id", "data")) == [(1, "copy to purged"), (2, "hello")]
+    assert after["patron"].filter("email = 'first@x.test'").count() == 0
+
+
+def test_every_change_of_an_erasure_is_explained_and_others_are_not(spark):
+    holds = [(1, 10, 10), (2, 9, 10), (3, 9, 9), (3, 9, 9), (4, 9, None), (5, 9, 9)]
+    later = [(2, 9, 1), (3, 9, 9), (4, None, 9), (6, 9, 9)]
+    schema = "id BIGINT, usr BIGINT, requestor BIGINT"
+    rules = [r for r in resolve_rules(["hold_request"]) if r.column in ("usr", "requestor")]
+    log = round_change_log({"hold_request": spark.createDataFrame(holds, schema)},
+                           {"hold_request": spark.createDataFrame(later, schema)},
+                           spark.createDataFrame([(10, 1)], "src_usr BIGINT, dest_usr BIGINT"), rules)
+    assert spark_rows(log) == [("hold_request", 1, "deleted", True), ("hold_request", 2, "changed", True),
+                               ("hold_request", 3, "changed", False), ("hold_request", 4, "changed", False),
+                               ("hold_request", 5, "deleted", False), ("hold_request", 6, "added", False)]
+
+
+def test_change_log_of_a_whole_erasure(spark, library, tmp_path):
+    Q.run_stage_purge_candidates(spark, library, str(tmp_path / "staged"))
+    log = Q.run_round_change_log(spark, str(tmp_path / "staged"))
+    assert log.filter("NOT explained").count() == 0
+    assert {(r["row_id"], r["change"]) for r in log.filter("table_name = 'patron'").collect()} == {
+        (101, "changed"), (102, "changed"), (111, "changed")}
