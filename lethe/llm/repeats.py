@@ -8,8 +8,10 @@ One suffix array over a whole corpus has no place on a cluster, so suffixes are
 first brought together by content.  A window of :data:`LENGTH` bytes belongs to
 the smallest hash among its short substrings; equal windows have the same one.
 Neighbouring windows mostly share it and travel as one snippet.  Snippets alone
-with their hash have no earlier copy, and snippets all alike need no look inside;
-only the others are put in suffix order.
+with their hash have no earlier copy, and of snippets that are equal as a whole
+only the first can hold anything new.  Where one hash has several different ones,
+these are put in suffix order, and the nearest earlier positions on both sides of
+a suffix give its longest previous factor.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ from lethe.session import checkpoint
 
 LENGTH = 100
 GRAM = 32
-GROUP_BYTES = 1 << 22     # snippets that one suffix order holds, unless one hash has more
-HOT_SNIPPETS = 20_000     # with one hash; beyond, single windows are shuffled
+GROUP_BYTES = 1 << 21     # snippets that one suffix order holds, unless one hash has more
+HOT_SNIPPETS = 20_000     # different ones with one hash; beyond, single windows are shuffled
+LOOKUP_ROWS = 4_000_000   # hashes, or marks of a few bytes, that are sent to every executor
 _U = np.uint64
 
 
@@ -66,34 +69,61 @@ def snippets(chunk: T.Chunk, length: int = LENGTH, gram: int = GRAM):
     return least[start], text, start - chunk.offsets[text], end - start, T.range_hash(sums, start, end + length - 1)
 
 
-def first_copies(contents: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int = LENGTH):
+def smaller_before(values: np.ndarray) -> np.ndarray:
+    """For each entry, where the nearest smaller one before it is, or -1."""
+    least, width = [values], 1
+    while 2 * width < len(values):
+        # The minimum of the ``2 * width`` entries that end at each place.
+        last = least[-1].copy()
+        last[width:] = np.minimum(last[width:], least[-1][:-width])
+        least.append(last)
+        width *= 2
+    at = np.arange(len(values)) - 1
+    for level in reversed(range(len(least))):
+        larger = (at >= 0) & (least[level][at] > values)
+        at = np.where(larger, np.maximum(at - (1 << level), -1), at)
+    return at
+
+
+def previous_factors(contents: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int = LENGTH):
     """For every window in ``contents``, placed at (doc, start + offset): its place,
-    and whether no equal window has an earlier one.
+    and how many of its bytes, up to ``length``, also start at an earlier place.
 
-    Ranks of ever longer prefixes give the suffix order up to ``length`` bytes, ties
-    in text order.  There the nearest smaller position shares ``length`` bytes with
-    a suffix exactly when the one before it in order does.
+    Ranks of ever longer prefixes give the suffix order.  Of all earlier places, the
+    nearest in that order, before or after a suffix, shares most bytes with it.
     """
-    data = np.frombuffer(b"".join(contents), np.uint8)
+    rank = np.frombuffer(b"".join(contents), np.uint8).astype(np.int64)
     sizes = np.array([len(c) for c in contents])
-    rank = data.astype(np.int64)
-    reach = 1
+    ranks, reach = [(1, rank.astype(np.int32))], 1
     while reach < length:
         step = min(reach, length - reach)
         pair = rank[:len(rank) - step] * (int(rank.max()) + 1) + rank[step:]
         rank = np.unique(pair, return_inverse=True)[1]
         reach += step
-    owner = np.repeat(np.arange(len(sizes)), sizes - length + 1)
-    first = np.cumsum(sizes) - sizes
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
-    rank, doc, start = rank[first[owner] + offset], docs[owner], starts[owner] + offset
-    order = np.lexsort((start, doc, rank))
-    same = np.concatenate([[False], rank[order][1:] == rank[order][:-1]])
-    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    lead = order[head]
-    kept = np.empty(len(order), bool)
-    kept[order] = (doc[order] == doc[lead]) & (start[order] == start[lead])
-    return doc, start, kept
+        if step == reach - step:
+            ranks.append((reach, rank.astype(np.int32)))
+    windows = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), windows)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = (np.cumsum(sizes) - sizes)[owner] + offset
+    doc, start = docs[owner], starts[owner] + offset
+    place = np.empty(len(at), np.int32)
+    place[np.lexsort((start, doc))] = np.arange(len(at))
+    order = np.lexsort((place, rank[at]))
+    ordered, sites = place[order], at[order]
+    before = smaller_before(ordered)
+    after = len(ordered) - 1 - smaller_before(ordered[::-1])[::-1]
+    factor = np.zeros(len(at), np.int64)
+    for near in (before, after):
+        mine = np.flatnonzero((near >= 0) & (near < len(ordered)))
+        a, b = sites[mine], sites[near[mine]]
+        shared = np.zeros(len(mine), np.int64)
+        for size, level in reversed(ranks):
+            fits = np.flatnonzero(shared + size <= length)
+            equal = fits[level[a[fits] + shared[fits]] == level[b[fits] + shared[fits]]]
+            shared[equal] += size
+        factor[order[mine]] = np.maximum(factor[order[mine]], shared)
+    return doc, start, factor
 
 
 def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,26 +172,48 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = docs.select("_doc", "text").mapInArrow(
         cut, "key long, _doc long, start int, windows int, content long")
-    place = F.struct("_doc", "start")
-    shared = checkpoint(found.groupBy("key").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"),
-        (F.min("content") == F.max("content")).alias("alike")).filter("first <> last")
-        .select(F.col("key"), "first", "n", "alike"))
-    marks = checkpoint(found.join(sized(shared), "key").select(
-        "_doc", "start", "windows", "key", "alike", "n", (place == F.col("first")).alias("is_first")))
-
-    mixed = (marks.filter("NOT alike").groupBy("_doc")
+    shared = checkpoint(found.groupBy("key").count().filter("count > 1").select("key"))
+    marks = checkpoint(found.join(sized(shared, LOOKUP_ROWS), "key"))
+    firsts = checkpoint(marks.groupBy("key", "content", "windows").agg(F.min(F.struct("_doc", "start")).alias("first"))
+                        .select("key", "first._doc", "first.start", "windows"))
+    several = checkpoint(firsts.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    firsts = checkpoint(firsts.join(sized(several, LOOKUP_ROWS), "key", "left"))
+
+    mixed = (firsts.filter("n IS NOT NULL").groupBy("_doc")
              .agg(F.collect_list(F.struct("key", "start", "windows", "n")).alias("_marks")))
-    mixed = sized(checkpoint(mixed), 4_000_000, "_marks")
+    mixed = sized(checkpoint(mixed), LOOKUP_ROWS, "_marks")
     inside = docs.join(mixed, "_doc").select("_doc", "text", "_marks")
     hot = F.filter("_marks", lambda m: m["n"] > HOT_SNIPPETS)
-    kept = (marks.filter("alike AND is_first").select("_doc", "start", "windows")
+    kept = (firsts.filter("n IS NULL").select("_doc", "start", "windows")
             .unionByName(_in_suffix_order(inside.withColumn("_marks", F.filter("_marks", lambda m: m["n"] <= HOT_SNIPPETS)), length))
             .unionByName(_by_window(inside.withColumn("_marks", hot).filter(F.size("_marks") > 0), length)))
-    kept = kept.groupBy("_doc").agg(F.collect_list(F.struct("start", "windows")).alias("_kept"))
-    seen = marks.groupBy("_doc").agg(F.collect_list(F.struct("start", "windows")).alias("_seen"))
-    spans = sized(checkpoint(seen.join(kept, "_doc", "left")), 4_000_000, "_seen")
-    return _remove(docs.join(spans, "_doc", "left"), length)
+    again = sized(checkpoint(_repeated(marks, kept)), LOOKUP_ROWS, "_again")
+    return _remove(docs.join(again, "_doc", "left"), length)
+
+
+def _repeated(marks: DataFrame, kept: DataFrame) -> DataFrame:
+    """(_doc, _again): runs of windows that are marked but not kept, in order."""
+
+    def merge(batches):
+        for batch in batches:
+            lists = batch.column("_marks")
+            doc = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            start, windows, step = (c.to_numpy().astype(np.int64) for c in lists.flatten().flatten())
+            at, where = np.unique(np.concatenate([doc << 32 | start, doc << 32 | start + windows]), return_inverse=True)
+            inside = np.cumsum(np.bincount(where, np.concatenate([step, -step]), len(at))) > 0
+            edge = np.flatnonzero(np.diff(inside, prepend=False))
+            first, last = at[edge[::2]], at[edge[1::2]]
+            runs = pa.StructArray.from_arrays([pa.array((first & 0xFFFFFFFF).astype(np.int32)),
+                                               pa.array((last - first).astype(np.int32))], names=["start", "windows"])
+            cuts = np.searchsorted(first >> 32, np.arange(len(lists) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("_doc"), pa.ListArray.from_arrays(cuts, runs)],
+                                             names=["_doc", "_again"])
+
+    steps = (marks.select("_doc", "start", "windows", F.lit(1).alias("step"))
+             .unionByName(kept.withColumn("step", F.lit(-1))))
+    return (steps.groupBy("_doc").agg(F.collect_list(F.struct("start", "windows", "step")).alias("_marks"))
+            .mapInArrow(merge, "_doc long, _again array<struct<start: int, windows: int>>")
+            .filter(F.size("_again") > 0))
 
 
 def _contents(batch: pa.RecordBatch, length: int):
@@ -182,7 +234,7 @@ def _kept_batch(doc, start) -> pa.RecordBatch:
 
 
 def _in_suffix_order(inside: DataFrame, length: int) -> DataFrame:
-    """First copies among the windows of marked snippets, hash by hash."""
+    """Windows of marked snippets whose longest previous factor is shorter, hash by hash."""
 
     def take(batches):
         for batch in batches:
@@ -196,24 +248,23 @@ def _in_suffix_order(inside: DataFrame, length: int) -> DataFrame:
     def order(batches):
         keys, held, size = [], [], 0
         for batch in batches:
-            for key, data, first in zip(*(batch.column(c).to_pylist() for c in ("key", "data", "first"))):
+            for key, doc, start, data in zip(*(c.to_pylist() for c in batch.columns)):
                 if size >= GROUP_BYTES and keys[-1] != key:
                     yield settle(held)
                     keys, held, size = [], [], 0
                 keys.append(key)
-                held.append((data, first["_doc"], first["start"]))
+                held.append((data, doc, start))
                 size += len(data)
         if held:
             yield settle(held)
 
     def settle(held):
         data, doc, start = zip(*held)
-        doc, start, kept = first_copies(list(data), np.array(doc), np.array(start), length)
-        return _kept_batch(doc[kept], start[kept])
+        doc, start, factor = previous_factors(list(data), np.array(doc), np.array(start), length)
+        return _kept_batch(doc[factor < length], start[factor < length])
 
     snips = inside.mapInArrow(take, "key long, _doc long, start int, data binary")
-    return (snips.groupBy("key", "data").agg(F.min(F.struct("_doc", "start")).alias("first"))
-            .repartition("key").sortWithinPartitions("key").mapInArrow(order, _FOUND))
+    return snips.repartition("key").sortWithinPartitions("key").mapInArrow(order, _FOUND)
 
 
 def _by_window(inside: DataFrame, length: int) -> DataFrame:
@@ -243,28 +294,20 @@ def _remove(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
-                for doc, text, seen, kept in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "_seen", "_kept"))):
+                for doc, text, again in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "_again"))):
                     data = (text or "").encode()
-                    spans = 0
-                    left = data
-                    if seen:
-                        again = np.zeros(len(data), bool)
-                        for m in seen:
-                            again[m["start"]:m["start"] + m["windows"]] = True
-                        for m in kept or ():
-                            again[m["start"]:m["start"] + m["windows"]] = False
-                        change = np.zeros(len(data) + length, np.int32)
-                        starts = np.flatnonzero(again)
-                        change[starts] += 1
-                        change[starts + length] -= 1
-                        gone = np.cumsum(change[:len(data)]) > 0
-                        spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                        left = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                    left, end, spans = [], 0, 0
+                    for m in again or ():
+                        if m["start"] > end or not spans:
+                            left.append(data[end:m["start"]])
+                            spans += 1
+                        end = m["start"] + m["windows"] + length - 1
+                    left = b"".join(left) + data[end:]
                     rows.append((doc, len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest(), left))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in rows], t) for i, t in enumerate(
                         (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return docs.select("doc_id", "text", "_seen", "_kept").mapInArrow(
+    return docs.select("doc_id", "text", "_again").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

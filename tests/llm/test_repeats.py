@@ -1,5 +1,7 @@
 import hashlib
+import os
 
+import numpy as np
 import pytest
 
 from lethe.llm import repeats
@@ -31,6 +33,18 @@ def test_later_copies_go_and_first_stay(spark, documents, monkeypatch, hot):
     assert {d: (got[d], want[d]) for d in want if got[d] != want[d]} == {}
 
 
+def test_previous_factors_are_the_longest_earlier_matches():
+    rng = np.random.default_rng(3)
+    contents = [bytes(rng.choice(list(b"ab"), n).tolist()) for n in (12, 30, 12, 45, 13)] + [b"a" * 25]
+    contents.append(contents[1])
+    docs, starts = np.array([5, 2, 9, 2, 7, 1, 8]), np.array([0, 60, 3, 10, 0, 4, 2])
+    doc, start, factor = repeats.previous_factors(contents, docs, starts, 12)
+    windows = {(d, s + i): c[i:i + 12] for c, d, s in zip(contents, docs, starts) for i in range(len(c) - 11)}
+    want = {at: max((len(os.path.commonprefix([w, windows[other]])) for other in windows if other < at), default=0)
+            for at, w in windows.items()}
+    assert dict(zip(zip(doc, start), factor)) == want
+
+
 def test_missing_and_repeated_ids(spark, documents):
     line = " ".join(f"shared{i}" for i in range(40))
     rows = [(None, "x" * 30), (None, line), (5, line + " one"), (5, "short"), (5, "zz " + line), (2, "own " * 9)]
