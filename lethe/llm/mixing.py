@@ -15,7 +15,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lethe.llm.tables import running_total
+from lethe.llm.tables import running_total, sized
 from lethe.session import checkpoint
 
 WEIGHTS = (3, 1, 2)
@@ -51,8 +51,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fracti
     Returns doc_id, size (words in the text), source_size, target (of the
     document's source) and taken: the size times the number of passes that
     reached the document.  Columns named in ``keep`` pass through and break ties.
-    Whole documents are taken, so a source's sum differs from its target by less
-    than its largest document.
+    Whole documents are taken in order of their finish time until the budget, the
+    sum of all targets, is used up.  So a source's sum misses its target by about
+    one document, its own largest or its share of the others' largest.
 
     Sources weigh ``weights`` in code-point order, null last.  A null or empty
     text has size 0 and is never taken.  Each row counts by itself, also where
@@ -60,6 +61,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fracti
     agree.  An empty table gives an empty result.
     """
     rows = checkpoint(docs.select(
+        F.monotonically_increasing_id().alias("_id"),
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(TOKEN)), F.lit(0)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 33).alias("_turn"), *keep))
@@ -67,19 +69,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: Fracti
     sums = sorted(((r["source"], r["size"], r["n"]) for r in
                    rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()),
                   key=lambda s: (s[0] is None, s[0] or ""))
-    targets = source_targets([s[1] for s in sums], weights, share, passes)
+    targets, count = source_targets([s[1] for s in sums], weights, share, passes), sum(s[2] for s in sums)
     spark = docs.sparkSession
     table = spark.createDataFrame(
         [(name, size, float(t), i) for i, ((name, size, _), t) in enumerate(zip(sums, targets))],
         "_source string, source_size long, target double, _flow int")
-    rows = (rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "size", "source_size", "target", "_flow", "_turn", *keep))
-    queued = running_total(rows, "_flow", ["_turn", "doc_id", "size", *keep], "size", "_before",
-                           rows=sum(s[2] for s in sums))
-    served = F.lit(0).cast("long")
-    for turn in range(passes):
-        # A document is served if its middle comes before the target is reached.
-        middle = F.lit(turn) * F.col("source_size") + F.col("_before") + F.col("size") / 2.0
-        finish = middle / F.col("target")
-        served = served + F.when((F.col("size") > 0) & (finish < 1.0), F.col("size")).otherwise(F.lit(0))
-    return queued.select("doc_id", "size", "source_size", "target", served.alias("taken"), *keep)
+    rows = (rows.join(sized(table), F.col("source").eqNullSafe(F.col("_source")))
+            .select("_id", "doc_id", "size", "source_size", "target", "_flow", "_turn", *keep))
+    queued = checkpoint(running_total(rows, "_flow", ["_turn", "doc_id", "size", *keep], "size", "_before", rows=count))
+
+    finish = (F.col("_pass") * F.col("source_size") + F.col("_before") + F.col("size")) / F.col("target")
+    served = (queued.filter("size > 0 AND target > 0")
+              .select("_id", "size", "source_size", "target", "_flow", "_before",
+                      F.explode(F.sequence(F.lit(0), F.lit(passes - 1))).alias("_pass"))
+              .select("_id", "size", "_flow", finish.alias("_finish"), F.lit(0).alias("_mix"))
+              # Finish times have no upper end; this keeps their order within the range that totals are cut by.
+              .withColumn("_range", F.floor(F.col("_finish") / (F.col("_finish") + 1) * (2 ** 31 - 1))))
+    mix = running_total(served, "_mix", ["_range", "_finish", "_flow"], "size", "_used", rows=passes * count)
+    # A document is in the mix if its middle comes before the end of the budget.
+    taken = (mix.filter(F.col("_used") + F.col("size") / 2 < float(sum(targets)))
+             .groupBy(F.col("_id").alias("_of")).agg(F.sum("size").alias("taken")))
+    return queued.join(taken, F.col("_id") == F.col("_of"), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), *keep)
