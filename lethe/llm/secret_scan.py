@@ -2,12 +2,13 @@
 
 A string drawn at random in some encoding uses its alphabet evenly, changes
 between the lower and upper half of the alphabet as often as chance has it, and
-shows no correlation between neighbours.  Written language, identifiers and
-padding fail at least one of these tests.  Strings are tested against the
-hypothesis that they are random; those for which it holds are reported.  The
-false-discovery rate is controlled over all strings of similar length, so of the
-strings set aside as not random, few were.  Strings too short for the tests to
-tell are left to the known forms.
+shows no correlation between neighbours.  Strings that fail these tests are not
+random.  Short identifiers made of words may pass them by luck, so what passes is
+also weighed against ordinary identifiers: how much likelier is the string as a
+random one than as words, written with the letter pairs of the corpus?  This ratio
+grows with the length.  Over all strings of similar length it bounds the share of
+false reports by the procedure of Benjamini and Hochberg for such ratios
+(e-values), however the strings depend on each other.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lethe.llm import text as T
 from lethe.llm.tokens import slices, texts
 from lethe.session import checkpoint
 
-RATE = 0.01      # false-discovery rate among strings set aside
+RATE = 0.01      # false-discovery rate among reported strings
+LEVEL = 0.01     # of random strings, so many may fail the battery
 SHORTEST = 24    # characters a string needs for the tests
-BINS = 200       # resolution of the p-values, in tenths of a power of e
+BINS = 200       # the highest power of e that ratios are told apart by
 KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -104,6 +107,60 @@ def randomness(value: str, encoding: str) -> float:
     return -half + math.log1p(half + half * half / 2)
 
 
+def count_letters(docs: DataFrame) -> np.ndarray:
+    """How often each letter (column) follows each other one, or starts a word (last
+    row), in words of ASCII letters without a digit beside them; letter case aside."""
+
+    def count(batches):
+        for batch in batches:
+            for chunk in T.chunks(batch.column("text")):
+                data = np.insert(T.LOWER[chunk.data], chunk.offsets, 32)
+                letter = (data >= 97) & (data <= 122)
+                edge = np.flatnonzero(letter[1:] != letter[:-1])
+                first, last = edge[::2] + 1, edge[1::2] + 1
+                digit = (data >= 48) & (data <= 57)
+                plain = ~digit[first - 1] & ~digit[last]
+                inside = np.zeros(len(data), np.int8)
+                inside[first[plain]], inside[last[plain]] = 1, -1
+                at = np.flatnonzero(np.cumsum(inside, dtype=np.int8))
+                before = np.where(letter[at - 1], data[at - 1].astype(np.int64) - 97, 26)
+                n = np.bincount(before * 26 + data[at] - 97, minlength=27 * 26)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], names=["pair", "n"])
+
+    pairs = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = np.zeros(27 * 26)
+    for row in pairs.collect():  # one row for each pair of letters
+        counts[row["pair"]] = row["n"]
+    return counts.reshape(27, 26)
+
+
+def letter_model(counts: np.ndarray) -> np.ndarray:
+    """Natural logarithms of each letter's chance after another; what was hardly
+    seen leans on how frequent the letter is."""
+    single = (counts.sum(axis=0) + 1) / (counts.sum() + 26)
+    return np.log((counts + 26 * single) / (counts.sum(axis=1, keepdims=True) + 26))
+
+
+def evidence(value: str, encoding: str, letters: np.ndarray) -> float:
+    """The natural logarithm of how much likelier ``value`` is at random than as words.
+
+    Words keep to lower case, upper case, digits or joining signs for as long as
+    the string itself does on average; a capital after a small letter starts one.
+    """
+    x = np.frombuffer(value.encode(), np.uint8).astype(np.int64)
+    kind = np.select([x >= 97, (x >= 65) & (x <= 90), (x >= 48) & (x <= 57)], [0, 1, 2], 3)
+    changes = int((kind[1:] != kind[:-1]).sum())
+    stays = len(x) - 1 - changes
+    ordinary = (math.lgamma(changes + 1) + math.lgamma(stays + 1) - math.lgamma(len(x) + 1)
+                - changes * math.log(3) - math.log(4))
+    ordinary -= int((kind == 2).sum()) * math.log(10) + int((kind == 3).sum()) * math.log(4)
+    at = np.flatnonzero(kind < 2)
+    letter, before = (x[at] | 32) - 97, np.maximum(at - 1, 0)
+    joined = (at > 0) & (kind[before] < 2) & ~((kind[before] == 0) & (kind[at] == 1))
+    ordinary += float(letters[np.where(joined, (x[before] | 32) - 97, 26), letter].sum())
+    return -len(x) * math.log(len(ENCODINGS[encoding])) - math.log(len(ENCODINGS)) - ordinary
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """Known forms: assignments to a secret's name, access key ids, long hexadecimal runs."""
     found = []
@@ -123,8 +180,9 @@ def _length_band(n: int) -> int:
     return n.bit_length()
 
 
-def scan_documents(docs: DataFrame) -> DataFrame:
-    """Known forms per row, and every further string that the tests apply to."""
+def scan_documents(docs: DataFrame, letters: np.ndarray) -> DataFrame:
+    """Known forms per row, and every further string that the tests apply to, with
+    its evidence; that is 0 if the battery finds the string not random."""
 
     def scan(batches):
         for batch in batches:
@@ -137,8 +195,10 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                         for start, value, encoding in encoded_parts(m[0], m.start()):
                             end = start + len(value)
                             if not any(s < end and start < e for s, e, _ in base):
-                                p = max(-BINS, math.floor(randomness(value, encoding) * 10))
-                                strings.append({"start": start, "end": end, "band": _length_band(len(value)), "p": p})
+                                random = randomness(value, encoding) >= math.log(LEVEL)
+                                weight = math.floor(evidence(value, encoding, letters)) if random else 0
+                                strings.append({"start": start, "end": end, "band": _length_band(len(value)),
+                                                "evidence": min(max(weight, 0), BINS)})
                     kinds = [s[2] for s in base]
                     written = _write(base)
                     rows.append({"doc_id": doc, **{f"n_{k}": kinds.count(k) for k in KINDS[:3]},
@@ -148,28 +208,28 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         scan, "doc_id long, n_assign long, n_access long, n_hex long, base string, base_sha256 string, "
-              "strings array<struct<start: long, end: long, band: int, p: int>>")
+              "strings array<struct<start: long, end: long, band: int, evidence: int>>")
 
 
 _SCANNED = pa.schema([
     ("doc_id", pa.int64()), ("n_assign", pa.int64()), ("n_access", pa.int64()), ("n_hex", pa.int64()),
     ("base", pa.string()), ("base_sha256", pa.string()),
     ("strings", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()),
-                                    ("band", pa.int32()), ("p", pa.int32())])))])
+                                    ("band", pa.int32()), ("evidence", pa.int32())])))])
 
 
-def rejection_limits(counts: dict[tuple[int, int], int], rate: float = RATE) -> dict[int, int]:
-    """Per band of lengths, the largest binned p-value at which strings are set
-    aside as not random (Benjamini and Hochberg's step-up rule)."""
+def report_limits(counts: dict[tuple[int, int], int], rate: float = RATE) -> dict[int, int]:
+    """Per band of lengths, the least evidence at which strings are reported: with k
+    strings at or above it of m in all, a ratio of at least m / (k * rate)."""
     limits = {}
     for band in {b for b, _ in counts}:
-        bins = sorted((p, n) for (b, p), n in counts.items() if b == band)
-        total, below = sum(n for _, n in bins), 0
-        limits[band] = -BINS - 1
-        for p, n in bins:
-            below += n
-            if math.exp((p + 1) / 10) <= rate * below / total:
-                limits[band] = p
+        bins = sorted(((weight, n) for (b, weight), n in counts.items() if b == band), reverse=True)
+        total, above = sum(n for _, n in bins), 0
+        limits[band] = BINS + 1
+        for weight, n in bins:
+            above += n
+            if weight >= math.log(total / (above * rate)):
+                limits[band] = weight
     return limits
 
 
@@ -181,18 +241,18 @@ def find_secrets(docs: DataFrame, rate: float = RATE) -> DataFrame:
     test battery adds.  A null or empty text has no spans; rows that repeat are
     scanned alike; an empty table gives an empty result.
     """
-    scanned = checkpoint(scan_documents(docs))
+    scanned = checkpoint(scan_documents(docs, letter_model(count_letters(docs))))
     # At most BINS + 1 rows for each power of two that a string's length can reach.
-    counts = {(r["band"], r["p"]): r["count"] for r in
-              scanned.select(F.explode("strings").alias("s")).groupBy("s.band", "s.p").count().collect()}
-    limits = rejection_limits(counts, rate)
+    counts = {(r["band"], r["evidence"]): r["count"] for r in
+              scanned.select(F.explode("strings").alias("s")).groupBy("s.band", "s.evidence").count().collect()}
+    limits = report_limits(counts, rate)
     known = F.transform(F.filter(F.split("base", ","), lambda s: s != ""),
                         lambda s: F.struct(F.split(s, ":")[1].cast("long").alias("start"), s.alias("span")))
 
     def random_span(s):
         ok = F.lit(False)
         for band, limit in sorted(limits.items()):
-            ok = ok | ((s["band"] == band) & (s["p"] > limit))
+            ok = ok | ((s["band"] == band) & (s["evidence"] >= limit))
         return ok
 
     extra = F.transform(F.filter("strings", random_span), lambda s: F.struct(

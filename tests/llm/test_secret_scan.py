@@ -47,5 +47,35 @@ def test_random_strings_in_paths_are_found(spark):
     assert rows == {0: "random:21:61", 1: "random:4:44", 2: ""}
 
 
+WORDS = """account action active address array balance batch before border branch bridge buffer button cache
+camera cancel center change channel check client cloud column config connect content copy country create current
+customer data default delete device display document driver editor element email engine error event export factor
+family field file filter folder format forward garden global group handler header height history house image import
+index input invoice item label language layer level library list local manager market member memory message method
+model module monitor network number object option order output owner package page panel parent partner pattern
+payment people person picture player policy position price process product profile project query random record
+region remote report request response result river road sample school screen search season section server service
+session signal simple source status storage stream string student summer support switch system table target task
+template thread ticket time title total track update user value vector version view visitor water weather window
+winter worker yellow""".split()
+
+
+def test_few_reports_are_false(spark):
+    share_package(spark)
+    own, names = random.Random(8), []
+    while len(names) < 8000:
+        words = own.choices(WORDS, k=own.randint(3, 7))
+        style = own.randrange(4)
+        name = ("".join(w.title() for w in words) if style == 0 else "_".join(words).upper() if style == 1
+                else "-".join(words) if style == 2 else "".join(words)) + str(own.randrange(1000))
+        if len(name) >= 24:
+            names.append(name)
+    keys = ["".join(own.choices(B64, k=40)) for _ in range(80)]
+    df = spark.createDataFrame(list(enumerate(names + keys)), "doc_id long, text string")
+    found = {r["doc_id"] for r in find_secrets(df).collect() if r["spans"]}
+    true = sum(i >= len(names) for i in found)
+    assert true >= 0.9 * len(keys) and len(found) - true <= 0.01 * len(found)
+
+
 def test_no_documents(no_documents):
     assert find_secrets(no_documents).count() == 0
