@@ -27,7 +27,12 @@ from lethe.llm import (
 from lethe.llm.tables import read_table
 from lethe.session import new_work_dir
 
-SURROGATE_KEY = "lethe-surrogates"  # a deployment sets its own
+SURROGATE_KEY = "lethe-surrogates"  # for trials; spark.lethe.surrogateKey holds a deployment's own
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are derived from, by the session's settings."""
+    return spark.conf.get("spark.lethe.surrogateKey", SURROGATE_KEY)
 
 
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
@@ -71,7 +76,7 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def private_documents(spark: SparkSession, location: str) -> DataFrame:
     """Every document with surrogates for personal data."""
-    docs = surrogates.replace_personal_data(read_table(spark, location, "documents"), SURROGATE_KEY)
+    docs = surrogates.replace_personal_data(read_table(spark, location, "documents"), surrogate_key(spark))
     return docs.select("doc_id", "n_entities", "text")
 
 

@@ -1,16 +1,17 @@
 """Personal data replaced by surrogates, in column expressions only.
 
 E-mail addresses, phone numbers, payment cards, IPv4 addresses, social security
-numbers and names after a title are found in whole texts.  Each distinct entity
+numbers and names are found in whole texts.  Names are what follows a title or an
+introduction, and common given names with a surname.  Each distinct entity
 gets one surrogate, derived from a secret key, of the same type: the same
 writing of separators and letter case, a valid check digit on cards, a name of
-the title's gender in the script of the original.  Two entities never share a
+the same gender, by its title or else by the given name, in the script of the original.  Two entities never share a
 surrogate and no surrogate is an entity of the corpus; mentions of one entity in
 other spellings get the same surrogate in their own spelling.
 
 Names are replaced word by word, so a full name and the surname alone stay
-recognisable as one person.  The words of a name found after a title are also
-replaced where the same text has them without one.
+recognisable as one person.  The words of a name are also replaced
+where the same text has them by themselves.
 """
 
 from __future__ import annotations
@@ -34,9 +35,19 @@ PHONE = (r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-
 # Titles by the gender they state.
 MALE = "Mr|Sir|Herr|Monsieur|Señor|Господин|Κύριος"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Госпожа|Κυρία"
+EITHER = "Dr|Prof|Doctor|Professor|Доктор|Профессор|Δρ"
+INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут|[Μμ]ε λένε"
+# Common given names.
+MEN = ("Alexander|Andrew|Anthony|Antonio|Carlos|Charles|Christopher|Daniel|David|Edward|Francisco|George|Hans|Henry|"
+       "James|Jean|John|Joseph|José|Juan|Jürgen|Klaus|Luis|Manuel|Matthew|Michael|Michel|Nicolas|Paul|Peter|Philippe|"
+       "Pierre|Richard|Robert|Stefan|Steven|Thomas|Wolfgang|William")
+WOMEN = ("Alice|Andrea|Ana|Anna|Barbara|Camille|Carmen|Catherine|Claudia|Elena|Elizabeth|Emily|Emma|Isabel|Jennifer|"
+         "Jessica|Julia|Karen|Laura|Linda|Lisa|Lucía|Margaret|María|Maria|Marie|Mary|Monika|Nancy|Nathalie|Patricia|"
+         "Petra|Sabine|Sandra|Sarah|Sophie|Susan|Susanne|Ursula")
 # A hyphen or apostrophe belongs to a name between letters, but not before a possessive s.
 WORD = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
-NAME = rf"(?<=(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? ){WORD}(?: {WORD})?"
+LEAD = rf"(?:(?:{MALE}|{FEMALE}|{EITHER}|{INTRODUCTION})\.? )"
+NAME = rf"(?<!\p{{L}})(?:{LEAD}++{WORD}(?: {WORD})?|(?:{MEN}|{WOMEN}) {WORD})"
 ANY = "|".join((EMAIL, IPV4, SSN, CARD, PHONE, NAME))
 ANY_OR_WORD = rf"{ANY}|(?<!\p{{L}}){WORD}"
 
@@ -120,7 +131,8 @@ def _surrogate(seed: Column, kind: Column, entity: Column, attempt: Column) -> C
                          *(_draw(seed, F.lit(i), 256).cast("string") for i in (2, 3, 4)))
     at = F.instr(entity, "@")
     top = F.regexp_extract(entity, r"\.[^.]+$", 0)  # the last label of the domain stays
-    email = F.concat(_like(seed, F.substring(entity, F.lit(1), F.length(entity) - F.length(top))), top)
+    own = F.substring(entity, F.lit(1), F.length(entity) - F.length(top))
+    email = F.concat(_like(seed, F.concat(F.repeat(F.lit("x"), attempt), own)), top)  # longer with each attempt
     number = F.concat((_draw(seed, F.lit(-1), 8) + 2).cast("string"),
                       _like(seed, F.substring(entity, F.lit(2), F.length(entity))))
     return (F.when(kind == "email", F.when(at > 0, email)).when(kind == "ip", octets)
@@ -140,6 +152,13 @@ def _written_like(kind: Column, surrogate: Column, mention: Column) -> Column:
             .when(kind == "name", F.initcap(surrogate)).otherwise(surrogate))
 
 
+def _gender(lead: Column, given: Column) -> Column:
+    """By the title that leads a name; without one that tells, by the given name."""
+    titled = lambda titles: lead.rlike(rf"(?<!\p{{L}})(?:{titles})(?!\p{{L}})")
+    return (F.when(titled(FEMALE), "f").when(titled(MALE), "m").when(given.rlike(rf"^(?:{WOMEN})$"), "f")
+            .when(given.rlike(rf"^(?:{MEN})$"), "m").when(given.rlike("[aаяαη]$"), "f").otherwise("m"))
+
+
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """One surrogate for each distinct (kind, entity); for a word of a name, its stem.
 
@@ -184,22 +203,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     columns = [F.col(f"`{c}`") for c in docs.columns]
     own = keyed_rows(docs.select(F.struct(*columns).alias("row")), "id").withColumn("text", F.col("row.text"))
     mentions = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    female = F.regexp_extract_all("text", F.lit(NAME.replace(f"{MALE}|", "")), F.lit(0))
-    found = (own.select("id", F.explode(F.array_distinct(mentions)).alias("mention"),
-                        F.when(F.col("text").rlike(FEMALE), female).alias("female"))
+    found = (own.select("id", F.explode(F.array_distinct(mentions)).alias("mention"))
              .withColumn("kind", _kind(F.col("mention")))
-             .withColumn("gender", F.when(F.array_contains("female", F.col("mention")), "f").otherwise("m"))
-             .withColumn("parts", F.when(F.col("kind") == "name", F.split("mention", " ")).otherwise(F.array("mention")))
-             .select("id", "mention", "kind", "gender", F.posexplode("parts").alias("at", "part"))
+             .withColumn("lead", F.when(F.col("kind") == "name", F.regexp_extract("mention", f"^{LEAD}*", 0)).otherwise(""))
+             .withColumn("bare", F.substring("mention", F.length("lead") + 1, F.length("mention")))
+             .withColumn("parts", F.when(F.col("kind") == "name", F.split("bare", " ")).otherwise(F.array("bare")))
+             .withColumn("gender", _gender(F.col("lead"), F.col("parts")[0]))
+             .select("id", "mention", "kind", "lead", "gender", F.posexplode("parts").alias("at", "part"))
              .withColumn("entity", _entity(F.col("kind"), F.col("part"))))
     found = checkpoint(found)
     table = surrogate_table(checkpoint(found.select("kind", "entity").distinct()), key)
     found = checkpoint(found.join(table, ["kind", "entity"]).withColumn("surrogate", F.when(
         F.col("kind") == "name", _with_ending(F.col("surrogate"), F.col("gender"))).otherwise(F.col("surrogate"))))
     written = lambda mention: _written_like(F.col("kind"), F.col("surrogate"), F.col(mention))
-    whole = (found.groupBy("id", "mention").agg(F.array_sort(F.collect_list(F.struct("at", written("part").alias("to")))).alias("parts"))
-             .select("id", "mention", F.lit(0).alias("rank"), F.array_join("parts.to", " ").alias("to")))
-    # A name's words by themselves, in each letter case; what stands after a title goes first.
+    whole = (found.groupBy("id", "mention", "lead").agg(F.array_sort(F.collect_list(F.struct("at", written("part").alias("to")))).alias("parts"))
+             .select("id", "mention", F.lit(0).alias("rank"),
+                     F.concat("lead", F.array_join("parts.to", " ")).alias("to")))
+    # A name's words by themselves, in each letter case; whole mentions go first.
     cases = F.array_distinct(F.array("part", F.upper("part"), F.initcap("part")))
     words = (found.filter("kind = 'name'").select("id", "kind", "surrogate", F.explode(cases).alias("mention"))
              .select("id", "mention", F.lit(1).alias("rank"), written("mention").alias("to")))

@@ -52,5 +52,28 @@ def test_a_person_keeps_one_name_within_a_text(spark):
     assert second.startswith("Smith and John stay, Mrs ") and "Jones" not in second
 
 
+def test_names_without_a_title_and_two_genders(spark):
+    # Made-up people.
+    texts = ["Mr Smith met Mrs Smith.", "My name is John Miller.", "Dr. Anna Jones left", "so Sarah Brown-Lee said", "Herr Dr. Weber kam",
+             "Dr Paul Jones", "Paris Match and The River"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in replace_personal_data(df, "key").collect()}
+    he, she = re.fullmatch(r"Mr (\w+n) met Mrs (\w+na)\.", out[0]).groups()
+    assert she == he + "a" and "Smith" not in out[0]
+    assert re.fullmatch(r"My name is \w+n \w+n\.", out[1]) and not re.search("John|Miller", out[1])
+    jones = re.fullmatch(r"Dr\. \w+na (\w+n)a left", out[2])[1]
+    assert re.fullmatch(r"so \w+na \w+na said", out[3]) and re.fullmatch(r"Herr Dr\. (?!Weber)\w+n kam", out[4])
+    assert out[5].endswith(f" {jones}") and out[6] == texts[6]
+
+
+def test_short_addresses_never_run_out(spark):
+    # Made-up addresses, all of this form that exist, so none of the same length is free.
+    letters = [chr(97 + i) for i in range(26)]
+    texts = [(i, " ".join(f"{a}@{b}.co" for b in letters)) for i, a in enumerate(letters)]
+    out = replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect()
+    found = [m for r in out for m in r["text"].split()]
+    assert len(set(found)) == 676 and not set(found) & {m for _, t in texts for m in t.split()}
+
+
 def test_no_documents(no_documents):
     assert replace_personal_data(no_documents, "key").count() == 0
