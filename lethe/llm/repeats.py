@@ -29,7 +29,7 @@ from lethe.session import checkpoint
 
 LENGTH = 100
 GRAM = 32
-GROUP_BYTES = 1 << 21     # snippets that one suffix order holds, unless one hash has more
+GROUP_BYTES = 1 << 20     # snippets that one suffix order holds, unless one hash has more
 HOT_SNIPPETS = 20_000     # different ones with one hash; beyond, single windows are shuffled
 LOOKUP_ROWS = 4_000_000   # hashes, or marks of a few bytes, that are sent to every executor
 _U = np.uint64
@@ -89,39 +89,33 @@ def previous_factors(contents: list[bytes], docs: np.ndarray, starts: np.ndarray
     """For every window in ``contents``, placed at (doc, start + offset): its place,
     and how many of its bytes, up to ``length``, also start at an earlier place.
 
-    Ranks of ever longer prefixes give the suffix order.  Of all earlier places, the
+    Windows are put in suffix order, equal ones by place.  Of all earlier places, the
     nearest in that order, before or after a suffix, shares most bytes with it.
     """
-    rank = np.frombuffer(b"".join(contents), np.uint8).astype(np.int64)
     sizes = np.array([len(c) for c in contents])
-    ranks, reach = [(1, rank.astype(np.int32))], 1
-    while reach < length:
-        step = min(reach, length - reach)
-        pair = rank[:len(rank) - step] * (int(rank.max()) + 1) + rank[step:]
-        rank = np.unique(pair, return_inverse=True)[1]
-        reach += step
-        if step == reach - step:
-            ranks.append((reach, rank.astype(np.int32)))
     windows = sizes - length + 1
     owner = np.repeat(np.arange(len(sizes)), windows)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = (np.cumsum(sizes) - sizes)[owner] + offset
     doc, start = docs[owner], starts[owner] + offset
-    place = np.empty(len(at), np.int32)
-    place[np.lexsort((start, doc))] = np.arange(len(at))
-    order = np.lexsort((place, rank[at]))
-    ordered, sites = place[order], at[order]
-    before = smaller_before(ordered)
-    after = len(ordered) - 1 - smaller_before(ordered[::-1])[::-1]
-    factor = np.zeros(len(at), np.int64)
+    place = np.lexsort((start, doc))
+    doc, start = doc[place], start[place]
+    data = np.frombuffer(b"".join(contents), np.uint8)
+    suffix = np.zeros((len(at), -(-length // 8) * 8), np.uint8)  # whole machine words, compared at once
+    suffix[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[at[place]]
+    order = np.argsort(suffix.view(f"S{suffix.shape[1]}").ravel(), kind="stable").astype(np.int32)
+    suffix = suffix[order]
+    words = suffix.view(np.uint64)
+    before = smaller_before(order)
+    after = len(order) - 1 - smaller_before(order[::-1])[::-1]
+    factor = np.zeros(len(order), np.int64)
     for near in (before, after):
-        mine = np.flatnonzero((near >= 0) & (near < len(ordered)))
-        a, b = sites[mine], sites[near[mine]]
-        shared = np.zeros(len(mine), np.int64)
-        for size, level in reversed(ranks):
-            fits = np.flatnonzero(shared + size <= length)
-            equal = fits[level[a[fits] + shared[fits]] == level[b[fits] + shared[fits]]]
-            shared[equal] += size
+        mine = np.flatnonzero((near >= 0) & (near < len(order)))
+        differ = words[mine] != words[near[mine]]
+        word = differ.argmax(axis=1)
+        byte = suffix.reshape(len(order), -1, 8)
+        unlike = (byte[mine, word] != byte[near[mine], word]).argmax(axis=1)
+        shared = np.where(differ[np.arange(len(mine)), word], 8 * word + unlike, length)
         factor[order[mine]] = np.maximum(factor[order[mine]], shared)
     return doc, start, factor
 
