@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm import line_quality, mixing, packing, shingle_join, surrogates, token_files
-from lethe.llm.queries import SURROGATE_KEY
+from lethe.llm.queries import surrogate_key
 from lethe.llm.tables import keyed_rows, read_table, share_package, sized
 from lethe.session import checkpoint, new_work_dir
 
@@ -39,7 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
     share_package(spark)
-    out = surrogates.replace_personal_data(docs, SURROGATE_KEY)
+    out = surrogates.replace_personal_data(docs, surrogate_key(spark))
     return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
