@@ -1,22 +1,17 @@
 """Near duplicates: an exact Jaccard join of documents' word shingles.
 
-Two sets that are similar enough differ in at most H shingles.  If all possible
-shingles are dealt into segments, H differences cannot spoil every segment, so
-the parts of both sets that fall into some segment are equal (or, where a
-segment may differ once, equal after deleting one shingle).  Hashes of those
-parts are the keys of an index; documents that share a key are compared exactly.
-
-How many segments a band of set sizes gets, and how many of them may differ
-once, is chosen by cost: few keys are cheap to store, keys of few shingles bring
-chance candidates.
+All possible shingles have one common order.  A set that shares S per cent of a
+union can miss at most 100 - S per cent of its own shingles, so the first shingle
+that two similar sets share stands in the leading segment of both: a little more
+than 100 - S per cent of each.  The shingles of that segment are the keys of an
+index; documents that share a key are compared exactly.
+
+Any order gives the same links.  Shingles that very many sets hold come last in it,
+so that a passage common to many unlike documents seldom brings them together.
 """
 
 from __future__ import annotations
 
-import math
-from functools import lru_cache
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,8 +28,9 @@ SIMILARITY = 80  # per cent
 HUBS = 6  # members of a key that all others are compared with
 LARGE_SET = 800  # shingles; from here on, the short sketch tells little and a wide one is made too
 WIDE_SKETCH = 8192
+COMMON_SETS = 100        # a shingle that more sets lead with is common
+COMMON_LIMIT = 200_000   # common shingles that are told apart, the commonest first
 _U = np.uint64
-_RATIO = 1.3  # of set sizes within a band
 
 
 def shingle_sets(column: pa.Array, size: int):
@@ -57,93 +53,27 @@ def set_key(shingles: np.ndarray) -> int:
     return int(T.mix(total).view(np.int64)[0])
 
 
-class Band(NamedTuple):
-    number: int
-    largest: int          # set size
-    segments: int
-    deletions: int        # segments, the first ones, that may differ once
-    slack: int            # weight of segments that may be unusable
-    edges: np.ndarray     # first hash of each segment
-    salt: np.ndarray
-
-
-def _tail(mean: float, most: int) -> float:
-    term = total = math.exp(-mean)
-    for i in range(1, most + 1):
-        term *= mean / i
-        total += term
-    return max(0.0, 1 - total)
-
-
-def _allocate(size: int, differences: int) -> tuple[int, int, int]:
-    """Segments, deletions and slack with the least expected cost for a set size."""
-    best = None
-    for slack in sorted({*range(7), *(differences * i // 100 for i in (2, 4, 6, 8))}):
-        for deletions in range(min(4, (differences + 1 + slack) // 2) + 1):
-            segments = differences + 1 + slack - deletions
-            part = size * 0.85 / segments
-            chance = lambda shingles: 1 + 300 * 0.35 ** max(shingles, 0)
-            keys = (segments - deletions) * chance(part) + deletions * (1 + part) * chance(part - 1)
-            unusable = (segments - deletions) * math.exp(-part) + 2 * deletions * math.exp(-part) * (1 + part)
-            if segments == 1 and size > 3:
-                unusable = 0
-            cost = keys + 3000 * size * _tail(unusable, slack)
-            if best is None or cost < best[0]:
-                best = cost, segments, deletions, slack
-    return best[1:]
-
-
-@lru_cache(None)
-def band(number: int, similarity: int) -> Band:
-    """Set sizes grow by :data:`_RATIO` from band to band."""
-    largest = 1
-    for _ in range(number):
-        largest = max(largest + 1, int(largest * _RATIO))
-    differences = (100 - similarity) * 2 * largest // (100 + similarity)
-    segments, deletions, slack = _allocate(largest, differences) if differences else (0, 0, 0)
-    edges = np.array([(i << 64) // segments for i in range(segments)], np.uint64)
-    salt = T.mix(np.arange(segments, dtype=np.uint64) + _U((number + 1) << 32))
-    return Band(number, largest, segments, deletions, slack, edges, salt)
-
-
-@lru_cache(None)
-def bands_of(size: int, similarity: int) -> tuple[int, ...]:
-    """The set's own band, and those above that hold sets similar to it."""
-    own = 0
-    while band(own, similarity).largest < size:
-        own += 1
-    out = [own]
-    while 100 * size >= similarity * (band(out[-1], similarity).largest + 1):
-        out.append(out[-1] + 1)
-    return tuple(out)
-
-
-def segment_keys(shingles: np.ndarray, similarity: int) -> np.ndarray:
-    """Index keys of a set.  Any two different sets with at least ``similarity``
-    per cent of their union in common share one."""
-    spread = T.mix(shingles + _U(11))
-    sums = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(spread, out=sums[1:])
-    out = []
-    for number in bands_of(len(shingles), similarity):
-        b = band(number, similarity)
-        if not b.segments:
-            continue  # only equal sets are similar
-        cuts = np.append(np.searchsorted(shingles, b.edges), len(shingles))
-        parts, counts = sums[cuts[1:]] - sums[cuts[:-1]], np.diff(cuts)
-        out.append(T.mix(parts + b.salt)[counts > 0])
-        weak = int((counts[b.deletions:] == 0).sum())
-        if b.deletions:
-            weak += 2 * int((counts[:b.deletions] < 2).sum())
-            at = np.repeat(np.arange(b.deletions), counts[:b.deletions])
-            less = T.mix(parts[at] - spread[:len(at)] + b.salt[at])
-            out.append(less[counts[at] > 1])
-        if weak > b.slack:
-            # Too many segments are nearly empty.  Two such sets share one of their first
-            # shingles: similar sets cannot differ in all of these.
-            first = len(shingles) - (similarity * len(shingles) + 99) // 100 + 1
-            out.append(T.mix(shingles[:first] + _U(13 + number)))
-    return np.concatenate(out) if out else shingles[:0]
+def _leading(size: int, similarity: int) -> int:
+    """How many shingles the leading segment of a set has."""
+    return size - (similarity * size + 99) // 100 + 1
+
+
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """The low halves of shingle hashes, by which common shingles are known."""
+    return shingles.astype(np.uint32).view(np.int32)
+
+
+def segment_keys(shingles: np.ndarray, similarity: int, common: np.ndarray | None = None) -> np.ndarray:
+    """Index keys of a set: its leading segment.  Any two sets with at least
+    ``similarity`` per cent of their union in common share one.
+
+    ``common`` holds the sorted low halves of the shingles that come last.
+    """
+    if common is not None and len(common):
+        short = _short(shingles)
+        last = common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short
+        shingles = np.concatenate([shingles[~last], shingles[last]])
+    return shingles[:_leading(len(shingles), similarity)]
 
 
 def _per_text(docs: DataFrame, size: int, fields: str, make) -> DataFrame:
@@ -167,12 +97,12 @@ def _set_rows(doc_ids, sets):
     return [doc_ids, pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
 
 
-def _index_rows(similarity: int):
+def _index_rows(similarity: int, common: np.ndarray):
     def make(_, sets):
         keys, owners, counts = [np.zeros(0, np.uint64)], [], []
         for s in sets:
             if len(s):
-                keys.append(segment_keys(s, similarity))
+                keys.append(segment_keys(s, similarity, common))
                 owners.append(set_key(s))
                 counts.append(len(keys[-1]))
         return [pa.array(np.concatenate(keys).view(np.int64)),
@@ -180,6 +110,21 @@ def _index_rows(similarity: int):
     return make
 
 
+def _common_shingles(docs: DataFrame, shingle_words: int, similarity: int) -> np.ndarray:
+    """Sorted low halves of the shingles that more than :data:`COMMON_SETS` sets lead with.
+
+    Segments are taken half as long again, as they reach further once common
+    shingles have left them.
+    """
+    def make(_, sets):
+        first = [_short(s[:_leading(len(s), similarity) * 3 // 2]) for s in sets if len(s)]
+        return [pa.array(np.concatenate([np.zeros(0, np.int32), *first]))]
+
+    counts = _per_text(docs, shingle_words, "short int", make).groupBy("short").count()
+    found = counts.filter(F.col("count") > COMMON_SETS).orderBy(F.desc("count"), "short").limit(COMMON_LIMIT)
+    return np.sort(found.select("short").toArrow().column("short").to_numpy())
+
+
 def sketch(shingles: np.ndarray, buckets: int = 1024) -> np.ndarray:
     """For each hash bucket, whether it holds an odd number of shingles.
 
@@ -280,8 +225,9 @@ def group_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
     # Of documents with equal sets, only the first takes part in the search.
     first = rows.groupBy("set_key").agg(F.min("doc_id").alias("_first"))
     copies = checkpoint(rows.join(first, "set_key").filter("doc_id <> _first").select("doc_id").distinct())
-    index = _per_text(docs.join(sized(copies), "doc_id", "left_anti"), shingle_words,
-                      "key long, set_key long", _index_rows(similarity))
+    different = docs.join(sized(copies), "doc_id", "left_anti")
+    common = _common_shingles(different, shingle_words, similarity)
+    index = _per_text(different, shingle_words, "key long, set_key long", _index_rows(similarity, common))
     shared = checkpoint(index.groupBy("key").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("top"),
                                                  F.count("*").alias("n")).filter("hub <> top"))
     larger = checkpoint(shared.filter("n > 2").select("key", "hub"))

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from lethe.llm import shingle_join
 from lethe.llm.shingle_join import near_duplicates, segment_keys
 from lethe.llm.tables import share_package
 
@@ -59,6 +60,37 @@ def test_similar_sets_share_a_key():
                 assert len(np.intersect1d(segment_keys(a, similarity), segment_keys(b, similarity)))
 
 
+def test_an_index_holds_few_keys_of_a_set():
+    rng = np.random.default_rng(2)
+    for n in (1, 4, 30, 300, 5000):
+        shingles = np.unique(rng.integers(0, 2 ** 64, n, dtype=np.uint64))
+        for similarity in (80, 85):
+            assert 1 <= len(segment_keys(shingles, similarity)) <= (100 - similarity) * n // 100 + 1
+
+
+def test_common_shingles_come_last_and_no_link_is_lost():
+    rng = np.random.default_rng(3)
+    new = lambda n: rng.integers(0, 2 ** 64, n, dtype=np.uint64)
+    passage = new(40)
+    common = np.sort(passage.astype(np.uint32).view(np.int32))
+    for _ in range(300):
+        a = np.unique(np.concatenate([passage, new(200)]))
+        b = np.unique(np.concatenate([rng.permutation(a)[:220], new(10)]))
+        other = np.unique(np.concatenate([passage, new(200)]))
+        keys = [segment_keys(s, 80, common) for s in (a, b, other)]
+        assert len(np.intersect1d(keys[0], keys[1])) and not len(np.intersect1d(keys[0], keys[2]))
+
+
+def test_a_passage_in_very_many_documents_links_only_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "COMMON_SETS", 5)
+    share_package(spark)
+    passage = " ".join(f"p{j}" for j in range(30))
+    text = lambda i: f"{passage} " + " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(i, text(i)) for i in range(40)] + [(100 + i, text(i) + " end") for i in range(0, 40, 4)]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in out} == {i: i % 100 for i, _ in rows}
+
+
 def test_no_documents(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
