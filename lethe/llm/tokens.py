@@ -9,21 +9,21 @@ than encoding every text as a whole, with the same ids.
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_PIECES = 700_000
+CACHE_PIECES = 300_000
 SLICE_BYTES = 1 << 21
+JOINED = 1000  # words that the library encodes in one text
 START = "\0"  # marks a piece that no space precedes
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~"
-_ODD_SPACE = re.compile(r"\s | \s|^ | $")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -32,18 +32,26 @@ class Encoder:
 
     Ids come as bytes, four for each id, little-endian.  No special tokens are
     added; their names inside a text mean what they mean to the library.
+
+    The ids of all known pieces are kept in one array, as a worker holds them for as
+    long as it lives.
     """
 
     def __init__(self, path: str):
+        # Tasks already share out the cores; threads of the library's own add time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, int] = {}  # places of pieces in ``ends``
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)  # of each piece's ids, after a zero
+        # A text that is one id and joins no letters beside it.
+        marks = ((mark, self._library([mark])[0]) for mark in ("\n", "\n.\n"))
+        self.mark = next(((mark, ids[0]) for mark, ids in marks if len(ids) == 1), None)
 
-    def _split(self, text: str) -> list[str]:
-        pieces = _CUT.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-        pieces[0] = START + pieces[0]
-        return pieces
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(one.ids, np.uint32) for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     @staticmethod
     def _parts(piece: str) -> list[str]:
@@ -52,6 +60,8 @@ class Encoder:
         A letter may turn into one with a loose accent in lower case, which joins
         punctuation after it, so the letters are judged in lower case too.
         """
+        if START in piece[1:]:
+            return [piece]
         line, feed, rest = piece.partition("\n")
         if feed and line.strip(START) and not line[-1].isspace() and rest and not rest[0].isspace():
             return [*Encoder._parts(line), START + "\n", *Encoder._parts(START + rest)]
@@ -60,28 +70,89 @@ class Encoder:
             return [word, START + piece[len(word):]]
         return [piece]
 
-    def _learn(self, pieces: set[str]) -> None:
-        parts = {piece: (piece,) if piece.isalpha() else self._parts(piece) for piece in pieces}
-        new = list({x for some in parts.values() for x in some if x not in self.known})
-        texts = [x[1:] if x[:1] == START else " " + x for x in new]
-        for x, one in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[x] = array("I", one.ids).tobytes()
-        for piece, some in parts.items():
-            if len(some) > 1:
-                self.known[piece] = b"".join([self.known[x] for x in some])
+    def _words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of texts of letters, after a space or not; many are encoded at once."""
+        if self.mark is None:
+            return self._library(words)
+        mark, mark_id = self.mark
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        out = []
+        for group, ids in zip(groups, self._library([mark.join(group) for group in groups])):
+            cuts = np.flatnonzero(ids == mark_id)
+            if len(cuts) != len(group) - 1:  # the mark's id stands for letters too
+                out += self._library(group)
+                continue
+            starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
+            out += [ids[a:b] for a, b in zip(starts, ends)]
+        return out
+
+    def _add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+
+    def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the known pieces ``at``, in order, and how many each has."""
+        starts = self.ends[at]
+        lengths = self.ends[at + 1] - starts
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))], lengths
+
+    def _learn(self, pieces: list[str]) -> None:
+        letters = [piece for piece in pieces if piece.isalpha()]
+        cut = [(piece, self._parts(piece)) for piece in pieces if not piece.isalpha()]
+        parts = dict.fromkeys(chain.from_iterable(some for _, some in cut))
+        new = [x for x in parts.keys() - set(letters) if x not in self.known]
+        letters += [x for x in new if x.removeprefix(START).isalpha()]
+        other = [x for x in new if not x.removeprefix(START).isalpha()]
+        text = lambda x: x[1:] if x[:1] == START else " " + x
+        ids = self._words([text(x) for x in letters]) + self._library([text(x) for x in other])
+        if ids:
+            self._add(letters + other, np.concatenate(ids), np.array([len(x) for x in ids]))
+        cut = [(piece, some) for piece, some in cut if len(some) > 1]
+        if cut:
+            ids, lengths = self._ids(np.array([self.known[x] for _, some in cut for x in some]))
+            first = np.cumsum([0, *(len(some) for _, some in cut[:-1])])
+            self._add([piece for piece, _ in cut], ids, np.add.reduceat(lengths, first))
+
+    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, as a dictionary array, and how many each text has."""
+        split = pc.split_pattern(pa.array([START + text for text in texts], pa.string()), " ")
+        pieces, counts = split.flatten().dictionary_encode(), np.diff(split.offsets.to_numpy())
+        # A space beside other white space or at an end of the text is no place to cut.
+        bare = pc.replace_substring_regex(pieces.dictionary, "^\\x00", "")
+        odd = pc.or_(pc.equal(bare, ""), pc.not_equal(bare, pc.utf8_trim_whitespace(bare))).to_numpy(zero_copy_only=False)
+        marked = [i for i, text in enumerate(texts) if START in text]  # these stay whole
+        if not odd.any() and not marked:
+            return pieces, counts
+        owner = np.repeat(np.arange(len(texts)), counts)
+        again = np.union1d(owner[odd[pieces.indices.to_numpy()]], np.array(marked, np.int64)).tolist()
+        cut = [[texts[i]] if START in texts[i] else _CUT.split(texts[i]) for i in again]
+        kept = np.ones(len(texts), bool)
+        kept[again] = False
+        counts[again] = [len(some) for some in cut]
+        flat = pa.array([START + x if i == 0 else x for some in cut for i, x in enumerate(some)], pa.string())
+        both = pa.concat_arrays([split.flatten().filter(pa.array(kept[owner])), flat])
+        owner = np.concatenate([owner[kept[owner]], np.repeat(again, counts[again])])
+        return both.take(pa.array(np.argsort(owner, kind="stable"))).dictionary_encode(), counts
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(text) for text in texts]
-        new = set()
-        for pieces in split:
-            new.update(set(pieces).difference(self.known))
+        if not texts:
+            return []
+        pieces, counts = self._split(texts)
+        names = pieces.dictionary.to_pylist()
+        new = [x for x in names if x not in self.known]
         if new:
             self._learn(new)
-        get = self.known.__getitem__
-        out = [b"".join(map(get, pieces)) for pieces in split]
+        at = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
+        ids, lengths = self._ids(at[pieces.indices.to_numpy()])
+        ends = (4 * np.cumsum(lengths)[np.cumsum(counts) - 1]).tolist()
+        data = ids.astype("<u4").tobytes()
         if len(self.known) > CACHE_PIECES:  # common pieces are learned first
             self.known = dict(islice(self.known.items(), CACHE_PIECES * 3 // 4))
-        return out
+            self.ends = self.ends[:len(self.known) + 1].copy()
+            self.ids = self.ids[:self.ends[-1]].copy()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(2)

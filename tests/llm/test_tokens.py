@@ -23,6 +23,16 @@ def test_pieces_give_the_ids_of_the_whole_text(vocabulary, text, name):
     assert np.frombuffer(encoder(vocabulary(name)).encode([text])[0], "<u4").tolist() == want
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_texts_encoded_together_keep_their_own_ids(vocabulary, name):
+    # Made-up texts with zero characters and spaces in odd places.
+    some = ["a \0b", "", "plain words, here", " ", "two  spaces \0 c", "\0", "x \n y", "line\nline plain", " a "]
+    known = encoder(vocabulary(name))
+    want = [known.tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+    for _ in range(2):  # with new pieces, then with known ones
+        assert [np.frombuffer(one, "<u4").tolist() for one in known.encode(some)] == want
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 70000), st.integers(0, 2 ** 64 - 1)), max_size=3000))
 def test_packed_words_round_trip(values):
