@@ -6,13 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lethe.llm import tokens
 from lethe.llm.packing import best_fit, configurations, pack_pieces, token_pieces
 from lethe.llm.tables import share_package
 from lethe.llm.token_files import pack, read_segments, token_file_digest, unpack, write_token_files
-from lethe.llm.tokens import encoder
+from lethe.llm.tokens import Encoder, encoder
 from lethe.session import new_work_dir
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
+WORD_PARTS = [a + b for a in "bcdfghklmnprstvw" for b in "aeiouyq"]
 BITS = "ab'sé ² 3\n\t.,!_- Σς<|endoftext|>llİI\u0307\u0301"
 
 
@@ -33,6 +35,24 @@ def test_texts_encoded_together_keep_their_own_ids(vocabulary, name):
         assert [np.frombuffer(one, "<u4").tolist() for one in known.encode(some)] == want
 
 
+def test_many_pieces_are_encoded_once(vocabulary, monkeypatch):
+    # Made-up words, more than a large text collection's common ones.
+    known = Encoder(vocabulary(NAMES[0]))
+    parts = [" ".join(f"{chr(97 + i % 26)}{a}{b}" for a in WORD_PARTS for b in WORD_PARTS) for i in range(26)]
+    first = known.encode(parts)
+    monkeypatch.setattr(known, "_learn", lambda pieces: pytest.fail(f"{len(pieces)} pieces encoded again"))
+    assert known.encode(parts) == first
+
+
+def test_forgotten_pieces_keep_their_ids(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_PIECES", 20)
+    known = Encoder(vocabulary(NAMES[1]))
+    for i in range(30):
+        text = " ".join(f"word, Number{'abcdefg'[j % 7] * (j // 7 + 1)}. {'x' * 600}{j}" for j in range(i, i + 9))
+        want = known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(known.encode([text])[0], "<u4").tolist() == want
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 70000), st.integers(0, 2 ** 64 - 1)), max_size=3000))
 def test_packed_words_round_trip(values):
