@@ -135,15 +135,23 @@ def sketch(shingles: np.ndarray, buckets: int = 1024) -> np.ndarray:
     return np.packbits(odd).view(np.int64)
 
 
-def _whole_sets(_, sets):
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    """An Arrow column of lists of longs."""
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    flat = np.concatenate([np.zeros(0, np.int64), *(x.view(np.int64) for x in arrays)])
+    return pa.ListArray.from_arrays(ends, pa.array(flat))
+
+
+def _sketches(_, sets):
     sets = [s for s in sets if len(s)]
-    flat = lambda arrays, kind: pa.array(np.concatenate([np.zeros(0, np.int64), *arrays]).view(kind))
-    ends = lambda sizes: np.cumsum([0, *sizes]).astype(np.int32)
     wide = [sketch(s, WIDE_SKETCH) if len(s) >= LARGE_SET else np.zeros(0, np.int64) for s in sets]
     return [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-            pa.ListArray.from_arrays(ends([16] * len(sets)), flat([sketch(s) for s in sets], np.int64)),
-            pa.ListArray.from_arrays(ends(map(len, wide)), flat(wide, np.int64)),
-            pa.ListArray.from_arrays(ends(map(len, sets)), flat([s.view(np.int64) for s in sets], np.int64))]
+            _lists([sketch(s) for s in sets]), _lists(wide)]
+
+
+def _whole_sets(_, sets):
+    sets = [s for s in sets if len(s)]
+    return [pa.array([set_key(s) for s in sets], pa.int64()), _lists(sets)]
 
 
 def _may_be_similar(n, m, x, y, similarity: int):
@@ -153,11 +161,12 @@ def _may_be_similar(n, m, x, y, similarity: int):
             & ((100 + similarity) * bits <= (100 - similarity) * (n + m)))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, whole, similarity: int) -> DataFrame:
     """The pairs (a, b) of set keys whose sets are similar enough, compared in full.
 
-    Large sets are first compared by their wide sketches.  Whole sets take much room,
-    so only those in pairs that are left are shuffled, and only to ``a``.
+    Large sets are first compared by their wide sketches.  Whole sets take more room
+    than the texts, so they are never stored: ``whole`` makes those of given keys anew,
+    and only for pairs that are left.
     """
     pairs = checkpoint(pairs)
     wide = sets.filter(F.size("wide") > 0).dropDuplicates(["set_key"])
@@ -166,9 +175,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     bits = F.aggregate(F.zip_with("_x", "_y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, x: a + x)
     unlike = large.filter((100 + similarity) * bits > (100 - similarity) * (F.col("_n") + F.col("_m"))).select("a", "b")
     pairs = checkpoint(pairs.join(sized(checkpoint(unlike)), ["a", "b"], "left_anti"))
-    ends = checkpoint(pairs.select(F.col("a").alias("set_key")).distinct())
-    left = sets.join(sized(ends), "set_key", "left_semi").select(F.col("set_key").alias("a"), F.col("shingles").alias("_x"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_y")).join(sized(pairs), "b")
+    left = whole(pairs.select(F.col("a").alias("set_key"))).select(F.col("set_key").alias("a"), F.col("shingles").alias("_x"))
+    right = (whole(pairs.select(F.col("b").alias("set_key"))).select(F.col("set_key").alias("b"), F.col("shingles").alias("_y"))
+             .join(sized(pairs), "b"))
     common = F.size(F.array_intersect("_x", "_y"))
     return (right.join(left, "a")
             .withColumn("_common", common)
@@ -237,28 +246,34 @@ def group_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
                        .unionByName(members.filter("hub <> set_key").select("hub", "set_key")).distinct())
 
     searched = checkpoint(stars.select(F.explode(F.array("hub", "set_key")).alias("set_key")).distinct())
-    holders = rows.join(sized(searched), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sets = checkpoint(_per_text(docs.join(sized(checkpoint(holders.distinct())), "doc_id", "left_semi"), shingle_words,
-                                "set_key long, n long, sketch array<long>, wide array<long>, shingles array<long>", _whole_sets))
+    holders = checkpoint(rows.join(sized(searched), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
+
+    def of(held: DataFrame, fields: str, make) -> DataFrame:
+        return _per_text(docs.join(sized(held.select("doc_id")), "doc_id", "left_semi"), shingle_words, fields, make)
+
+    def whole(keys: DataFrame) -> DataFrame:
+        held = checkpoint(holders.join(keys.distinct(), "set_key"))
+        return of(held, "set_key long, shingles array<long>", _whole_sets)
 
+    sets = checkpoint(of(holders, "set_key long, n long, sketch array<long>, wide array<long>", _sketches))
     light = checkpoint(sets.select("set_key", "n", "sketch").dropDuplicates(["set_key"]))
     hubs = light.select(F.col("set_key").alias("hub"), F.col("n").alias("_n"), F.col("sketch").alias("_sketch"))
     possible = _may_be_similar(F.col("n"), F.col("_n"), F.col("sketch"), F.col("_sketch"), similarity)
     stars = (stars.join(light, "set_key").join(hubs, "hub").filter(possible)
              .select(F.col("hub").alias("a"), F.col("set_key").alias("b")))
-    links = checkpoint(_similar(stars, sets, similarity))
+    links = checkpoint(_similar(stars, sets, whole, similarity))
     # Members still apart are compared with a few members that differ from key to key: two
     # near copies share many keys, and so meet many of their group this way.
     open_ = _apart(members, links, light)
     turn = F.xxhash64("key", "set_key")
     hubs = open_.groupBy("key", F.pmod(turn, F.lit(HUBS))).agg(F.min_by(F.struct(*_MEMBER), turn).alias("_hub"))
     hubs = hubs.select("key", *(F.col(f"_hub.{c}").alias(f"_{c}") for c in _MEMBER))
-    links = checkpoint(links.unionByName(_similar(_pairs(open_, hubs, possible), sets, similarity)))
+    links = checkpoint(links.unionByName(_similar(_pairs(open_, hubs, possible), sets, whole, similarity)))
     # The few that this leaves apart are compared with each other.
     open_ = _apart(members, links, light)
     other = open_.select("key", *(F.col(c).alias(f"_{c}") for c in _MEMBER))
     rest = _pairs(open_, other, possible & (F.col("component") < F.col("_component")))
-    links = links.unionByName(_similar(rest, sets, similarity))
+    links = links.unionByName(_similar(rest, sets, whole, similarity))
 
     groups = connected_components(links)
     rows = (rows.join(groups, F.col("set_key") == F.col("node"), "left")

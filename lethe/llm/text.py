@@ -1,6 +1,6 @@
 """Vectorised work on the UTF-8 bytes of many texts at once.
 
-Texts arrive as Arrow columns.  They are taken in chunks of a few megabytes
+Texts arrive as Arrow columns.  They are taken in chunks of half a megabyte
 (a longer text is a chunk by itself), and words, lines and windows are hashed
 with prefix sums over the chunk's bytes, so no Python loop runs per word.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _U = np.uint64

@@ -1,12 +1,17 @@
 import random
 import re
+import tracemalloc
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lethe.llm import shingle_join
-from lethe.llm.shingle_join import near_duplicates, segment_keys
+from lethe.llm.shingle_join import group_rows, near_duplicates, segment_keys, shingle_sets
 from lethe.llm.tables import share_package
+from lethe.session import work_root
 
 
 def components(texts, size, similarity):
@@ -101,3 +106,27 @@ def test_near_copies_are_found_whatever_their_doc_ids(spark, documents):
     out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in out)
     assert found == [(0, 2), (1, 1), (2, 2), (3, 3), (5, 1), (5, 3)]
+
+
+def test_whole_sets_are_not_stored(spark):
+    # Made-up texts in pairs of near copies, of 3,000 words each.
+    share_package(spark)
+    rows = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(3000)) + " end" * k) for i in range(60) for k in range(2)]
+    folder = urlparse(work_root(spark)).path
+    size = lambda: sum(p.stat().st_size for p in Path(folder).rglob("*") if p.is_file())
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    before = size()
+    groups = {r["doc_id"]: r["component_id"] for r in group_rows(docs, 4, 85).collect()}
+    assert groups == {doc: doc - doc % 2 for doc, _ in rows}
+    assert size() - before < len(rows) * 3000 * 8
+
+
+def test_sets_are_made_in_little_memory():
+    column = pa.array([" ".join(f"w{i}x{j}" for j in range(300)) for i in range(2000)])
+    list(shingle_sets(column, 4))
+    tracemalloc.start()
+    for _ in shingle_sets(column, 4):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
